@@ -105,8 +105,7 @@ def field(v: Column, name: str) -> Column:
 
 def either_field(v: Column, camel: str, snake: str) -> Column:
     """A member named in camelCase, or in snake_case when the former is missing or null."""
-    a = field(v, camel)
-    return F.when(is_absent(a), field(v, snake)).otherwise(a)
+    return F.coalesce(F.when(~F.is_variant_null(field(v, camel)), field(v, camel)), field(v, snake))
 
 
 def lax_double(v: Column) -> Column:
@@ -115,7 +114,22 @@ def lax_double(v: Column) -> Column:
             .when(is_string(v), F.trim(as_string(v)).try_cast("double")))
 
 
+def int_of_double(d: Column) -> Column:
+    """An integral, in-range double as int; null otherwise (pass a column reference)."""
+    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) <= 2147483647) & (F.floor(d) == d), d.cast("int"))
+
+
 def lax_int(v: Column) -> Column:
     """An integral number, or a string holding one, as int; null otherwise."""
-    d = lax_double(v)
-    return F.when(d.isNotNull() & (F.floor(d) == d) & (F.abs(d) <= 2147483647), d.cast("int"))
+    return int_of_double(lax_double(v))
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(x)`` with ``x`` bound to ``value``, computing ``value`` once.
+
+    Written as ``transform(array(value), x -> body(x))[0]``.  Inside the body
+    ``x`` is a lambda variable, so using it many times does not copy the
+    (possibly expensive) ``value`` expression, and the optimizer cannot
+    multiply it when it pushes filters through projections.
+    """
+    return F.transform(F.array(value), body).getItem(0)

@@ -30,7 +30,8 @@ def _int32(v):
 
 def decode_decisions_lenient(records: DataFrame) -> DataFrame:
     """Decode decision records as a lenient consumer does; undecodable records are dropped."""
-    v = F.try_parse_json(F.col("value_text"))
+    records = records.withColumn("_v", F.try_parse_json(F.col("value_text")))
+    v = F.col("_v")
     env = {n: J.field(v, n) for n in _ENV_STRINGS + ["eventVersion", "payload"]}
     pay = env["payload"]
     p = {n: J.field(pay, n) for n in _PAY_STRINGS + _PAY_DOUBLES + ["rainProbabilityPercent"]}

@@ -64,42 +64,42 @@ def parse_events(records: DataFrame) -> DataFrame:
     missing, null or of the wrong type, or the payload is not an object.
     Valid rows carry the fields verbatim and the payload as JSON text.
     """
-    v = F.try_parse_json(F.col("value_text"))
-    f = {name: J.field(v, name) for name in ENVELOPE_FIELDS}
-    version = J.lax_int(f["eventVersion"])
-    strings_ok = F.lit(True)
-    for name in ("eventId", "eventType", "occurredAt", "producer", "correlationId"):
-        strings_ok = strings_ok & J.is_string(f[name])
-    complete = strings_ok & version.isNotNull() & J.is_object(f["payload"])
-    reason = (F.when(F.col("value_text").isNull(), F.lit(C.NULL_VALUE))
-              .when(~F.coalesce(J.is_object(v), F.lit(False)), F.lit(C.MALFORMED_JSON))
-              .when(~complete, F.lit(C.MISSING_FIELD)))
-    ok = reason.isNull()
-    base = [c for c in records.columns if c not in ("value_text",)]
-    return records.select(
-        *base,
-        "value_text",
-        reason.alias("reason"),
-        F.when(ok, J.as_string(f["eventId"])).alias("event_id"),
-        F.when(ok, J.as_string(f["eventType"])).alias("event_type"),
-        F.when(ok, version).alias("event_version"),
-        F.when(ok, J.as_string(f["occurredAt"])).alias("occurred_at"),
-        F.when(ok, J.as_string(f["producer"])).alias("producer"),
-        F.when(ok, J.as_string(f["correlationId"])).alias("correlation_id"),
-        F.when(ok, F.to_json(f["payload"])).alias("payload"),
-    )
+    base = [c for c in records.columns if c != "value_text"]
+
+    def judge(v):
+        def fields(f):
+            version = J.lax_int(f["eventVersion"])
+            strings_ok = F.lit(True)
+            for name in ("eventId", "eventType", "occurredAt", "producer", "correlationId"):
+                strings_ok = strings_ok & J.is_string(f[name])
+            complete = strings_ok & version.isNotNull() & J.is_object(f["payload"])
+            reason = (F.when(v.isNull(), F.lit(C.MALFORMED_JSON))
+                      .when(~F.coalesce(J.is_object(v), F.lit(False)), F.lit(C.MALFORMED_JSON))
+                      .when(~complete, F.lit(C.MISSING_FIELD)))
+            return F.struct(reason.alias("reason"), J.as_string(f["eventId"]).alias("event_id"),
+                            J.as_string(f["eventType"]).alias("event_type"), version.alias("event_version"),
+                            J.as_string(f["occurredAt"]).alias("occurred_at"),
+                            J.as_string(f["producer"]).alias("producer"),
+                            J.as_string(f["correlationId"]).alias("correlation_id"),
+                            F.to_json(f["payload"]).alias("payload"))
+        return J.let(F.struct(*[J.field(v, n).alias(n) for n in ENVELOPE_FIELDS]), fields)
+
+    # One parse per record; the judged struct is unpacked by name below.
+    staged = records.select(*base, "value_text",
+                            J.let(F.try_parse_json(F.col("value_text")), judge).alias("_e"))
+    reason = F.when(F.col("value_text").isNull(), F.lit(C.NULL_VALUE)).otherwise(F.col("_e.reason"))
+    staged = staged.select(*base, "value_text", "_e", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    out = [F.when(ok, F.col("_e." + c)).alias(c)
+           for c in ("event_id", "event_type", "event_version", "occurred_at", "producer", "correlation_id",
+                     "payload")]
+    return staged.select(*base, "value_text", "reason", *out)
 
 
 PARSE_COLUMNS = ["topic", "partition", "offset", "reason", "event_id", "event_type", "event_version",
                  "occurred_at", "producer", "correlation_id", "payload"]
 
 
-def payload_field(payload_text: Column, camel: str, snake: str | None = None) -> Column:
-    """A payload member as VARIANT, by camelCase name or else its snake_case name."""
-    v = F.try_parse_json(payload_text)
-    return J.either_field(v, camel, snake) if snake else J.field(v, camel)
-
-
 def route_events(parsed: DataFrame) -> DataFrame:
     """Split parsed events into typed readings and forecasts.
 
@@ -108,38 +108,50 @@ def route_events(parsed: DataFrame) -> DataFrame:
     a number that is neither a number nor a numeric string.  Numeric strings
     are converted; ranges are not checked.
     """
-    good = parsed.filter(F.col("reason").isNull())
-    p = F.try_parse_json(F.col("payload"))
-
-    def fld(camel, snake):
-        return J.either_field(p, camel, snake)
+    names = {"sid": ("sensorId", "sensor_id"), "zid": ("zoneId", "zone_id"),
+             "m": ("soilMoisturePercent", "soil_moisture_percent"),
+             "t": ("soilTemperatureCelsius", "soil_temperature_celsius"),
+             "at": ("measuredAt", "measured_at"),
+             "rain": ("rainProbabilityPercent", "rain_probability_percent"),
+             "ftemp": ("forecastTemperatureCelsius", "forecast_temperature_celsius"),
+             "hours": ("forecastWindowHours", "forecast_window_hours"), "src": ("source", "source")}
 
     def text(v):
         return F.when(J.is_string(v), J.as_string(v))
 
-    r_sid, r_zid = text(fld("sensorId", "sensor_id")), text(fld("zoneId", "zone_id"))
-    r_m = J.lax_double(fld("soilMoisturePercent", "soil_moisture_percent"))
-    r_t = J.lax_double(fld("soilTemperatureCelsius", "soil_temperature_celsius"))
-    r_at = text(fld("measuredAt", "measured_at"))
-    f_zid = r_zid
-    f_rain = J.lax_int(fld("rainProbabilityPercent", "rain_probability_percent"))
-    f_temp = J.lax_double(fld("forecastTemperatureCelsius", "forecast_temperature_celsius"))
-    f_hours = J.lax_int(fld("forecastWindowHours", "forecast_window_hours"))
-    f_src = text(fld("source", "source"))
+    def typed(f):
+        return F.struct(text(f["sid"]).alias("sid"), text(f["zid"]).alias("zid"), text(f["at"]).alias("at"),
+                        J.lax_double(f["m"]).alias("m"), J.lax_double(f["t"]).alias("t"),
+                        J.lax_int(f["rain"]).alias("rain"), J.lax_double(f["ftemp"]).alias("ftemp"),
+                        J.lax_int(f["hours"]).alias("hours"), text(f["src"]).alias("src"))
+
+    def members(p):
+        # Each payload member is looked up once, then typed.
+        return J.let(F.struct(*[J.either_field(p, c, s_).alias(k) for k, (c, s_) in names.items()]), typed)
+
+    good = parsed.filter(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "record_time", "event_type",
+        J.let(F.try_parse_json(F.col("payload")), members).alias("_r"))
+    good = good.select("topic", "partition", "offset", "record_time", "event_type",
+                       *[F.col("_r." + k).alias("_" + k) for k in ("sid", "zid", "at", "m", "t", "rain",
+                                                                     "ftemp", "hours", "src")])
     is_reading = F.col("event_type") == C.SOIL_READING
     is_forecast = F.col("event_type") == C.WEATHER_FORECAST
-    reading_ok = r_sid.isNotNull() & r_zid.isNotNull() & r_m.isNotNull() & r_t.isNotNull() & r_at.isNotNull()
-    forecast_ok = f_zid.isNotNull() & f_rain.isNotNull() & f_temp.isNotNull() & f_hours.isNotNull() & f_src.isNotNull()
+    reading_ok = F.lit(True)
+    for c in ("_sid", "_zid", "_m", "_t", "_at"):
+        reading_ok = reading_ok & F.col(c).isNotNull()
+    forecast_ok = F.lit(True)
+    for c in ("_zid", "_rain", "_ftemp", "_hours", "_src"):
+        forecast_ok = forecast_ok & F.col(c).isNotNull()
     kind = (F.when(is_reading & reading_ok, F.lit("reading"))
             .when(is_forecast & forecast_ok, F.lit("forecast"))
             .otherwise(F.lit("rejected")))
+    staged = good.select("*", kind.alias("kind"))
     reason = (F.when(~is_reading & ~is_forecast, F.lit(C.UNKNOWN_EVENT_TYPE))
-              .when(kind == "rejected", F.lit(C.INVALID_PAYLOAD)))
-    staged = good.select("topic", "partition", "offset", F.col("record_time").alias("received_at"),
-                         kind.alias("kind"), reason.alias("reason"),
-                         r_sid.alias("_sid"), r_zid.alias("_zid"), r_m.alias("_m"), r_t.alias("_t"),
-                         r_at.alias("_at"), f_rain.alias("_rain"), f_temp.alias("_ftemp"),
-                         f_hours.alias("_hours"), f_src.alias("_src"))
+              .when(F.col("kind") == "rejected", F.lit(C.INVALID_PAYLOAD)))
+    staged = staged.select("topic", "partition", "offset", F.col("record_time").alias("received_at"),
+                           "kind", reason.alias("reason"), "_sid", "_zid", "_m", "_t", "_at", "_rain",
+                           "_ftemp", "_hours", "_src")
     rd, fc = F.col("kind") == "reading", F.col("kind") == "forecast"
     return staged.select(
         "topic", "partition", "offset", "received_at", "kind", "reason",
@@ -164,18 +176,23 @@ def quarantine_events(parsed: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def expected_partition_key(event_type: Column, payload_text: Column) -> Column:
-    """Partition key an event type prescribes: sensor id for readings, zone id otherwise."""
-    sid = payload_field(payload_text, "sensorId", "sensor_id")
-    zid = payload_field(payload_text, "zoneId", "zone_id")
-    pick = F.when(event_type == C.SOIL_READING, sid).otherwise(zid)
-    return F.when(J.is_string(pick), J.as_string(pick))
+def prescribed_key(event_type: Column, payload_text: Column) -> Column:
+    """Partition key an event type prescribes: sensor id for readings, zone id otherwise.
+
+    Either name form (camelCase or snake_case) is accepted; null when the
+    member is missing or not a string.
+    """
+    def pick(p):
+        k = F.when(event_type == C.SOIL_READING, J.either_field(p, "sensorId", "sensor_id")) \
+            .otherwise(J.either_field(p, "zoneId", "zone_id"))
+        return J.let(k, lambda v: F.when(J.is_string(v), J.as_string(v)))
+    return J.let(F.try_parse_json(payload_text), pick)
 
 
 def partition_key_audit(parsed: DataFrame) -> DataFrame:
     """Records whose key is null, empty, or not the key their event type prescribes."""
     good = parsed.filter(F.col("reason").isNull())
-    expected = expected_partition_key(F.col("event_type"), F.col("payload"))
+    expected = prescribed_key(F.col("event_type"), F.col("payload"))
     staged = good.select("topic", "partition", "offset", "event_type", "key_text",
                          expected.alias("expected_key"))
     issue = (F.when(F.col("key_text").isNull(), F.lit("NULL_KEY"))
@@ -195,7 +212,7 @@ def topic_for_event_type(event_type: Column) -> Column:
 
 def keyed_topic_records(events: DataFrame) -> DataFrame:
     """Name the topic and key of each enveloped event by its event type."""
-    key = expected_partition_key(F.col("event_type"), F.col("payload"))
+    key = prescribed_key(F.col("event_type"), F.col("payload"))
     topic = topic_for_event_type(F.col("event_type"))
     return events.select("event_id", topic.alias("topic"),
                          F.when(topic.isNotNull(), key).alias("key"), F.col("value_text").alias("value"))

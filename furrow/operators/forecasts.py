@@ -31,7 +31,8 @@ def decode_forecasts(replies: DataFrame) -> DataFrame:
     is missing or empty.  Null elements read as 0.
     """
     body = F.col("body")
-    j = J.first_value_fields(body, ["hourly"])
+    replies = replies.withColumn("_j", J.first_value_fields(body, ["hourly"]))
+    j = F.col("_j")
     hourly = j["hourly"]
     temps_v = J.field(hourly, "temperature_2m")
     rain_v = J.field(hourly, "precipitation_probability")

@@ -34,8 +34,13 @@ def dedupe_events(parsed: DataFrame) -> DataFrame:
             .select("event_id", *[F.col("e." + c).alias(c) for c in keep], "copies"))
 
 
-def _payload(col: str = "payload") -> Column:
-    return F.try_parse_json(F.col(col))
+def _with_payload(events: DataFrame) -> DataFrame:
+    """Parse the payload text once; field helpers read the parsed ``_p`` column."""
+    return events.withColumn("_p", F.try_parse_json(F.col("payload")))
+
+
+def _payload() -> Column:
+    return F.col("_p")
 
 
 def _pstring(name: str) -> Column:
@@ -50,7 +55,7 @@ def _pnumber(name: str) -> Column:
 
 def zone_registry(events: DataFrame) -> DataFrame:
     """Latest valid registration per zone (non-empty id, hectares a number above 0)."""
-    regs = events.filter(F.col("event_type") == C.ZONE_REGISTERED).select(
+    regs = _with_payload(events.filter(F.col("event_type") == C.ZONE_REGISTERED)).select(
         _pstring("zoneId").alias("zone_id"), _pstring("name").alias("name"),
         _pnumber("hectares").alias("hectares"), _pstring("cropType").alias("crop_type"),
         _pstring("soilType").alias("soil_type"), instant(F.col("occurred_at")).alias("registered_at"),
@@ -65,7 +70,7 @@ def zone_registry(events: DataFrame) -> DataFrame:
 
 def zone_sla_limits(events: DataFrame) -> DataFrame:
     """Valid moisture limits per zone with their validity interval [valid_from, valid_to)."""
-    ups = events.filter(F.col("event_type") == C.SLA_LIMITS_UPDATED).select(
+    ups = _with_payload(events.filter(F.col("event_type") == C.SLA_LIMITS_UPDATED)).select(
         _pstring("zoneId").alias("zone_id"), instant(F.col("occurred_at")).alias("valid_from"),
         _pnumber("minSoilMoisturePercent").alias("min_soil_moisture_percent"),
         _pnumber("maxSoilMoisturePercent").alias("max_soil_moisture_percent"),
@@ -110,7 +115,7 @@ def sla_breaches(windows: DataFrame, limits: DataFrame, slide_seconds: int = C.W
 
 def irrigation_cycles(events: DataFrame) -> DataFrame:
     """Started events paired with Finished events by cycle id; open cycles kept."""
-    started = (events.filter(F.col("event_type") == C.STARTED)
+    started = (_with_payload(events.filter(F.col("event_type") == C.STARTED))
                .select(_pstring("cycleId").alias("cycle_id"), _pstring("zoneId").alias("zone_id"),
                        "correlation_id", instant(_pstring("startedAt")).alias("started_at"),
                        "partition", "offset")
@@ -120,7 +125,7 @@ def irrigation_cycles(events: DataFrame) -> DataFrame:
                                  F.struct("started_at", "partition", "offset")).alias("s"))
                    .select("cycle_id", "s.zone_id", "s.correlation_id", "s.started_at"))
     dur = J.field(_payload(), "durationSeconds")
-    finished = (events.filter(F.col("event_type") == C.FINISHED)
+    finished = (_with_payload(events.filter(F.col("event_type") == C.FINISHED))
                 .select(_pstring("cycleId").alias("cycle_id"),
                         instant(_pstring("finishedAt")).alias("finished_at"),
                         F.when(J.is_number(dur), J.as_double(dur)).cast("bigint").alias("reported"),
@@ -145,7 +150,7 @@ def irrigation_minutes_by_zone(cycles: DataFrame) -> DataFrame:
 
 
 def outcome_reasons_by_zone(events: DataFrame) -> DataFrame:
-    out = events.filter(F.col("event_type").isin(C.STARTED, C.REJECTED)).select(
+    out = _with_payload(events.filter(F.col("event_type").isin(C.STARTED, C.REJECTED))).select(
         _pstring("zoneId").alias("zone_id"), "event_type", _pstring("reason").alias("reason"))
     is_rej = F.col("event_type") == C.REJECTED
 
@@ -166,7 +171,7 @@ CHAIN_TYPES = (C.DECISION, C.STARTED, C.REJECTED, C.FINISHED)
 
 def correlation_trace(events: DataFrame) -> DataFrame:
     """One row per correlation id of decision, outcome and finish events."""
-    ev = events.filter(F.col("event_type").isin(*CHAIN_TYPES)).select(
+    ev = _with_payload(events.filter(F.col("event_type").isin(*CHAIN_TYPES))).select(
         "event_type", "correlation_id", "offset", "partition",
         instant(F.col("occurred_at")).alias("at"),
         _pstring("zoneId").alias("zone_id"), _pstring("decision").alias("decision"),
@@ -209,7 +214,7 @@ def event_lineage_components(events: DataFrame, spark: SparkSession, work_dir: s
     round writes its labels to ``work_dir`` so lineage stays short and a lost
     executor recomputes only the last round.
     """
-    nodes = events.filter(F.col("event_type").isin(*CHAIN_TYPES)).select(
+    nodes = _with_payload(events.filter(F.col("event_type").isin(*CHAIN_TYPES))).select(
         "event_id", "event_type", "correlation_id", _pstring("cycleId").alias("cycle_id"))
     edges = (nodes.select("event_id", F.concat(F.lit("c:"), F.col("correlation_id")).alias("link"))
              .filter(F.col("correlation_id").isNotNull() & (F.col("correlation_id") != ""))

@@ -28,42 +28,43 @@ def decode_readings(posts: DataFrame, body_col: str = "body") -> DataFrame:
     columns, which are null where ``reason`` is set.
     """
     body = F.col(body_col)
-    j = J.first_value_fields(body, READING_FIELDS)
-    sid, zid, moist, temp, when = (j[f] for f in READING_FIELDS)
-    is_null_literal = J.starts_with_null(body)
-    decoded_object = (J.starts_with_object(body) & j.isNotNull() & j["_corrupt_record"].isNull())
-    types_ok = (J.string_or_absent(sid) & J.string_or_absent(zid) & J.string_or_absent(when)
-                & J.number_or_absent(moist) & J.number_or_absent(temp))
-    moisture = F.coalesce(J.as_double(moist), F.lit(0.0))
-    temperature = F.coalesce(J.as_double(temp), F.lit(0.0))
-    finite = ~F.isnan(moisture) & ~F.isnan(temperature) & (F.abs(moisture) < float("inf")) \
-        & (F.abs(temperature) < float("inf"))
-    measured_at = parse_rfc3339(J.as_string(when))
-
-    staged = posts.select(
-        "*",
-        F.when(is_null_literal, F.lit(True)).otherwise(decoded_object & types_ok).alias("_json_ok"),
-        F.when(is_null_literal, F.lit(""))
-         .otherwise(F.coalesce(J.as_string(sid), F.lit(""))).alias("_sid"),
-        F.when(is_null_literal, F.lit("")).otherwise(F.coalesce(J.as_string(zid), F.lit(""))).alias("_zid"),
-        F.when(is_null_literal, F.lit(0.0)).otherwise(moisture).alias("_m"),
-        F.when(is_null_literal, F.lit(0.0)).otherwise(temperature).alias("_t"),
-        F.when(is_null_literal, F.lit(None).cast("timestamp")).otherwise(measured_at).alias("_at"),
-        F.when(is_null_literal, F.lit(True)).otherwise(finite).alias("_finite"),
-    )
-    reason = (F.when(~F.col("_json_ok") | ~F.col("_finite"), F.lit(C.INVALID_JSON))
-              .when(F.col("_at").isNull(), F.lit(C.INVALID_TIMESTAMP)))
-    ok = reason.isNull()
-    out = staged.select(
-        *[c for c in posts.columns],
-        reason.alias("reason"),
+    # Step 1: parse once.  Later steps only extract fields of the parsed
+    # struct, so the parser runs once per row.
+    parsed = posts.select("*", J.first_value_fields(body, READING_FIELDS).alias("_j"),
+                          J.starts_with_null(body).alias("_null_literal"),
+                          J.starts_with_object(body).alias("_object"))
+    sid, zid, moist, temp, when = (F.col("_j")[f] for f in READING_FIELDS)
+    # Step 2: JSON types and typed values of the five fields.
+    typed = parsed.select(
+        *posts.columns, "_null_literal",
+        (F.col("_object") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()).alias("_decoded"),
+        (J.string_or_absent(sid) & J.string_or_absent(zid) & J.string_or_absent(when)
+         & J.number_or_absent(moist) & J.number_or_absent(temp)).alias("_types_ok"),
+        J.as_string(sid).alias("_sid"), J.as_string(zid).alias("_zid"),
+        J.as_double(moist).alias("_m"), J.as_double(temp).alias("_t"),
+        parse_rfc3339(J.as_string(when)).alias("_at"))
+    # A bare null decodes as an object without keys.
+    lit_null = F.col("_null_literal")
+    m = F.when(lit_null, F.lit(0.0)).otherwise(F.coalesce(F.col("_m"), F.lit(0.0)))
+    t = F.when(lit_null, F.lit(0.0)).otherwise(F.coalesce(F.col("_t"), F.lit(0.0)))
+    at = F.when(~lit_null, F.col("_at"))
+    finite = ~F.isnan(m) & ~F.isnan(t) & (F.abs(m) < float("inf")) & (F.abs(t) < float("inf"))
+    json_ok = lit_null | (F.col("_decoded") & F.col("_types_ok") & finite)
+    reason = (F.when(~json_ok, F.lit(C.INVALID_JSON))
+              .when(at.isNull(), F.lit(C.INVALID_TIMESTAMP)))
+    staged = typed.select(*posts.columns, reason.alias("reason"),
+                          F.when(lit_null, F.lit("")).otherwise(F.coalesce("_sid", F.lit(""))).alias("_sid"),
+                          F.when(lit_null, F.lit("")).otherwise(F.coalesce("_zid", F.lit(""))).alias("_zid"),
+                          m.alias("_m"), t.alias("_t"), at.alias("_at"))
+    ok = F.col("reason").isNull()
+    return staged.select(
+        *posts.columns, "reason",
         F.when(ok, F.col("_sid")).alias("sensor_id"),
         F.when(ok, F.col("_zid")).alias("zone_id"),
         F.when(ok, F.col("_m")).alias("soil_moisture_percent"),
         F.when(ok, F.col("_t")).alias("soil_temperature_celsius"),
         F.when(ok, F.col("_at")).alias("measured_at"),
     )
-    return out
 
 
 def reading_rule_reason(sensor_id, zone_id, moisture, temperature):
