@@ -9,7 +9,7 @@ numbers read as 0 (so they pass the range rules).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow import contracts as C
@@ -21,50 +21,59 @@ READING_FIELDS = ["sensorId", "zoneId", "soilMoisturePercent", "soilTemperatureC
 DECODED_COLUMNS = ["sensor_id", "zone_id", "soil_moisture_percent", "soil_temperature_celsius", "measured_at"]
 
 
+def _decode_struct(body: Column) -> Column:
+    """Decode one body into a struct: decode reason plus typed values."""
+    def typed(j):
+        sid, zid, moist, temp, when = (j[f] for f in READING_FIELDS)
+        decoded = j.isNotNull() & j["_corrupt_record"].isNull()
+        types_ok = (J.string_or_absent(sid) & J.string_or_absent(zid) & J.string_or_absent(when)
+                    & J.number_or_absent(moist) & J.number_or_absent(temp))
+        values = F.struct(
+            F.coalesce(decoded & types_ok, F.lit(False)).alias("ok"),
+            F.coalesce(J.as_string(sid), F.lit("")).alias("sid"),
+            F.coalesce(J.as_string(zid), F.lit("")).alias("zid"),
+            F.coalesce(J.as_double(moist), F.lit(0.0)).alias("m"),
+            F.coalesce(J.as_double(temp), F.lit(0.0)).alias("t"),
+            parse_rfc3339(J.as_string(when)).alias("at"))
+        return J.let(values, _finish)
+
+    empty = F.struct(F.lit(True).alias("ok"), F.lit("").alias("sid"), F.lit("").alias("zid"),
+                     F.lit(0.0).alias("m"), F.lit(0.0).alias("t"), F.lit(None).cast("timestamp").alias("at"))
+    invalid = F.struct(F.lit(C.INVALID_JSON).alias("reason"), *[F.lit(None).cast(t).alias(c) for c, t in
+                       (("sid", "string"), ("zid", "string"), ("m", "double"), ("t", "double"), ("at", "timestamp"))])
+    # A bare null decodes as an object without keys; anything that does not
+    # start with an object is not a reading.
+    return (F.when(J.starts_with_null(body), J.let(empty, _finish))
+            .when(J.starts_with_object(body), J.let(J.first_value_fields(body, READING_FIELDS), typed))
+            .otherwise(invalid))
+
+
+def _finish(v):
+    finite = ~F.isnan(v["m"]) & ~F.isnan(v["t"]) & (F.abs(v["m"]) < float("inf")) & (F.abs(v["t"]) < float("inf"))
+    reason = (F.when(~(v["ok"] & finite), F.lit(C.INVALID_JSON))
+              .when(v["at"].isNull(), F.lit(C.INVALID_TIMESTAMP)))
+    return F.struct(reason.alias("reason"), v["sid"].alias("sid"), v["zid"].alias("zid"), v["m"].alias("m"),
+                    v["t"].alias("t"), v["at"].alias("at"))
+
+
+def _typed_columns(d: Column):
+    ok = d["reason"].isNull()
+    return [F.when(ok, d["sid"]).alias("sensor_id"), F.when(ok, d["zid"]).alias("zone_id"),
+            F.when(ok, d["m"]).alias("soil_moisture_percent"),
+            F.when(ok, d["t"]).alias("soil_temperature_celsius"),
+            F.when(ok, d["at"]).alias("measured_at")]
+
+
 def decode_readings(posts: DataFrame, body_col: str = "body") -> DataFrame:
     """Type each post body; tag INVALID_JSON and INVALID_TIMESTAMP bodies.
 
     Keeps every input column and adds ``reason`` plus the typed reading
-    columns, which are null where ``reason`` is set.
+    columns, which are null where ``reason`` is set.  The body is parsed once
+    into a struct that the output columns unpack.
     """
-    body = F.col(body_col)
-    # Step 1: parse once.  Later steps only extract fields of the parsed
-    # struct, so the parser runs once per row.
-    parsed = posts.select("*", J.first_value_fields(body, READING_FIELDS).alias("_j"),
-                          J.starts_with_null(body).alias("_null_literal"),
-                          J.starts_with_object(body).alias("_object"))
-    sid, zid, moist, temp, when = (F.col("_j")[f] for f in READING_FIELDS)
-    # Step 2: JSON types and typed values of the five fields.
-    typed = parsed.select(
-        *posts.columns, "_null_literal",
-        (F.col("_object") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()).alias("_decoded"),
-        (J.string_or_absent(sid) & J.string_or_absent(zid) & J.string_or_absent(when)
-         & J.number_or_absent(moist) & J.number_or_absent(temp)).alias("_types_ok"),
-        J.as_string(sid).alias("_sid"), J.as_string(zid).alias("_zid"),
-        J.as_double(moist).alias("_m"), J.as_double(temp).alias("_t"),
-        parse_rfc3339(J.as_string(when)).alias("_at"))
-    # A bare null decodes as an object without keys.
-    lit_null = F.col("_null_literal")
-    m = F.when(lit_null, F.lit(0.0)).otherwise(F.coalesce(F.col("_m"), F.lit(0.0)))
-    t = F.when(lit_null, F.lit(0.0)).otherwise(F.coalesce(F.col("_t"), F.lit(0.0)))
-    at = F.when(~lit_null, F.col("_at"))
-    finite = ~F.isnan(m) & ~F.isnan(t) & (F.abs(m) < float("inf")) & (F.abs(t) < float("inf"))
-    json_ok = lit_null | (F.col("_decoded") & F.col("_types_ok") & finite)
-    reason = (F.when(~json_ok, F.lit(C.INVALID_JSON))
-              .when(at.isNull(), F.lit(C.INVALID_TIMESTAMP)))
-    staged = typed.select(*posts.columns, reason.alias("reason"),
-                          F.when(lit_null, F.lit("")).otherwise(F.coalesce("_sid", F.lit(""))).alias("_sid"),
-                          F.when(lit_null, F.lit("")).otherwise(F.coalesce("_zid", F.lit(""))).alias("_zid"),
-                          m.alias("_m"), t.alias("_t"), at.alias("_at"))
-    ok = F.col("reason").isNull()
-    return staged.select(
-        *posts.columns, "reason",
-        F.when(ok, F.col("_sid")).alias("sensor_id"),
-        F.when(ok, F.col("_zid")).alias("zone_id"),
-        F.when(ok, F.col("_m")).alias("soil_moisture_percent"),
-        F.when(ok, F.col("_t")).alias("soil_temperature_celsius"),
-        F.when(ok, F.col("_at")).alias("measured_at"),
-    )
+    staged = posts.select("*", _decode_struct(F.col(body_col)).alias("_d"))
+    d = F.col("_d")
+    return staged.select(*posts.columns, d["reason"].alias("reason"), *_typed_columns(d))
 
 
 def reading_rule_reason(sensor_id, zone_id, moisture, temperature):
@@ -96,9 +105,45 @@ def validate_readings(decoded: DataFrame) -> DataFrame:
     )
 
 
-def validate_posts(posts: DataFrame) -> DataFrame:
-    """Decode and validate posts: one row per post with ``accepted`` and ``reason``."""
-    return validate_readings(decode_readings(posts))
+def validate_posts(posts: DataFrame, body_col: str = "body") -> DataFrame:
+    """Decode and validate posts: one row per post with ``accepted`` and ``reason``.
+
+    Decoding and the rules are evaluated in one bound expression, so a later
+    filter on ``accepted`` carries one copy of the parser, not one per column.
+    """
+    staged = posts.select("*", J.let(_decode_struct(F.col(body_col)), _judged).alias("_v"))
+    v = F.col("_v")
+    dec_ok = v["decode_reason"].isNull()
+    return staged.select(
+        *posts.columns, v["reason"].isNull().alias("accepted"), v["reason"].alias("reason"),
+        F.when(dec_ok, v["sid"]).alias("sensor_id"), F.when(dec_ok, v["zid"]).alias("zone_id"),
+        F.when(dec_ok, v["m"]).alias("soil_moisture_percent"),
+        F.when(dec_ok, v["t"]).alias("soil_temperature_celsius"),
+        F.when(dec_ok, v["at"]).alias("measured_at"))
+
+
+def _judged(d):
+    rule = reading_rule_reason(d["sid"], d["zid"], d["m"], d["t"])
+    reason = F.coalesce(d["reason"], rule)
+    return F.struct(reason.alias("reason"), d["reason"].alias("decode_reason"), d["sid"].alias("sid"),
+                    d["zid"].alias("zid"), d["m"].alias("m"), d["t"].alias("t"), d["at"].alias("at"))
+
+
+def accepted_posts(posts: DataFrame, body_col: str = "body") -> DataFrame:
+    """Accepted readings of raw posts, decoded and judged in a single pass.
+
+    The judged struct is filtered inside a generator (``inline`` of a 0/1
+    element array), so the parser runs once per post and the selection is not
+    pushed below an earlier repartition as a separate, second evaluation.
+    """
+    keep = [c for c in posts.columns if c != body_col]
+    judged = J.let(_decode_struct(F.col(body_col)), _judged)
+    one = F.filter(F.array(judged), lambda x: x["reason"].isNull())
+    rows = posts.select(*keep, F.inline(one))
+    return rows.select(*keep, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
+                       F.col("sid").alias("sensor_id"), F.col("zid").alias("zone_id"),
+                       F.col("m").alias("soil_moisture_percent"), F.col("t").alias("soil_temperature_celsius"),
+                       F.col("at").alias("measured_at"))
 
 
 def accepted_readings(validated: DataFrame) -> DataFrame:

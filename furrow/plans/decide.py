@@ -62,9 +62,11 @@ def decide_zones(spark: SparkSession, tables_dir: str, out: str, size_seconds: i
                  rain_threshold: int = C.RAIN_THRESHOLD, model_version: str = C.MODEL_VERSION) -> DataFrame:
     """Validate and publish readings, ingest replies, decide every zone tick and publish
     the decisions; returns the written decision table."""
-    ingest_posts(I.validated_posts(spark, tables_dir), out)
+    # Posts are decoded once; publishing, quarantine and windows read the copy.
+    validated = sinks.write_table(I.validated_posts(spark, tables_dir), f"{out}/staging/validated_posts")
+    ingest_posts(validated, out)
     ingest_replies(I.forecast_summaries(spark, tables_dir), I.zones(spark, tables_dir), out)
-    accepted = I.accepted(spark, tables_dir)
+    accepted = validated.filter(F.col("accepted"))
     windows = W.zone_moisture_windows(accepted, "received_at", size_seconds, slide_seconds)
     forecasts = spark.read.parquet(f"{out}/published/forecasts")
     joined = W.forecast_asof_join(windows, forecasts)

@@ -69,4 +69,5 @@ def run_ingest_readings_batch(spark: SparkSession, tables_dir: str, out_dir: str
     post ids, so a second run writes the same rows.
     """
     out = job_dir(spark, "ingest_readings_batch", out_dir)
-    return ingest_posts(I.validated_posts(spark, tables_dir), out)
+    validated = sinks.write_table(I.validated_posts(spark, tables_dir), f"{out}/staging/validated_posts")
+    return ingest_posts(validated, out)

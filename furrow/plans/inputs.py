@@ -21,7 +21,8 @@ def validated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.accepted_readings(validated_posts(spark, tables_dir))
+    configure(spark)
+    return R.accepted_posts(T.reading_posts(spark, tables_dir))
 
 
 def forecast_summaries(spark: SparkSession, tables_dir: str,

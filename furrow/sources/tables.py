@@ -30,9 +30,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input (fewer splits than task slots) one partition per slot.
+
+    Parsing JSON is CPU-bound; a landed file with a single row group would
+    otherwise be decoded by one task.  Large inputs already have more splits
+    than slots and are left alone, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
 def reading_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
