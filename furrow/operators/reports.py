@@ -106,6 +106,25 @@ def silent_sensors(accepted: DataFrame, now, silence_seconds: int = 900) -> Data
                     seconds_between(now_c, F.col("l.received_at")).alias("silent_seconds")))
 
 
+# Reference SQL (DuckDB) of the completeness report over the raw export.
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS distinct_offsets,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) AS "rows", count(*) - count(DISTINCT "offset") AS repeated_rows,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM topic_log GROUP BY topic, "partition"
+"""
+
+# Reference SQL (DuckDB) of repeated post bodies.
+DUPLICATE_POST_REPORT_SQL = """
+SELECT min(post_id) AS first_post_id, count(*) AS copies, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at,
+       CAST(floor((epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1000000) AS BIGINT) AS spread_seconds
+FROM reading_posts GROUP BY body HAVING count(*) >= 2
+"""
+
+
 def offset_gap_report(raw_log: DataFrame) -> DataFrame:
     return (raw_log.groupBy("topic", "partition")
             .agg(F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),

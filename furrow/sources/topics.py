@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 from furrow import contracts as C
 
+# Reference SQL (DuckDB) of the keyed record log: one row per record.
+SCAN_TOPIC_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp" AS record_time,
+       decode(key) AS key_text, decode(value) AS value_text
+FROM topic_log
+"""
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "record_time", "key_text", "value_text"]
 
 
