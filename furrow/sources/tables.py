@@ -43,9 +43,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Landed tables whose rows carry JSON text to parse.
+PARSED_TABLES = ("reading_posts", "weather_responses", "topic_log")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def reading_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
