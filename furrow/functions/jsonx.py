@@ -133,3 +133,13 @@ def let(value: Column, body) -> Column:
     multiply it when it pushes filters through projections.
     """
     return F.transform(F.array(value), body).getItem(0)
+
+
+def unpack(struct_col: Column) -> Column:
+    """Unpack a struct into top-level columns through a generator (``inline``).
+
+    The struct is computed once per row by the generator, and later filters
+    on its fields cannot be pushed below it, so the optimizer never copies
+    the (expensive) expression that built the struct into other operators.
+    """
+    return F.inline(F.array(struct_col))

@@ -76,24 +76,29 @@ def parse_events(records: DataFrame) -> DataFrame:
             reason = (F.when(v.isNull(), F.lit(C.MALFORMED_JSON))
                       .when(~F.coalesce(J.is_object(v), F.lit(False)), F.lit(C.MALFORMED_JSON))
                       .when(~complete, F.lit(C.MISSING_FIELD)))
-            return F.struct(reason.alias("reason"), J.as_string(f["eventId"]).alias("event_id"),
-                            J.as_string(f["eventType"]).alias("event_type"), version.alias("event_version"),
-                            J.as_string(f["occurredAt"]).alias("occurred_at"),
-                            J.as_string(f["producer"]).alias("producer"),
-                            J.as_string(f["correlationId"]).alias("correlation_id"),
-                            F.to_json(f["payload"]).alias("payload"))
+
+            def out(r):
+                ok = r["reason"].isNull()
+                return F.struct(r["reason"].alias("reason"),
+                                F.when(ok, J.as_string(f["eventId"])).alias("event_id"),
+                                F.when(ok, J.as_string(f["eventType"])).alias("event_type"),
+                                F.when(ok, r["version"]).alias("event_version"),
+                                F.when(ok, J.as_string(f["occurredAt"])).alias("occurred_at"),
+                                F.when(ok, J.as_string(f["producer"])).alias("producer"),
+                                F.when(ok, J.as_string(f["correlationId"])).alias("correlation_id"),
+                                F.when(ok, F.to_json(f["payload"])).alias("payload"))
+            return J.let(F.struct(reason.alias("reason"), version.alias("version")), out)
         return J.let(F.struct(*[J.field(v, n).alias(n) for n in ENVELOPE_FIELDS]), fields)
 
-    # One parse per record; the judged struct is unpacked by name below.
-    staged = records.select(*base, "value_text",
-                            J.let(F.try_parse_json(F.col("value_text")), judge).alias("_e"))
-    reason = F.when(F.col("value_text").isNull(), F.lit(C.NULL_VALUE)).otherwise(F.col("_e.reason"))
-    staged = staged.select(*base, "value_text", "_e", reason.alias("reason"))
-    ok = F.col("reason").isNull()
-    out = [F.when(ok, F.col("_e." + c)).alias(c)
-           for c in ("event_id", "event_type", "event_version", "occurred_at", "producer", "correlation_id",
-                     "payload")]
-    return staged.select(*base, "value_text", "reason", *out)
+    tombstone = F.struct(F.lit(C.NULL_VALUE).alias("reason"),
+                         *[F.lit(None).cast(t).alias(c) for c, t in
+                           (("event_id", "string"), ("event_type", "string"), ("event_version", "int"),
+                            ("occurred_at", "string"), ("producer", "string"), ("correlation_id", "string"),
+                            ("payload", "string"))])
+    judged = F.when(F.col("value_text").isNull(), tombstone).otherwise(
+        J.let(F.try_parse_json(F.col("value_text")), judge))
+    # One parse per record, unpacked through a generator.
+    return records.select(*base, "value_text", J.unpack(judged))
 
 
 PARSE_COLUMNS = ["topic", "partition", "offset", "reason", "event_id", "event_type", "event_version",
@@ -119,39 +124,43 @@ def route_events(parsed: DataFrame) -> DataFrame:
     def text(v):
         return F.when(J.is_string(v), J.as_string(v))
 
+    def judged(event_type):
+        def judge(x):
+            is_reading = event_type == C.SOIL_READING
+            is_forecast = event_type == C.WEATHER_FORECAST
+            reading_ok = F.lit(True)
+            for c in ("sid", "zid", "m", "t", "at"):
+                reading_ok = reading_ok & x[c].isNotNull()
+            forecast_ok = F.lit(True)
+            for c in ("zid", "rain", "ftemp", "hours", "src"):
+                forecast_ok = forecast_ok & x[c].isNotNull()
+            kind = (F.when(is_reading & reading_ok, F.lit("reading"))
+                    .when(is_forecast & forecast_ok, F.lit("forecast"))
+                    .otherwise(F.lit("rejected")))
+            reason = (F.when(~is_reading & ~is_forecast, F.lit(C.UNKNOWN_EVENT_TYPE))
+                      .when(~(is_reading & reading_ok) & ~(is_forecast & forecast_ok), F.lit(C.INVALID_PAYLOAD)))
+            return F.struct(kind.alias("kind"), reason.alias("reason"),
+                            *[x[c].alias(c) for c in ("sid", "zid", "m", "t", "at", "rain", "ftemp", "hours", "src")])
+        return judge
+
     def typed(f):
         return F.struct(text(f["sid"]).alias("sid"), text(f["zid"]).alias("zid"), text(f["at"]).alias("at"),
                         J.lax_double(f["m"]).alias("m"), J.lax_double(f["t"]).alias("t"),
                         J.lax_int(f["rain"]).alias("rain"), J.lax_double(f["ftemp"]).alias("ftemp"),
                         J.lax_int(f["hours"]).alias("hours"), text(f["src"]).alias("src"))
 
-    def members(p):
-        # Each payload member is looked up once, then typed.
-        return J.let(F.struct(*[J.either_field(p, c, s_).alias(k) for k, (c, s_) in names.items()]), typed)
+    def route(e):
+        # Each payload member is looked up once, typed, then judged with the event type.
+        p = F.try_parse_json(e["payload"])
+        members = F.struct(*[J.either_field(p, c, s_).alias(k) for k, (c, s_) in names.items()])
+        return J.let(J.let(members, typed), judged(e["event_type"]))
 
     good = parsed.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "record_time", "event_type",
-        J.let(F.try_parse_json(F.col("payload")), members).alias("_r"))
-    good = good.select("topic", "partition", "offset", "record_time", "event_type",
-                       *[F.col("_r." + k).alias("_" + k) for k in ("sid", "zid", "at", "m", "t", "rain",
-                                                                     "ftemp", "hours", "src")])
-    is_reading = F.col("event_type") == C.SOIL_READING
-    is_forecast = F.col("event_type") == C.WEATHER_FORECAST
-    reading_ok = F.lit(True)
-    for c in ("_sid", "_zid", "_m", "_t", "_at"):
-        reading_ok = reading_ok & F.col(c).isNotNull()
-    forecast_ok = F.lit(True)
-    for c in ("_zid", "_rain", "_ftemp", "_hours", "_src"):
-        forecast_ok = forecast_ok & F.col(c).isNotNull()
-    kind = (F.when(is_reading & reading_ok, F.lit("reading"))
-            .when(is_forecast & forecast_ok, F.lit("forecast"))
-            .otherwise(F.lit("rejected")))
-    staged = good.select("*", kind.alias("kind"))
-    reason = (F.when(~is_reading & ~is_forecast, F.lit(C.UNKNOWN_EVENT_TYPE))
-              .when(F.col("kind") == "rejected", F.lit(C.INVALID_PAYLOAD)))
-    staged = staged.select("topic", "partition", "offset", F.col("record_time").alias("received_at"),
-                           "kind", reason.alias("reason"), "_sid", "_zid", "_m", "_t", "_at", "_rain",
-                           "_ftemp", "_hours", "_src")
+        "topic", "partition", "offset", "record_time", J.unpack(J.let(F.struct("event_type", "payload"), route)))
+    staged = good.select("topic", "partition", "offset", F.col("record_time").alias("received_at"),
+                         "kind", "reason",
+                         *[F.col(k).alias("_" + k) for k in ("sid", "zid", "m", "t", "at", "rain", "ftemp",
+                                                             "hours", "src")])
     rd, fc = F.col("kind") == "reading", F.col("kind") == "forecast"
     return staged.select(
         "topic", "partition", "offset", "received_at", "kind", "reason",
