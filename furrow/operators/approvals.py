@@ -29,40 +29,44 @@ def _int32(v):
 
 
 def decode_decisions_lenient(records: DataFrame) -> DataFrame:
-    """Decode decision records as a lenient consumer does; undecodable records are dropped."""
-    records = records.withColumn("_v", F.try_parse_json(F.col("value_text")))
-    v = F.col("_v")
-    env = {n: J.field(v, n) for n in _ENV_STRINGS + ["eventVersion", "payload"]}
-    pay = env["payload"]
-    p = {n: J.field(pay, n) for n in _PAY_STRINGS + _PAY_DOUBLES + ["rainProbabilityPercent"]}
-    ok = J.is_object(v) & J.is_object(pay)
-    for n in _ENV_STRINGS:
-        ok = ok & J.string_or_absent(env[n])
-    for n in _PAY_STRINGS:
-        ok = ok & J.string_or_absent(p[n])
-    for n in _PAY_DOUBLES:
-        ok = ok & (p[n].isNull() | J.is_number(p[n]))
-    ok = ok & (env["eventVersion"].isNull() | _int32(env["eventVersion"]))
-    ok = ok & (p["rainProbabilityPercent"].isNull() | _int32(p["rainProbabilityPercent"]))
-
-    def text(x):
-        return F.coalesce(J.as_string(x), F.lit(""))
-
-    def num(x):
-        return F.coalesce(J.as_double(x), F.lit(0.0))
+    """Decode decision records as a lenient consumer does; undecodable records are dropped.
+
+    The record is parsed once and judged inside one bound expression, and the
+    result is unpacked through a generator that only emits decodable records.
+    """
+    def judge(v):
+        env = {n: J.field(v, n) for n in _ENV_STRINGS + ["eventVersion", "payload"]}
+        pay = env["payload"]
+        p = {n: J.field(pay, n) for n in _PAY_STRINGS + _PAY_DOUBLES + ["rainProbabilityPercent"]}
+        ok = J.is_object(v) & J.is_object(pay)
+        for n in _ENV_STRINGS:
+            ok = ok & J.string_or_absent(env[n])
+        for n in _PAY_STRINGS:
+            ok = ok & J.string_or_absent(p[n])
+        for n in _PAY_DOUBLES:
+            ok = ok & (p[n].isNull() | J.is_number(p[n]))
+        ok = ok & (env["eventVersion"].isNull() | _int32(env["eventVersion"]))
+        ok = ok & (p["rainProbabilityPercent"].isNull() | _int32(p["rainProbabilityPercent"]))
+
+        def text(x):
+            return F.coalesce(J.as_string(x), F.lit(""))
+
+        def num(x):
+            return F.coalesce(J.as_double(x), F.lit(0.0))
+
+        return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"),
+                        text(env["eventId"]).alias("event_id"), text(env["correlationId"]).alias("correlation_id"),
+                        text(p["zoneId"]).alias("zone_id"), text(p["decision"]).alias("decision"),
+                        text(p["windowEnd"]).alias("window_end"),
+                        num(p["averageSoilMoisturePercent"]).alias("average_soil_moisture_percent"),
+                        F.coalesce(J.as_int(p["rainProbabilityPercent"]), F.lit(0)).alias("rain_probability_percent"),
+                        num(p["confidenceScore"]).alias("confidence_score"))
 
     extra = ["record_time"] if "record_time" in records.columns else []
+    judged = J.let(F.try_parse_json(F.col("value_text")), judge)
+    kept = F.filter(F.array(judged), lambda x: x["ok"])
     return (records.filter(F.col("value_text").isNotNull())
-            .select("topic", "partition", "offset", *extra, ok.alias("_ok"),
-                    text(env["eventId"]).alias("event_id"),
-                    text(env["correlationId"]).alias("correlation_id"),
-                    text(p["zoneId"]).alias("zone_id"),
-                    text(p["decision"]).alias("decision"),
-                    text(p["windowEnd"]).alias("window_end"),
-                    num(p["averageSoilMoisturePercent"]).alias("average_soil_moisture_percent"),
-                    F.coalesce(J.as_int(p["rainProbabilityPercent"]), F.lit(0)).alias("rain_probability_percent"),
-                    num(p["confidenceScore"]).alias("confidence_score"))
-            .filter(F.col("_ok")).drop("_ok"))
+            .select("topic", "partition", "offset", *extra, F.inline(kept)).drop("ok"))
 
 
 def actionable_decisions(decision_records: DataFrame) -> DataFrame:

@@ -31,28 +31,36 @@ def decode_forecasts(replies: DataFrame) -> DataFrame:
     is missing or empty.  Null elements read as 0.
     """
     body = F.col("body")
-    replies = replies.withColumn("_j", J.first_value_fields(body, ["hourly"]))
-    j = F.col("_j")
-    hourly = j["hourly"]
-    temps_v = J.field(hourly, "temperature_2m")
-    rain_v = J.field(hourly, "precipitation_probability")
-    is_obj = body.isNotNull() & J.starts_with_object(body) & j.isNotNull() & j["_corrupt_record"].isNull()
-    hourly_ok = J.is_absent(hourly) | J.is_object(hourly)
-    arrays_ok = _numeric_array_ok(temps_v) & _numeric_array_ok(rain_v)
-    temps = F.transform(F.try_variant_get(temps_v, "$", "array<variant>"),
-                        lambda x: F.coalesce(J.as_double(x), F.lit(0.0)))
-    rain = F.transform(F.try_variant_get(rain_v, "$", "array<variant>"),
-                       lambda x: F.coalesce(J.as_int(x), F.lit(0)))
-    empty = (F.coalesce(F.size(temps), F.lit(0)) <= 0) | (F.coalesce(F.size(rain), F.lit(0)) <= 0)
-    reason = (F.when(F.col("status") != 200, F.lit(C.HTTP_STATUS))
-              .when(~is_obj | ~hourly_ok | ~arrays_ok, F.lit(C.MALFORMED))
-              .when(empty, F.lit(C.EMPTY)))
-    staged = replies.select("response_id", "zone_id", "fetched_at", reason.alias("reason"),
-                            temps.alias("_temps"), rain.alias("_rain"))
-    ok = F.col("reason").isNull()
-    return staged.select("response_id", "zone_id", "fetched_at", "reason",
-                         F.when(ok, F.col("_temps")).alias("temperatures"),
-                         F.when(ok, F.col("_rain")).alias("rain_probabilities"))
+
+    def judge(j):
+        hourly = j["hourly"]
+        temps_v = J.field(hourly, "temperature_2m")
+        rain_v = J.field(hourly, "precipitation_probability")
+        is_obj = j.isNotNull() & j["_corrupt_record"].isNull()
+        hourly_ok = J.is_absent(hourly) | J.is_object(hourly)
+        arrays_ok = _numeric_array_ok(temps_v) & _numeric_array_ok(rain_v)
+        temps = F.transform(F.try_variant_get(temps_v, "$", "array<variant>"),
+                            lambda x: F.coalesce(J.as_double(x), F.lit(0.0)))
+        rain = F.transform(F.try_variant_get(rain_v, "$", "array<variant>"),
+                           lambda x: F.coalesce(J.as_int(x), F.lit(0)))
+        malformed = ~F.coalesce(is_obj & hourly_ok & arrays_ok, F.lit(False))
+        return F.struct(malformed.alias("malformed"), temps.alias("temps"), rain.alias("rain"))
+
+    def reason_of(d):
+        empty = (F.coalesce(F.size(d["temps"]), F.lit(0)) <= 0) | (F.coalesce(F.size(d["rain"]), F.lit(0)) <= 0)
+        reason = (F.when(F.col("status") != 200, F.lit(C.HTTP_STATUS))
+                  .when(d["malformed"], F.lit(C.MALFORMED))
+                  .when(empty, F.lit(C.EMPTY)))
+        ok = reason.isNull()
+        return F.struct(reason.alias("reason"), F.when(ok, d["temps"]).alias("temperatures"),
+                        F.when(ok, d["rain"]).alias("rain_probabilities"))
+
+    parsed = F.when(body.isNotNull() & J.starts_with_object(body),
+                    J.let(J.first_value_fields(body, ["hourly"]), judge)) \
+        .otherwise(F.struct(F.lit(True).alias("malformed"), F.lit(None).cast("array<double>").alias("temps"),
+                            F.lit(None).cast("array<int>").alias("rain")))
+    # Parsed once per reply, unpacked through a generator.
+    return replies.select("response_id", "zone_id", "fetched_at", J.unpack(J.let(parsed, reason_of)))
 
 
 def forecast_summary(decoded: DataFrame, hours_requested: int = C.DEFAULT_FORECAST_HOURS) -> DataFrame:
