@@ -22,6 +22,15 @@ FLOAT_PATTERN = (r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Ii][Nn][Ff]([Ii][Nn]
                  r"|^[Nn][Aa][Nn]$")
 
 
+def csv_double(text):
+    """A validated float field as double; NaN and the infinity spellings are explicit."""
+    low = F.lower(text)
+    return (F.when(low.rlike("^[+]?inf(inity)?$"), F.lit(float("inf")))
+            .when(low.rlike("^-inf(inity)?$"), F.lit(float("-inf")))
+            .when(low == "nan", F.lit(float("nan")))
+            .otherwise(text.try_cast("double")))
+
+
 def _line_failure(line_no, line):
     fields = F.split(line, ",", -1)
     good_numbers = (fields.getItem(2).rlike(FLOAT_PATTERN) & fields.getItem(3).rlike(FLOAT_PATTERN))
@@ -52,8 +61,8 @@ def scan_sensor_csv(lines: DataFrame) -> DataFrame:
     rows = loaded.select(
         "file_name", "line_no", F.lit("LOADED").alias("status"),
         fields.getItem(0).alias("sensor_id"), fields.getItem(1).alias("zone_id"),
-        fields.getItem(2).try_cast("double").alias("soil_moisture_percent"),
-        fields.getItem(3).try_cast("double").alias("soil_temperature_celsius"),
+        csv_double(fields.getItem(2)).alias("soil_moisture_percent"),
+        csv_double(fields.getItem(3)).alias("soil_temperature_celsius"),
         fields.getItem(4).alias("step"))
     failed = status.filter(F.col("status") == "FAILED").select(
         "file_name", F.lit(None).cast("bigint").alias("line_no"), "status",

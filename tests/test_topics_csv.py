@@ -75,7 +75,7 @@ def lines(spark, files):
 
 def test_csv_ticks_and_failures(spark):
     src = lines(spark, {
-        "a.csv": [HEADER, "s1,z,1,2,0", "s2,z,1,2,0", "s1,z,1,2,1", "s1,z,1,2,0", "s1,z,NaN,2,0"],
+        "a.csv": [HEADER, "s1,z,1,2,0", "s2,z,1,2,0", "s1,z,1,2,1", "s1,z,1,2,0", "s1,z,NaN,2,0", "s1,z,1,-Inf,0"],
         "b.csv": [HEADER.lower(), "s1,z,1,2,0"],
         "c.csv": [HEADER, "s1,z,1,2,0", "s1,z,38,5,2,0"],
         "d.csv": [HEADER]})
@@ -84,11 +84,12 @@ def test_csv_ticks_and_failures(spark):
     assert status["b.csv"].failure == "WRONG_HEADER" and status["c.csv"].failure == "BAD_NUMBER"
     ticks = {r.line_no: r.tick_index for r in RP.group_ticks(CSV.scan_sensor_csv(src), block_lines=2).collect()
              if r.file_name == "a.csv"}
-    assert ticks == {2: 0, 3: 0, 4: 1, 5: 2, 6: 2}
+    assert ticks == {2: 0, 3: 0, 4: 1, 5: 2, 6: 2, 7: 2}
     report = {r.file_name: r for r in RP.csv_file_report(CSV.file_status(src),
                                                           RP.group_ticks(CSV.scan_sensor_csv(src))).collect()}
     assert report["a.csv"].ticks == 3 and report["d.csv"].ticks == 0 and report["b.csv"].ticks is None
     replayed = {r.line_no: r for r in RP.replay_readings(RP.group_ticks(CSV.scan_sensor_csv(src))).collect()
                 if r.file_name == "a.csv"}
     assert replayed[6].reason == "MOISTURE_OUT_OF_RANGE" and replayed[6].value is None
+    assert replayed[7].reason == "TEMPERATURE_IMPLAUSIBLE"
     assert replayed[4].measured_at == "2026-06-22T06:00:02Z" and replayed[2].accepted
