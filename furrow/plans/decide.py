@@ -13,7 +13,7 @@ from furrow.operators import forecasts as FC
 from furrow.operators import windows as W
 from furrow.plans import inputs as I
 from furrow.plans.forecasts import ingest_replies
-from furrow.plans.ingest import ingest_posts
+from furrow.plans.ingest import ingest_posts, staged_posts
 from furrow.session import job_dir
 from furrow.sources import sinks
 
@@ -63,7 +63,8 @@ def decide_zones(spark: SparkSession, tables_dir: str, out: str, size_seconds: i
     """Validate and publish readings, ingest replies, decide every zone tick and publish
     the decisions; returns the written decision table."""
     # Posts are decoded once; publishing, quarantine and windows read the copy.
-    validated = sinks.write_table(I.validated_posts(spark, tables_dir), f"{out}/staging/validated_posts")
+    validated = sinks.write_table(staged_posts(I.validated_posts(spark, tables_dir)),
+                                  f"{out}/staging/validated_posts")
     ingest_posts(validated, out)
     ingest_replies(I.forecast_summaries(spark, tables_dir), I.zones(spark, tables_dir), out)
     accepted = validated.filter(F.col("accepted"))

@@ -54,6 +54,11 @@ def quarantined_posts(validated: DataFrame) -> DataFrame:
     return R.rejected_posts(validated).select("post_id", "received_at", "body", "reason")
 
 
+def staged_posts(validated: DataFrame) -> DataFrame:
+    """Validated posts to stage: the raw body is kept only where the quarantine needs it."""
+    return validated.withColumn("body", F.when(~F.col("accepted"), F.col("body")))
+
+
 def ingest_posts(validated: DataFrame, out: str) -> DataFrame:
     """Publish accepted readings and quarantine rejected posts below ``out``."""
     sinks.write_table(quarantined_posts(validated), f"{out}/quarantine/readings")
@@ -69,5 +74,6 @@ def run_ingest_readings_batch(spark: SparkSession, tables_dir: str, out_dir: str
     post ids, so a second run writes the same rows.
     """
     out = job_dir(spark, "ingest_readings_batch", out_dir)
-    validated = sinks.write_table(I.validated_posts(spark, tables_dir), f"{out}/staging/validated_posts")
+    validated = sinks.write_table(staged_posts(I.validated_posts(spark, tables_dir)),
+                                  f"{out}/staging/validated_posts")
     return ingest_posts(validated, out)
