@@ -63,6 +63,52 @@ def decode_forecasts(replies: DataFrame) -> DataFrame:
     return replies.select("response_id", "zone_id", "fetched_at", J.unpack(J.let(parsed, reason_of)))
 
 
+# Reference SQL (DuckDB) of the forecast summary with a 12-hour horizon.
+FORECAST_SUMMARY_SQL = """
+WITH p AS (
+  SELECT response_id, zone_id, fetched_at, status,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS j
+  FROM weather_responses
+), h AS (
+  SELECT *, json_extract(j, '$.hourly') AS hourly FROM p
+), a AS (
+  SELECT *, json_extract(hourly, '$.temperature_2m') AS tv,
+         json_extract(hourly, '$.precipitation_probability') AS rv
+  FROM h
+), c AS (
+  SELECT *,
+    (tv IS NULL OR json_type(tv) = 'NULL' OR (json_type(tv) = 'ARRAY' AND coalesce(list_bool_and(
+        list_transform(json_extract(tv, '$[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))),
+        true))) AS t_ok,
+    (rv IS NULL OR json_type(rv) = 'NULL' OR (json_type(rv) = 'ARRAY' AND coalesce(list_bool_and(
+        list_transform(json_extract(rv, '$[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))),
+        true))) AS r_ok,
+    CASE WHEN json_type(tv) = 'ARRAY' THEN list_transform(json_extract(tv, '$[*]'), lambda x: coalesce(x::DOUBLE, 0))
+    END AS temps,
+    CASE WHEN json_type(rv) = 'ARRAY' THEN list_transform(json_extract(rv, '$[*]'), lambda x: coalesce(x::INTEGER, 0))
+    END AS rains
+  FROM a
+), r AS (
+  SELECT *,
+    CASE WHEN status <> 200 THEN 'HTTP_STATUS'
+         WHEN j IS NULL OR json_type(j) <> 'OBJECT'
+              OR NOT (hourly IS NULL OR json_type(hourly) IN ('OBJECT', 'NULL')) OR NOT t_ok OR NOT r_ok
+           THEN 'MALFORMED'
+         WHEN coalesce(len(temps), 0) = 0 OR coalesce(len(rains), 0) = 0 THEN 'EMPTY' END AS decode_reason,
+    CASE WHEN 12 > len(temps) THEN len(temps) ELSE 12 END AS n
+  FROM c
+)
+SELECT response_id, zone_id, fetched_at,
+       coalesce(decode_reason, CASE WHEN len(rains) < n THEN 'SHORT_RAIN' END) AS reason,
+       CASE WHEN decode_reason IS NULL AND len(rains) >= n
+            THEN CAST(greatest(0, list_max(rains[1:n])) AS INTEGER) END AS rain_probability_percent,
+       CASE WHEN decode_reason IS NULL AND len(rains) >= n
+            THEN list_sum(temps[1:n]) / n END AS forecast_temperature_celsius,
+       CASE WHEN decode_reason IS NULL AND len(rains) >= n THEN CAST(n AS INTEGER) END AS forecast_window_hours
+FROM r
+"""
+
+
 def forecast_summary(decoded: DataFrame, hours_requested: int = C.DEFAULT_FORECAST_HOURS) -> DataFrame:
     """Reduce each good reply to max rain and mean temperature over the first n hours.
 
