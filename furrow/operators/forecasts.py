@@ -109,6 +109,25 @@ FROM r
 """
 
 
+# Reference SQL (DuckDB) over a ``summary`` relation (FORECAST_SUMMARY_SQL).
+LATEST_FORECAST_SQL = """
+SELECT zone_id, arg_max(response_id, (fetched_at, response_id)) AS response_id, max(fetched_at) AS occurred_at,
+       arg_max(rain_probability_percent, (fetched_at, response_id)) AS rain_probability_percent,
+       arg_max(forecast_temperature_celsius, (fetched_at, response_id)) AS forecast_temperature_celsius,
+       arg_max(forecast_window_hours, (fetched_at, response_id)) AS forecast_window_hours
+FROM summary WHERE reason IS NULL AND zone_id IN (SELECT zone_id FROM farm_zones) GROUP BY zone_id
+"""
+
+FORECAST_FAILURE_REPORT_SQL = """
+SELECT zone_id, count(*) AS polls, count(*) FILTER (WHERE reason IS NULL) AS ok,
+       count(*) FILTER (WHERE reason = 'HTTP_STATUS') AS http_status,
+       count(*) FILTER (WHERE reason = 'MALFORMED') AS malformed,
+       count(*) FILTER (WHERE reason = 'EMPTY') AS empty,
+       count(*) FILTER (WHERE reason = 'SHORT_RAIN') AS short_rain
+FROM summary GROUP BY zone_id
+"""
+
+
 def forecast_summary(decoded: DataFrame, hours_requested: int = C.DEFAULT_FORECAST_HOURS) -> DataFrame:
     """Reduce each good reply to max rain and mean temperature over the first n hours.
 
