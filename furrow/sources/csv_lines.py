@@ -12,7 +12,7 @@ a single very large file is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow import contracts as C
@@ -70,3 +70,24 @@ def scan_sensor_csv(lines: DataFrame) -> DataFrame:
           [("sensor_id", "string"), ("zone_id", "string"), ("soil_moisture_percent", "double"),
            ("soil_temperature_celsius", "double"), ("step", "string")]])
     return rows.unionByName(failed)
+
+
+def read_replay_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read replay CSV files as (file_name, line_no, line), one row per physical line.
+
+    Files are read as text, split by Spark like any large file.  Within a file,
+    each split's lines carry consecutive row ids, so a line's number is the
+    count of lines in the file's earlier splits plus its position in its own
+    split: two small aggregations and a join, no per-file window.
+    """
+    raw = (spark.read.text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("rid"), F.col("value").alias("line")))
+    splits = raw.groupBy("file_name", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "block", "first_rid",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lines_before"))
+    return (raw.join(offsets, ["file_name", "block"])
+            .select("file_name", (F.col("lines_before") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
+                    "line"))

@@ -93,3 +93,21 @@ def test_csv_ticks_and_failures(spark):
     assert replayed[6].reason == "MOISTURE_OUT_OF_RANGE" and replayed[6].value is None
     assert replayed[7].reason == "TEMPERATURE_IMPLAUSIBLE"
     assert replayed[4].measured_at == "2026-06-22T06:00:02Z" and replayed[2].accepted
+
+
+def test_read_replay_files_numbers_lines_across_splits(spark, tmp_path):
+    # Replay files made up for the test; small split size forces several splits per file.
+    big = [HEADER] + [f"s{i},z,1,2,{i // 3}" for i in range(2000)]
+    (tmp_path / "a.csv").write_text("\n".join(big) + "\n")
+    (tmp_path / "b.csv").write_text(HEADER + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = CSV.read_replay_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    assert sorted(by_file["a.csv"]) == list(range(1, 2002)) and by_file["a.csv"][1] == HEADER
+    assert by_file["a.csv"][1501] == big[1500] and by_file["b.csv"] == {1: HEADER}
