@@ -68,5 +68,5 @@ def approve_requests(reqs: DataFrame, zones: DataFrame, out: str) -> DataFrame:
 
 
 def run_approve_decisions_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = job_dir(spark, "approve_decisions_batch", out_dir)
+    out = job_dir(spark, "approve_decisions_batch", out_dir, tables_dir)
     return approve_requests(requests(spark, tables_dir), I.zones(spark, tables_dir), out)

@@ -80,12 +80,12 @@ def decide_zones(spark: SparkSession, tables_dir: str, out: str, size_seconds: i
 
 def run_decide_zones_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flagship job: one published decision per zone and minute tick."""
-    return decide_zones(spark, tables_dir, job_dir(spark, "decide_zones_batch", out_dir))
+    return decide_zones(spark, tables_dir, job_dir(spark, "decide_zones_batch", out_dir, tables_dir))
 
 
 def run_farm_flow_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw posts and replies to Started/Rejected events per zone tick; every topic is written."""
-    out = job_dir(spark, "farm_flow_end_to_end", out_dir)
+    out = job_dir(spark, "farm_flow_end_to_end", out_dir, tables_dir)
     decisions = decide_zones(spark, tables_dir, out)
     starts = (decisions.filter(F.col("decision") == C.START_IRRIGATION)
               .withColumn("_decided_at", F.to_timestamp("window_end")))
@@ -102,7 +102,7 @@ def run_zone_status_board(spark: SparkSession, tables_dir: str, now: str = "2026
                           out_dir: str | None = None) -> DataFrame:
     """Per farm zone at ``now``: last reading, last decision, latest rain, pump status."""
     now_c = I.at(now)
-    decisions = decide_zones(spark, tables_dir, job_dir(spark, "zone_status_board", out_dir))
+    decisions = decide_zones(spark, tables_dir, job_dir(spark, "zone_status_board", out_dir, tables_dir))
     return status_board(I.accepted(spark, tables_dir), decisions, I.zone_forecasts(spark, tables_dir),
                         I.zones(spark, tables_dir), now_c)
 
@@ -128,7 +128,7 @@ def status_board(accepted: DataFrame, decisions: DataFrame, forecasts: DataFrame
 
 def run_decision_funnel_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per day: windows split by rule branch, and how START requests fared at approval."""
-    out = job_dir(spark, "decision_funnel_daily", out_dir)
+    out = job_dir(spark, "decision_funnel_daily", out_dir, tables_dir)
     flow = run_farm_flow_end_to_end(spark, tables_dir, out)
     decisions = spark.read.parquet(f"{out}/published/decisions")
     zones = I.zones(spark, tables_dir).select("zone_id", F.lit(True).alias("_known"))

@@ -73,7 +73,7 @@ def run_ingest_readings_batch(spark: SparkSession, tables_dir: str, out_dir: str
     Rerunnable: outputs are replaced, not appended, and ids are derived from
     post ids, so a second run writes the same rows.
     """
-    out = job_dir(spark, "ingest_readings_batch", out_dir)
+    out = job_dir(spark, "ingest_readings_batch", out_dir, tables_dir)
     validated = sinks.write_table(staged_posts(I.validated_posts(spark, tables_dir)),
                                   f"{out}/staging/validated_posts")
     return ingest_posts(validated, out)

@@ -39,7 +39,7 @@ def sla_alert_events(breaches: DataFrame) -> DataFrame:
 def run_sla_breaches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Breach runs of zone windows (arrival-timed, 300 s / 60 s) against SLA limits,
     published to alerts.sla.v1 keyed by zone id."""
-    out = job_dir(spark, "sla_breaches", out_dir)
+    out = job_dir(spark, "sla_breaches", out_dir, tables_dir)
     windows = W.zone_moisture_windows(I.accepted(spark, tables_dir), "received_at")
     limits = L.zone_sla_limits(I.deduped(spark, tables_dir))
     table = sinks.write_table(L.sla_breaches(windows, limits), f"{out}/breaches")
@@ -64,7 +64,7 @@ def run_correlation_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_event_lineage_components(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = job_dir(spark, "event_lineage_components", out_dir)
+    out = job_dir(spark, "event_lineage_components", out_dir, tables_dir)
     events = sinks.write_table(I.deduped(spark, tables_dir), f"{out}/events")
     result = L.event_lineage_components(events, spark, f"{out}/rounds")
     return sinks.write_table(result, f"{out}/components")
@@ -72,7 +72,7 @@ def run_event_lineage_components(spark: SparkSession, tables_dir: str, out_dir:
 
 def run_registered_zone_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted readings of registered zones; the dropped readings are counted per zone."""
-    out = job_dir(spark, "registered_zone_readings", out_dir)
+    out = job_dir(spark, "registered_zone_readings", out_dir, tables_dir)
     acc = I.accepted(spark, tables_dir)
     registry = L.zone_registry(I.deduped(spark, tables_dir)).select("zone_id")
     sinks.write_table(acc.join(registry, "zone_id", "left_anti").groupBy("zone_id")
@@ -93,7 +93,7 @@ def run_refresh_zone_dimension(spark: SparkSession, tables_dir: str, out_dir: st
     The dimension is a pure function of its sources, so replacing it is an
     idempotent upsert: rerunning gives the same table.
     """
-    out = job_dir(spark, "refresh_zone_dimension", out_dir)
+    out = job_dir(spark, "refresh_zone_dimension", out_dir, tables_dir)
     events = I.deduped(spark, tables_dir)
     registry = L.zone_registry(events).select("zone_id", "name", "hectares", "crop_type", "soil_type")
     current = (L.zone_sla_limits(events).filter(F.col("valid_to").isNull())

@@ -16,7 +16,7 @@ def run_moisture_next_hour_model(spark: SparkSession, tables_dir: str, out_dir:
                                  score_from: str = "2026-06-22 15:00:00",
                                  score_to: str = "2026-06-22 16:59:00") -> DataFrame:
     """Predict each zone's window mean one hour ahead; scored on held-out ticks."""
-    out = job_dir(spark, "moisture_next_hour_model", out_dir)
+    out = job_dir(spark, "moisture_next_hour_model", out_dir, tables_dir)
     pairs = sinks.write_table(M.next_hour_pairs(windows_with_forecast(spark, tables_dir)), f"{out}/pairs")
     return M.predict_next_hour(pairs, train_before, score_from, score_to)
 

@@ -36,7 +36,7 @@ def run_replay_sensor_csv(spark: SparkSession, tables_dir: str, out_dir: str | N
                           start: str = RP.DEFAULT_START,
                           interval_seconds: float = RP.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Backfill loaded files as reading events; failed files are reported, not replayed."""
-    out = job_dir(spark, "replay_sensor_csv", out_dir)
+    out = job_dir(spark, "replay_sensor_csv", out_dir, tables_dir)
     src = lines(spark, tables_dir)
     sinks.write_table(CSV.file_status(src), f"{out}/file_status")
     rows = RP.replay_readings(RP.group_ticks(CSV.scan_sensor_csv(src), start, interval_seconds))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC so that wire times and hour buckets are
@@ -52,8 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Output folder of one job: the caller's folder, else one under the shared folder."""
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, tables_dir: str | None = None) -> str:
+    """Output folder of one job: the caller's folder, else one under the shared folder.
+
+    The default folder is scoped by the input folder, so durable outputs (such
+    as the event store) fed from one input never mix with another input's.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/furrow-jobs/{job}"
+    scope = hashlib.sha1((tables_dir or "").rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/furrow-jobs/{job}/{scope}"
