@@ -95,3 +95,19 @@ def test_outcome_reasons_by_zone(spark):
     r = L.outcome_reasons_by_zone(evs).filter(F.col("zone_id") == "z").first()
     assert (r.started, r.rejected_maintenance, r.rejected_volume, r.rejected_other) == (1, 1, 0, 2)
     assert r.rejection_share == 0.75
+
+
+def test_event_store_merge_is_idempotent(spark, tmp_path):
+    from furrow.plans.topics import merge_into_store
+    values = [event("X", {}, "a"), event("X", {}, "b"), event("X", {}, "a"), event("X", {}, "c")]
+    rows = [("t", 0, i, T0 + timedelta(hours=i), "k", v) for i, v in enumerate(values)]
+    parsed = E.parse_events(spark.createDataFrame(rows, RECORDS)).filter(F.col("reason").isNull())
+    store = str(tmp_path / "store")
+    first = parsed.filter(F.col("record_time") < T0 + timedelta(hours=2))
+    merge_into_store(first, store)
+    once = sorted(tuple(r) for r in spark.read.parquet(store).drop("bucket").collect())
+    merge_into_store(first, store)
+    assert sorted(tuple(r) for r in spark.read.parquet(store).drop("bucket").collect()) == once
+    merge_into_store(parsed.filter(F.col("record_time") >= T0 + timedelta(hours=2)), store)
+    final = {r.event_id: r.offset for r in spark.read.parquet(store).collect()}
+    assert final == {"a": 0, "b": 1, "c": 3}
