@@ -244,3 +244,32 @@ def event_lineage_components(events: DataFrame, spark: SparkSession, work_dir: s
         F.max((F.col("event_type") == C.DECISION).cast("int")).cast("boolean").alias("has_decision"))
     return comp.join(stats, "component_id").select("event_id", "event_type", "component_id",
                                                     "component_size", "has_decision")
+
+
+def approval_latency_by_zone(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Seconds from each decision to the first outcome sharing its correlation id, per zone.
+
+    Decisions and outcomes are each reduced to one row per correlation id
+    (earliest by occurredAt) before they are joined, so a correlation id
+    repeated by retries never multiplies rows.  Percentiles are approximate.
+    """
+    chain = _with_payload(events.filter(F.col("event_type").isin(C.DECISION, C.STARTED, C.REJECTED))).select(
+        "event_type", "correlation_id", _pstring("zoneId").alias("zone_id"),
+        instant(F.col("occurred_at")).alias("at"), "partition", "offset")
+    chain = chain.filter(F.col("correlation_id").isNotNull() & F.col("at").isNotNull())
+    order = F.struct("at", "partition", "offset")
+    decided = (chain.filter(F.col("event_type") == C.DECISION).groupBy("correlation_id")
+               .agg(F.min_by(F.struct("zone_id", "at"), order).alias("d"))
+               .select("correlation_id", F.col("d.zone_id").alias("zone_id"), F.col("d.at").alias("decided_at")))
+    answered = (chain.filter(F.col("event_type") != C.DECISION).groupBy("correlation_id")
+                .agg(F.min_by(F.struct("event_type", "at"), order).alias("o"))
+                .select("correlation_id", F.col("o.event_type").alias("outcome"), F.col("o.at").alias("answered_at")))
+    lat = (F.unix_micros("answered_at") - F.unix_micros("decided_at")) / F.lit(1_000_000.0)
+    pairs = decided.join(answered, "correlation_id").select("zone_id", "outcome", lat.alias("latency_seconds"))
+    q = F.percentile_approx("latency_seconds", [0.5, 0.95], accuracy)
+    return (pairs.groupBy("zone_id")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.sum(F.when(F.col("outcome") == C.STARTED, 1).otherwise(0)).cast("bigint").alias("started"),
+                 q.alias("q"), F.max("latency_seconds").alias("max_latency_seconds"))
+            .select("zone_id", "requests", "started", F.col("q")[0].alias("p50_latency_seconds"),
+                    F.col("q")[1].alias("p95_latency_seconds"), "max_latency_seconds"))

@@ -102,3 +102,8 @@ def run_refresh_zone_dimension(spark: SparkSession, tables_dir: str, out_dir: st
            .join(current, "zone_id", "left").select(*DIMENSION_COLUMNS))
     staged = sinks.write_table(dim, f"{out}/zone_dimension_staging")
     return sinks.write_table(staged, f"{out}/zone_dimension")
+
+
+def run_approval_latency_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone: how long START decisions wait for their Started or Rejected outcome."""
+    return L.approval_latency_by_zone(I.deduped(spark, tables_dir))

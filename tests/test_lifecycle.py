@@ -111,3 +111,17 @@ def test_event_store_merge_is_idempotent(spark, tmp_path):
     merge_into_store(parsed.filter(F.col("record_time") >= T0 + timedelta(hours=2)), store)
     final = {r.event_id: r.offset for r in spark.read.parquet(store).collect()}
     assert final == {"a": 0, "b": 1, "c": 3}
+
+
+def test_approval_latency_by_zone(spark):
+    evs = events(spark, [
+        event("IrrigationDecisionCalculated", {"zoneId": "z"}, "d1", "2026-06-22T06:00:00Z", "c1"),
+        event("IrrigationStarted", {"zoneId": "z", "cycleId": "y"}, "s1", "2026-06-22T06:00:04Z", "c1"),
+        event("IrrigationStarted", {"zoneId": "z", "cycleId": "y2"}, "s9", "2026-06-22T06:00:09Z", "c1"),
+        event("IrrigationDecisionCalculated", {"zoneId": "z"}, "d2", "2026-06-22T07:00:00Z", "c2"),
+        event("IrrigationRejected", {"zoneId": "z", "reason": "R"}, "r2", "2026-06-22T07:00:10Z", "c2"),
+        event("IrrigationDecisionCalculated", {"zoneId": "q"}, "d3", "2026-06-22T08:00:00Z", "c3")])
+    row = L.approval_latency_by_zone(evs).filter(F.col("zone_id") == "z").first()
+    assert (row.requests, row.started, row.max_latency_seconds) == (2, 1, 10.0)
+    assert row.p50_latency_seconds in (4.0, 10.0)
+    assert L.approval_latency_by_zone(evs).filter(F.col("zone_id") == "q").count() == 0
