@@ -19,10 +19,20 @@ from furrow.sources import tables as T
 from furrow.sources.topics import as_records
 
 
-def read_landed(spark: SparkSession, landing_dir: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet files landing in a folder, oldest first, at most N files per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false").parquet(landing_dir))
+def read_landed(spark: SparkSession, landing_dir: str, schema: str, max_files_per_trigger: int = 1,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream the parquet files landing in a folder, oldest first.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` files, or, when
+    ``max_bytes_per_trigger`` is given, files up to about that many bytes;
+    landed files of bounded size thereby bound the rows per batch.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _batch_writer(outputs):
@@ -61,10 +71,11 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], before_batch
 
 
 def ingest_readings_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                           max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                           max_files_per_trigger: int = 1, available_now: bool = True,
+                           max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Posts -> reading events and quarantine, stateless, exactly once per post."""
     configure(spark)
-    posts = read_landed(spark, landing_dir, T.READING_POSTS, max_files_per_trigger)
+    posts = read_landed(spark, landing_dir, T.READING_POSTS, max_files_per_trigger, max_bytes_per_trigger)
     validated = R.validate_posts(posts)
     fn = _batch_writer({f"{out_dir}/published": published_readings,
                         f"{out_dir}/quarantine": quarantined_posts})
