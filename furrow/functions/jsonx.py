@@ -104,8 +104,11 @@ def field(v: Column, name: str) -> Column:
 
 
 def either_field(v: Column, camel: str, snake: str) -> Column:
-    """A member named in camelCase, or in snake_case when the former is missing or null."""
-    return F.coalesce(F.when(~F.is_variant_null(field(v, camel)), field(v, camel)), field(v, snake))
+    """A member named in camelCase, or in snake_case when the camelCase key is absent.
+
+    A camelCase key that is present wins even when it holds null.
+    """
+    return F.coalesce(field(v, camel), field(v, snake))
 
 
 def lax_double(v: Column) -> Column:
@@ -120,8 +123,10 @@ def int_of_double(d: Column) -> Column:
 
 
 def lax_int(v: Column) -> Column:
-    """An integral number, or a string holding one, as int; null otherwise."""
-    return int_of_double(lax_double(v))
+    """An integral number, or a string of digits, as int; null otherwise."""
+    text = F.trim(as_string(v))
+    from_text = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("double"))
+    return int_of_double(F.when(is_number(v), as_double(v)).when(is_string(v), from_text))
 
 
 def let(value: Column, body) -> Column:

@@ -111,3 +111,20 @@ def test_read_replay_files_numbers_lines_across_splits(spark, tmp_path):
         by_file.setdefault(r.file_name.rsplit("/", 1)[-1], {})[r.line_no] = r.line
     assert sorted(by_file["a.csv"]) == list(range(1, 2002)) and by_file["a.csv"][1] == HEADER
     assert by_file["a.csv"][1501] == big[1500] and by_file["b.csv"] == {1: HEADER}
+
+
+def test_lax_payload_rules(spark):
+    base = {"sensorId": "s", "zoneId": "z", "soilMoisturePercent": 1, "soilTemperatureCelsius": 2,
+            "measuredAt": "2026-06-22T06:00:00Z"}
+    fc = {"zoneId": "z", "rainProbabilityPercent": "40", "forecastTemperatureCelsius": 20.0,
+          "forecastWindowHours": 12.0, "source": "s"}
+    routed = {r.offset: r for r in E.route_events(E.parse_events(recs(spark, [
+        env("SoilReadingRegistered", dict(base, zoneId=None, zone_id="z")),
+        env("SoilReadingRegistered", {k: v for k, v in dict(base, zone_id="z").items() if k != "zoneId"}),
+        env("WeatherForecastUpdated", fc),
+        env("WeatherForecastUpdated", dict(fc, rainProbabilityPercent="40.0")),
+        env("X", {}, version="1.0")]))).collect()}
+    assert routed[0].reason == "INVALID_PAYLOAD" and routed[1].kind == "reading"
+    assert routed[2].rain_probability_percent == 40 and routed[2].forecast_window_hours == 12
+    assert routed[3].reason == "INVALID_PAYLOAD"
+    assert 4 not in routed
