@@ -136,11 +136,25 @@ def offset_gap_report(raw_log: DataFrame) -> DataFrame:
                     "first_time", "last_time"))
 
 
-def approx_sensors_per_zone_hour(accepted: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ distinct sensors per zone and hour (relative error ``rsd``)."""
-    return (accepted.groupBy("zone_id", F.date_trunc("hour", "received_at").alias("hour"))
-            .agg(F.approx_count_distinct("sensor_id", rsd).alias("sensors"),
-                 F.count(F.lit(1)).alias("reading_count")))
+def approx_sensors_per_zone_hour(accepted: DataFrame, rsd: float = 0.01, exact: bool = True) -> DataFrame:
+    """Distinct reporting sensors and readings per zone and arrival hour.
+
+    With ``exact`` (the default) sensors are counted from the distinct
+    (zone, hour, sensor) triples: both aggregations combine map-side, and a
+    sensor reporting every 30 s yields 120 readings per triple, so the second
+    shuffle is two orders of magnitude smaller than the readings.  This also
+    keeps small groups exact, where a HyperLogLog register collision would
+    already be a large relative error.  ``exact=False`` uses a HyperLogLog++
+    sketch with relative error ``rsd`` instead.
+    """
+    keyed = accepted.select("zone_id", F.date_trunc("hour", "received_at").alias("hour"), "sensor_id")
+    if not exact:
+        return (keyed.groupBy("zone_id", "hour")
+                .agg(F.approx_count_distinct("sensor_id", rsd).alias("sensors"),
+                     F.count(F.lit(1)).alias("reading_count")))
+    per_sensor = keyed.groupBy("zone_id", "hour", "sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_sensor.groupBy("zone_id", "hour")
+            .agg(F.count(F.lit(1)).alias("sensors"), F.sum("n").cast("bigint").alias("reading_count")))
 
 
 def approx_moisture_quantiles(accepted: DataFrame, accuracy: int = 10000) -> DataFrame:
