@@ -56,7 +56,10 @@ def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
                          - F.pmod(F.col("t") + F.lit(size_us), F.lit(slide_us)))
              .groupBy("zone_id", "pane", "last_tick")
              .agg(F.sum("u").alias("u"), F.count(F.lit(1)).alias("n")))
-    ticks = panes.select(
+    # Pane partials are few (zones x panes); partitioning them by zone lets the
+    # tick sums and a later per-zone window (the as-of forecast) run without
+    # another shuffle.
+    ticks = panes.repartition("zone_id").select(
         "zone_id", "u", "n",
         F.explode(F.sequence(F.col("pane"), F.col("last_tick"), F.lit(slide_us))).alias("tick_us"))
     windows = ticks.groupBy("zone_id", "tick_us").agg(F.sum("u").alias("u"), F.sum("n").alias("n"))
@@ -128,7 +131,7 @@ def asof_latest(left: DataFrame, left_time: str, right: DataFrame, right_time: s
 
 def forecast_asof_join(windows: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each zone window gets the rain of the last forecast at or before its tick, else 0."""
-    joined = asof_latest(windows, "tick", forecasts, "occurred_at", ["response_id"],
+    joined = asof_latest(windows, "tick", forecasts.repartition("zone_id"), "occurred_at", ["response_id"],
                          {"rain_probability_percent": "rain_probability_percent"})
     return joined.select(
         "zone_id", "tick", "avg_soil_moisture_percent", "reading_count",
