@@ -87,7 +87,7 @@ def zone_sla_limits(events: DataFrame) -> DataFrame:
 def sla_breaches(windows: DataFrame, limits: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
     """One alert per unbroken run of windows beyond the same limit in the same direction."""
     with_limit = asof_latest(
-        windows, "tick", limits, "valid_from", ["partition", "offset"],
+        windows, "tick", limits.repartition("zone_id"), "valid_from", ["partition", "offset"],
         {"lim_min": "min_soil_moisture_percent", "lim_max": "max_soil_moisture_percent",
          "lim_event": "event_id"})
     mean = F.col("avg_soil_moisture_percent")
