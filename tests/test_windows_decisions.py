@@ -173,3 +173,33 @@ def test_approval_rules(spark):
     assert out[2].reason == "RESERVOIR_INSUFFICIENT_VOLUME" and out[2].cycle_id is None
     assert out[0].cycle_id != out[6].cycle_id
     assert [r.zone_id for r in A.unknown_zone_decisions(reqs, zones).collect()] == ["ghost"]
+
+
+@pytest.mark.parametrize("size,slide", [(300, 60), (150, 60), (3600, 900)])
+def test_windows_match_brute_force(spark, size, slide):
+    # Random readings made up for the test; zone "hot" holds most of them, and some
+    # land exactly on slide boundaries.
+    import random
+    rng = random.Random(size * 7 + slide)
+    base = datetime(2026, 6, 22, 6, 0)
+    rows = []
+    for i in range(600):
+        zone = "hot" if rng.random() < 0.6 else f"z{rng.randint(1, 5)}"
+        secs = rng.randint(0, 3 * 3600)
+        micros = 0 if rng.random() < 0.2 else rng.randint(0, 999_999)
+        rows.append((zone, base + timedelta(seconds=secs, microseconds=micros), round(rng.uniform(0, 100), 1)))
+    got = {(r.zone_id, r.tick): (r.avg_soil_moisture_percent, r.reading_count)
+           for r in W.zone_moisture_windows(readings(spark, rows), size_seconds=size, slide_seconds=slide).collect()}
+    expected = {}
+    epoch = datetime(1970, 1, 1)
+    for zone, ts, m in rows:
+        t_us = (ts - epoch) // timedelta(microseconds=1)
+        first = -(-t_us // (slide * 1_000_000)) * slide * 1_000_000
+        tick = first
+        while tick - size * 1_000_000 <= t_us:
+            expected.setdefault((zone, epoch + timedelta(microseconds=tick)), []).append(m)
+            tick += slide * 1_000_000
+    assert set(got) == set(expected)
+    for key, values in expected.items():
+        avg, n = got[key]
+        assert n == len(values) and abs(avg - sum(values) / len(values)) < 1e-9
