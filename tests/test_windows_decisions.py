@@ -203,3 +203,25 @@ def test_windows_match_brute_force(spark, size, slide):
     for key, values in expected.items():
         avg, n = got[key]
         assert n == len(values) and abs(avg - sum(values) / len(values)) < 1e-9
+
+
+def test_asof_join_matches_brute_force(spark):
+    # Random windows and forecasts made up for the test, with equal forecast times.
+    import random
+    rng = random.Random(11)
+    base = datetime(2026, 6, 22, 6, 0)
+    windows = [(z, base + timedelta(minutes=m), 30.0, 1) for z in ("a", "b", "c") for m in range(0, 180, 3)]
+    forecasts = []
+    for rid in range(120):
+        z = rng.choice(["a", "b", "d"])
+        t = base + timedelta(minutes=rng.choice([rng.randint(-30, 200), 60, 90]))
+        forecasts.append((z, t, rid, rng.randint(0, 100)))
+    wdf = spark.createDataFrame(windows, "zone_id string, tick timestamp, avg_soil_moisture_percent double, "
+                                         "reading_count long")
+    fdf = spark.createDataFrame(forecasts, FORECAST)
+    got = {(r.zone_id, r.tick): (r.rain_probability_percent, r.has_forecast)
+           for r in W.forecast_asof_join(wdf, fdf).collect()}
+    for z, tick, _, _ in windows:
+        known = [f for f in forecasts if f[0] == z and f[1] <= tick]
+        best = max(known, key=lambda f: (f[1], f[2])) if known else None
+        assert got[(z, tick)] == ((best[3], True) if best else (0, False))
