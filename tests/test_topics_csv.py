@@ -128,3 +128,26 @@ def test_lax_payload_rules(spark):
     assert routed[2].rain_probability_percent == 40 and routed[2].forecast_window_hours == 12
     assert routed[3].reason == "INVALID_PAYLOAD"
     assert 4 not in routed
+
+
+def test_group_ticks_match_sequential_count(spark):
+    # Random replay files made up for the test; tiny blocks force the block-prefix path.
+    import random
+    rng = random.Random(5)
+    files = {}
+    for f in range(3):
+        steps, step = [], 0
+        for _ in range(rng.randint(1, 300)):
+            step = step + rng.choice([0, 0, 1, -1, 3])
+            steps.append(step)
+        files[f"f{f}.csv"] = [HEADER] + [f"s,z,1,2,{s}" for s in steps]
+    got = {(r.file_name, r.line_no): r.tick_index
+           for r in RP.group_ticks(CSV.scan_sensor_csv(lines(spark, files)), block_lines=7).collect()}
+    for name, ls in files.items():
+        tick, prev = 0, None
+        for i, line in enumerate(ls[1:], start=2):
+            step = line.rsplit(",", 1)[1]
+            if prev is not None and step != prev:
+                tick += 1
+            prev = step
+            assert got[(name, i)] == tick
