@@ -151,3 +151,44 @@ def test_group_ticks_match_sequential_count(spark):
                 tick += 1
             prev = step
             assert got[(name, i)] == tick
+
+
+def test_lineage_components_match_union_find(spark):
+    # A random chain graph made up for the test: shared correlation or cycle ids link events.
+    import random
+    rng = random.Random(3)
+    kinds = ["IrrigationDecisionCalculated", "IrrigationStarted", "IrrigationRejected", "IrrigationFinished"]
+    evs = []
+    for i in range(150):
+        corr = f"c{rng.randint(0, 40)}"
+        payload = {"zoneId": "z"}
+        if rng.random() < 0.6:
+            payload["cycleId"] = f"y{rng.randint(0, 30)}"
+        evs.append((f"e{i:03d}", rng.choice(kinds), corr, payload))
+    values = [env(k, p, event_id=e, corr=c) for e, k, c, p in evs]
+    events = L.dedupe_events(E.parse_events(recs(spark, values)))
+    got = {r.event_id: (r.component_id, r.component_size)
+           for r in L.event_lineage_components(events, spark, tempfile.mkdtemp()).collect()}
+    parent = {e: e for e, *_ in evs}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for e, _, c, p in evs:
+        for key in (("c", c), ("y", p.get("cycleId"))):
+            if key[1]:
+                if key in by_key:
+                    a, b = find(e), find(by_key[key])
+                    parent[max(a, b)] = min(a, b)
+                else:
+                    by_key[key] = e
+    members = {}
+    for e, *_ in evs:
+        members.setdefault(find(e), []).append(e)
+    for root, group in members.items():
+        for e in group:
+            assert got[e] == (min(group), len(group))
