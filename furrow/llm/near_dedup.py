@@ -97,11 +97,13 @@ def sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(make, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def candidates(classes: DataFrame) -> DataFrame:
+def candidates(classes: DataFrame, work_dir: str) -> DataFrame:
     """Pairs of classes (a < b) that share a band and may be similar by the size of their sets."""
-    members = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    members = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("n"),
+                             F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(sizes, "band")
+    # Most bands belong to one class alone; what is left is small enough to go over several times.
+    members = common.stored(members.join(sizes, "band"), f"{work_dir}/members")
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
     large = members.where(F.col("size") > SMALL_BUCKET).join(central, "id")
     centre = large.groupBy("band").agg(F.max(F.struct("weight", "id", "n")).alias("c"))
@@ -145,10 +147,9 @@ def components(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col:
     rows = common.stored(sketched(docs), f"{work_dir}/sketches")
     own = ["n_shingles", "set_a", "set_b"]
     named = rows.where("n_shingles > 0 and doc_id is not null")
-    # A repeated row has the same sketch as the row it repeats.
     classes = common.stored(named.groupBy(*own).agg(F.min("doc_id").alias("class")), f"{work_dir}/classes")
     first = named.join(classes.select(F.col("class").alias("doc_id"), *own), ["doc_id", *own], "left_semi")
-    pairs = common.stored(candidates(first.dropDuplicates(["doc_id", *own])), f"{work_dir}/pairs")
+    pairs = common.stored(candidates(first, work_dir), f"{work_dir}/pairs")
     linked = connected_components(links(pairs, docs, work_dir), f"{work_dir}/components")
     members = classes.join(linked.withColumnRenamed("node", "class"), "class", "left").select(
         *own, F.coalesce("component", "class").alias("component"))
