@@ -27,6 +27,7 @@ STRICT_JSON_OPTIONS = {
 
 JSON_WS = "[ \\t\\n\\r]*"
 _NUMBER_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INTEGER_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\\([0-9]+,0\\))$"
 
 
@@ -111,10 +112,24 @@ def either_field(v: Column, camel: str, snake: str) -> Column:
     return F.coalesce(field(v, camel), field(v, snake))
 
 
+def whole_document(text: Column) -> Column:
+    """The JSON value that is all of ``text``, as VARIANT; null when anything else stands beside it.
+
+    The parser ignores what follows the first value.  So the text is put into an
+    array before a mark made from the text itself: only a text that is one value
+    leaves the mark in second place.
+    """
+    mark = F.hex(F.xxhash64(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def lax_double(v: Column) -> Column:
     """A number, or a string holding a number, as double; null otherwise."""
+    text = F.trim(as_string(v))
     return (F.when(is_number(v), as_double(v))
-            .when(is_string(v), F.trim(as_string(v)).try_cast("double")))
+            .when(is_string(v) & text.rlike(_NUMBER_TEXT), text.try_cast("double")))
 
 
 def int_of_double(d: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.contracts import WIRE_TIME_FORMAT
 
 # Date, 'T', time, optional fraction, then 'Z' or a +hh:mm / -hh:mm offset.
-RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_rfc3339(text: Column) -> Column:

@@ -63,7 +63,7 @@ def decode_decisions_lenient(records: DataFrame) -> DataFrame:
                         num(p["confidenceScore"]).alias("confidence_score"))
 
     extra = ["record_time"] if "record_time" in records.columns else []
-    judged = J.let(F.try_parse_json(F.col("value_text")), judge)
+    judged = J.let(J.whole_document(F.col("value_text")), judge)
     kept = F.filter(F.array(judged), lambda x: x["ok"])
     return (records.filter(F.col("value_text").isNotNull())
             .select("topic", "partition", "offset", *extra, F.inline(kept)).drop("ok"))

@@ -96,7 +96,7 @@ def parse_events(records: DataFrame) -> DataFrame:
                             ("occurred_at", "string"), ("producer", "string"), ("correlation_id", "string"),
                             ("payload", "string"))])
     judged = F.when(F.col("value_text").isNull(), tombstone).otherwise(
-        J.let(F.try_parse_json(F.col("value_text")), judge))
+        J.let(J.whole_document(F.col("value_text")), judge))
     # One parse per record, unpacked through a generator.
     return records.select(*base, "value_text", J.unpack(judged))
 

@@ -8,12 +8,13 @@ partial per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow import contracts as C
 from furrow.functions import jsonx as J
 from furrow.functions.times import parse_rfc3339, seconds_between
+from furrow.operators.components import connected_components
 from furrow.operators.windows import asof_latest
 
 
@@ -130,15 +131,16 @@ def irrigation_cycles(events: DataFrame) -> DataFrame:
                         instant(_pstring("finishedAt")).alias("finished_at"),
                         F.when(J.is_number(dur), J.as_double(dur)).cast("bigint").alias("reported"),
                         "partition", "offset")
-                .filter(F.col("cycle_id").isNotNull() & F.col("finished_at").isNotNull()))
+                .filter(F.col("cycle_id").isNotNull()))
     first_finish = (finished.groupBy("cycle_id")
                     .agg(F.min_by(F.struct("finished_at", "reported"),
-                                  F.struct("finished_at", "partition", "offset")).alias("f"))
-                    .select("cycle_id", "f.finished_at", F.col("f.reported").alias("reported_duration_seconds")))
+                                  F.struct(F.col("finished_at").isNull(), "finished_at", "partition", "offset")).alias("f"))
+                    .select("cycle_id", "f.finished_at", F.col("f.reported").alias("reported_duration_seconds"),
+                            F.lit(True).alias("finished")))
     return (first_start.join(first_finish, "cycle_id", "left")
             .select("cycle_id", "zone_id", "correlation_id", "started_at", "finished_at",
                     seconds_between(F.col("finished_at"), F.col("started_at")).alias("duration_seconds"),
-                    "reported_duration_seconds", F.col("finished_at").isNull().alias("is_open")))
+                    "reported_duration_seconds", F.col("finished").isNull().alias("is_open")))
 
 
 def irrigation_minutes_by_zone(cycles: DataFrame) -> DataFrame:
@@ -205,45 +207,23 @@ def correlation_trace(events: DataFrame) -> DataFrame:
         "decision_events", "outcome_events", "finished_events")
 
 
-def event_lineage_components(events: DataFrame, spark: SparkSession, work_dir: str,
-                             max_iterations: int = 50) -> DataFrame:
+def event_lineage_components(events: DataFrame, work_dir: str) -> DataFrame:
     """Connected components of chain events linked by correlation or cycle ids.
 
-    The graph is bipartite (event -- shared id).  Labels (smallest event id)
-    propagate by alternating two aggregations until no label changes; each
-    round writes its labels to ``work_dir`` so lineage stays short and a lost
-    executor recomputes only the last round.
+    Each event is tied to the ids it carries, and a component is named by its
+    smallest event id.  Chains may have any length (see ``connected_components``).
     """
     nodes = _with_payload(events.filter(F.col("event_type").isin(*CHAIN_TYPES))).select(
         "event_id", "event_type", "correlation_id", _pstring("cycleId").alias("cycle_id"))
-    edges = (nodes.select("event_id", F.concat(F.lit("c:"), F.col("correlation_id")).alias("link"))
-             .filter(F.col("correlation_id").isNotNull() & (F.col("correlation_id") != ""))
-             .unionByName(nodes.select("event_id", F.concat(F.lit("y:"), F.col("cycle_id")).alias("link"))
-                          .filter(F.col("cycle_id").isNotNull() & (F.col("cycle_id") != ""))))
-    edges_path = f"{work_dir}/edges"
-    edges.write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    labels = nodes.select("event_id", F.col("event_id").alias("label"))
-    for i in range(max_iterations):
-        link_label = (edges.join(labels, "event_id").groupBy("link").agg(F.min("label").alias("l")))
-        via_links = (edges.join(link_label, "link").groupBy("event_id").agg(F.min("l").alias("l")))
-        new = (labels.join(via_links, "event_id", "left")
-               .select("event_id", F.least("label", F.coalesce("l", "label")).alias("label"),
-                       (F.coalesce("l", "label") < F.col("label")).alias("changed")))
-        path = f"{work_dir}/labels-{i}"
-        new.write.mode("overwrite").parquet(path)
-        labels = spark.read.parquet(path)
-        if labels.filter(F.col("changed")).limit(1).count() == 0:
-            break
-        labels = labels.drop("changed")
-    labels = labels.select("event_id", "label")
-    comp = (nodes.join(labels, "event_id")
-            .select("event_id", "event_type", F.col("label").alias("component_id")))
-    stats = comp.groupBy("component_id").agg(
-        F.count(F.lit(1)).alias("component_size"),
+    ids = F.array(F.concat(F.lit("event:"), "event_id"),
+                  *[F.when(F.col(c) != "", F.concat(F.lit(f"{c}:"), c)) for c in ("correlation_id", "cycle_id")])
+    edges = nodes.select(F.concat(F.lit("event:"), "event_id").alias("src"), F.explode(ids).alias("dst"))
+    found = connected_components(edges, work_dir).select(F.col("node"), F.col("component").alias("group"))
+    comp = nodes.withColumn("node", F.concat(F.lit("event:"), "event_id")).join(found, "node")
+    stats = comp.groupBy("group").agg(
+        F.min("event_id").alias("component_id"), F.count(F.lit(1)).alias("component_size"),
         F.max((F.col("event_type") == C.DECISION).cast("int")).cast("boolean").alias("has_decision"))
-    return comp.join(stats, "component_id").select("event_id", "event_type", "component_id",
-                                                    "component_size", "has_decision")
+    return comp.join(stats, "group").select("event_id", "event_type", "component_id", "component_size", "has_decision")
 
 
 def approval_latency_by_zone(events: DataFrame, accuracy: int = 10000) -> DataFrame:

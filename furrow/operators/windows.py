@@ -2,8 +2,8 @@
 
 A window ending at tick T holds the readings timed in [T - size, T], closed at
 both ends; ticks are whole multiples of ``slide`` since the epoch.  The mean
-is over readings (not sensors) and exact: moisture is summed as integer
-millionths, so the sum does not depend on the order in which partitions
+is over readings (not sensors) and exact: moisture is summed in whole units of
+1e-12 percent, so the sum does not depend on the order in which partitions
 combine, and the mean is one correctly rounded division.
 
 Scale plan: readings are first reduced to one partial (sum, count) per zone
@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 from furrow import contracts as C
 
 MICRO = 1_000_000
-# Moisture is summed in millionths of a percent (exact for six decimals).
-MOISTURE_SCALE = 1_000_000
+# Moisture is summed in units of 1e-12 percent: exact for twelve decimals.
+MOISTURE_SCALE = 10 ** 12
+# No valid reading comes near this; larger ones, which some topics carry, count as this much.
+MOISTURE_LIMIT = 1e15
 
 
 def _moisture_units(m: Column) -> Column:
-    return F.round(m * F.lit(MOISTURE_SCALE)).cast("bigint")
+    bounded = F.greatest(F.least(m, F.lit(MOISTURE_LIMIT)), F.lit(-MOISTURE_LIMIT))
+    return F.round(bounded * F.lit(float(MOISTURE_SCALE))).cast("decimal(28,0)")
 
 
 def exact_mean(units_sum: Column, count: Column) -> Column:
-    return units_sum.cast("double") / (count * F.lit(MOISTURE_SCALE)).cast("double")
+    return units_sum.cast("double") / (count.cast("double") * F.lit(float(MOISTURE_SCALE)))
 
 
 def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
@@ -54,7 +57,9 @@ def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
              # Last tick whose window still holds the reading: t >= T - size.
              .withColumn("last_tick", (F.col("t") + F.lit(size_us))
                          - F.pmod(F.col("t") + F.lit(size_us), F.lit(slide_us)))
-             .groupBy("zone_id", "pane", "last_tick")
+             # With windows shorter than the slide, some readings lie between two windows.
+            .filter(F.col("last_tick") >= F.col("pane"))
+            .groupBy("zone_id", "pane", "last_tick")
              .agg(F.sum("u").alias("u"), F.count(F.lit(1)).alias("n")))
     # Pane partials are few (zones x panes); partitioning them by zone lets the
     # tick sums and a later per-zone window (the as-of forecast) run without

@@ -63,7 +63,7 @@ def ingest_posts(validated: DataFrame, out: str) -> DataFrame:
     """Publish accepted readings and quarantine rejected posts below ``out``."""
     sinks.write_table(quarantined_posts(validated), f"{out}/quarantine/readings")
     pub = sinks.write_table(published_readings(validated), f"{out}/published/readings")
-    sinks.write_topic_records(pub, out)
+    sinks.publish(pub, C.TOPIC_READINGS, "key", out)
     return pub
 
 

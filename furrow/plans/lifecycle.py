@@ -12,7 +12,7 @@ from furrow.operators.envelopes import envelope_json
 from furrow.functions.ids import uuid_from
 from furrow.functions.times import wire_time
 from furrow.plans import inputs as I
-from furrow.session import job_dir
+from furrow.session import job_dir, new_folder
 from furrow.sources import sinks
 
 
@@ -66,7 +66,7 @@ def run_correlation_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_event_lineage_components(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = job_dir(spark, "event_lineage_components", out_dir, tables_dir)
     events = sinks.write_table(I.deduped(spark, tables_dir), f"{out}/events")
-    result = L.event_lineage_components(events, spark, f"{out}/rounds")
+    result = L.event_lineage_components(events, new_folder(f"{out}/rounds"))
     return sinks.write_table(result, f"{out}/components")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Of a key that a JSON object repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -57,10 +60,21 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, tables_dir: str | None = None) -> str:
     """Output folder of one job: the caller's folder, else one under the shared folder.
 
-    The default folder is scoped by the input folder, so durable outputs (such
-    as the event store) fed from one input never mix with another input's.
+    The default folder is scoped by the input folder and new for each run, so a
+    run never changes what another one, earlier or at the same time, has written.
     """
     if out_dir:
         return out_dir.rstrip("/")
     scope = hashlib.sha1((tables_dir or "").rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/furrow-jobs/{job}/{scope}"
+    return new_folder(f"{shared_dir(spark)}/furrow-jobs/{job}/{scope}")
+
+
+def new_folder(parent: str) -> str:
+    """A path below ``parent`` that nothing else uses."""
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

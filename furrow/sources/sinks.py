@@ -1,8 +1,8 @@
 """Writers for topic records, quarantines and keyed tables.
 
-Topic records are written partitioned by topic with dynamic partition
-overwrite, so rerunning a job replaces exactly the topics it publishes and
-never appends an event twice.  Writing a result and reading it back also cuts
+Each topic's records are written to a folder of their own, which a rerun
+replaces as a whole, even by an empty topic, so no old event stays and none is
+published twice.  Writing a result and reading it back also cuts
 the lineage: later steps and a lost executor restart from the written files.
 """
 
@@ -21,15 +21,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def write_topic_records(records: DataFrame, out_dir: str) -> None:
-    """Append-free publish of (topic, key, value) rows, partitioned by topic."""
-    (records.select("topic", "key", "value").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("topic").parquet(f"{out_dir}/topics"))
-
-
 def publish(records: DataFrame, topic: str, key_col: str, out_dir: str) -> None:
-    write_topic_records(records.select(F.lit(topic).alias("topic"), F.col(key_col).alias("key"),
-                                       F.col("value")), out_dir)
+    """Write the events as the (key, value) records of one topic."""
+    (records.select(F.col(key_col).alias("key"), "value").write.mode("overwrite")
+     .parquet(f"{out_dir}/topics/topic={topic}"))
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:

@@ -23,12 +23,15 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "record_time", "key_text", "va
 
 
 def as_records(raw: DataFrame) -> DataFrame:
-    """Kafka-shaped rows to text records; no content is parsed or dropped."""
+    """Kafka-shaped rows to text records; no content is parsed or dropped.
+
+    Bytes that are no UTF-8 become the replacement character.
+    """
     return raw.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("record_time"),
-        F.decode(F.col("key"), "UTF-8").alias("key_text"),
-        F.decode(F.col("value"), "UTF-8").alias("value_text"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"),
     )
 
 

@@ -63,7 +63,7 @@ def limit_updates(parsed: DataFrame) -> DataFrame:
 
 def breach_events(readings: DataFrame, limits: DataFrame) -> DataFrame:
     r = readings.select("zone_id", F.col("received_at").alias("ts"), F.lit(False).alias("is_limit"),
-                        F.round(F.col("soil_moisture_percent") * F.lit(MOISTURE_SCALE)).cast("long").alias("units"),
+                        F.round(F.col("soil_moisture_percent") * F.lit(float(MOISTURE_SCALE))).cast("long").alias("units"),
                         *[F.lit(None).cast(t).alias(c) for c, t in
                           (("lim_from", "long"), ("lim_part", "int"), ("lim_off", "long"), ("lim_min", "double"),
                            ("lim_max", "double"), ("lim_event", "string"))])
@@ -136,10 +136,9 @@ def breach_state_fn(size_seconds: int, slide_seconds: int):
             out.append(alert(zone, run))
             run = None
         open_ticks = sorted(acc)
-        keep = ordered
-        if open_ticks:
-            older = [lm for lm in ordered if lm[0] <= open_ticks[0]]
-            keep = older[-1:] + [lm for lm in ordered if lm[0] > open_ticks[0]]
+        # Ticks up to the watermark are closed; a later reading may still open any tick after it.
+        older = [lm for lm in ordered if lm[0] <= wm]
+        keep = older[-1:] + [lm for lm in ordered if lm[0] > wm]
         cols = list(zip(*keep)) if keep else [[] for _ in range(6)]
         r = run if run is not None else (None,) * 7
         state.update((open_ticks, [acc[t][0] for t in open_ticks], [acc[t][1] for t in open_ticks],

@@ -4,7 +4,7 @@ Accepted readings (timed by arrival) and forecast events (timed by fetch)
 are unioned into one stream, watermarked once, and grouped by zone into
 ``applyInPandasWithState``.  Per zone the state holds:
 
-* the open ticks, each with the integer-millionth moisture sum and count of
+* the open ticks, each with the integer-unit moisture sum and count of
   its closed window [T - size, T] (a reading is added to every tick whose
   window holds it, so old readings are evicted as their ticks are emitted);
 * the latest forecast at or before the last emitted tick (kept even when the
@@ -51,7 +51,7 @@ MICRO = 1_000_000
 def zone_events(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Union of accepted readings and forecast events in one per-zone event schema."""
     r = readings.select("zone_id", F.col("received_at").alias("ts"), F.lit(False).alias("is_forecast"),
-                        F.round(F.col("soil_moisture_percent") * F.lit(MOISTURE_SCALE)).cast("long").alias("units"),
+                        F.round(F.col("soil_moisture_percent") * F.lit(float(MOISTURE_SCALE))).cast("long").alias("units"),
                         F.lit(None).cast("long").alias("response_id"), F.lit(None).cast("int").alias("rain"))
     f = forecasts.select("zone_id", F.col("occurred_at").alias("ts"), F.lit(True).alias("is_forecast"),
                          F.lit(None).cast("long").alias("units"), F.col("response_id").cast("long"),

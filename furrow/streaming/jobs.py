@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from furrow import contracts as C
 from furrow.operators import approvals as A
@@ -14,7 +15,7 @@ from furrow.operators import readings as R
 from furrow.plans.forecasts import published_forecasts
 from furrow.plans.ingest import published_readings, quarantined_posts
 from furrow.plans.approve import OUTCOME_COLUMNS
-from furrow.session import configure
+from furrow.session import configure, path_exists
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
 
@@ -100,23 +101,44 @@ def ingest_forecasts_stream(spark: SparkSession, landing_dir: str, zones: DataFr
     return _start(summary, fn, f"{out_dir}/checkpoint", available_now)
 
 
-def _records(raw: DataFrame, delay: str) -> DataFrame:
-    """Stream of text records, each (topic, partition, offset) once.
+POSITION = ["topic", "partition", "offset"]
 
-    Copies repeated by an export carry the same timestamp, so they are
-    dropped within the watermark delay and the dedupe state stays bounded.
+
+def first_copies(batch: DataFrame, batch_id: int, keys: list[str], day: Column, seen_dir: str) -> DataFrame:
+    """The rows of a micro-batch whose ``keys`` no earlier one held, each once, with their ``day``.
+
+    Copies have the same day, so a batch is compared only with the keys written
+    for its own days.  However late a record comes, it is kept.
     """
-    return (as_records(raw).withWatermark("record_time", delay)
-            .dropDuplicates(["topic", "partition", "offset", "record_time"]))
+    spark = batch.sparkSession
+    rows = batch.withColumn("day", day).dropDuplicates(keys)
+    held = rows.select(*keys, "day")
+    if path_exists(spark, seen_dir):
+        days = [row["day"] for row in held.select("day").distinct().collect()]  # the few days of one batch
+        seen = spark.read.schema(StructType([*held.schema, StructField("batch_id", LongType())])).parquet(seen_dir)
+        seen = seen.filter((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+        rows = rows.join(seen.select(*keys), keys, "left_anti")
+    (rows.select(*keys, "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_dir}/batch_id={batch_id}"))
+    return rows
+
+
+def _once(outputs, keys: list[str], day: Column, out_dir: str):
+    """A foreachBatch function that writes each output from the first copies of a batch's rows."""
+    write = _batch_writer(outputs)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write(first_copies(batch, batch_id, keys, day, f"{out_dir}/seen"), batch_id)
+        batch.unpersist()
+    return step
 
 
 def approve_decisions_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str,
-                             max_files_per_trigger: int = 1, available_now: bool = True,
-                             delay: str = "10 minutes") -> StreamingQuery:
+                             max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Decision records -> Started/Rejected events against the static zone table."""
     configure(spark)
     raw = read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger)
-    recs = _records(raw.filter(F.col("topic") == C.TOPIC_DECISIONS), delay)
+    recs = as_records(raw.filter(F.col("topic") == C.TOPIC_DECISIONS))
 
     def outcomes(batch):
         reqs = A.actionable_decisions(batch.select("topic", "partition", "offset", "record_time", "value_text"))
@@ -128,36 +150,35 @@ def approve_decisions_stream(spark: SparkSession, landing_dir: str, zones: DataF
         return A.unknown_zone_decisions(reqs, zones).select("topic", "partition", "offset", "event_id",
                                                             "correlation_id", "zone_id")
 
-    fn = _batch_writer({f"{out_dir}/published": outcomes, f"{out_dir}/unknown_zone_decisions": unknown})
+    fn = _once({f"{out_dir}/published": outcomes, f"{out_dir}/unknown_zone_decisions": unknown},
+               POSITION, F.to_date("record_time"), out_dir)
     return _start(recs, fn, f"{out_dir}/checkpoint", available_now)
 
 
 def archive_topic_log_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                             max_files_per_trigger: int = 1, available_now: bool = True,
-                             delay: str = "10 minutes") -> StreamingQuery:
-    """Archive each record once, as files partitioned by topic and UTC day (file sink, exactly once)."""
+                             max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Archive each record once, however late, as files partitioned by batch, topic and UTC day."""
     configure(spark)
-    raw = read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger)
-    recs = _records(raw, delay).withColumn("day", F.to_date("record_time"))
-    writer = (recs.writeStream.format("parquet").option("path", f"{out_dir}/archive")
-              .option("checkpointLocation", f"{out_dir}/checkpoint").partitionBy("topic", "day")
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+    records = as_records(read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger))
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        rows = first_copies(batch, batch_id, POSITION, F.to_date("record_time"), f"{out_dir}/seen")
+        rows.write.mode("overwrite").partitionBy("topic", "day").parquet(f"{out_dir}/archive/batch_id={batch_id}")
+        batch.unpersist()
+
+    return _start(records, archive, f"{out_dir}/checkpoint", available_now)
 
 
 def dedupe_events_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = 1,
-                         available_now: bool = True, delay: str = "10 minutes") -> StreamingQuery:
-    """Drop redelivered events: a later copy of an event id within the delay is dropped."""
+                         available_now: bool = True) -> StreamingQuery:
+    """Drop redelivered events: of each event id, the first copy to arrive is kept."""
     configure(spark)
-    raw = read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger)
-    parsed = E.parse_events(_records(raw, delay)).filter(F.col("reason").isNull())
-    events = (parsed.dropDuplicatesWithinWatermark(["event_id"])
-              .select("event_id", "topic", "partition", "offset", "event_type"))
-    writer = (events.writeStream.format("parquet").option("path", f"{out_dir}/events")
-              .option("checkpointLocation", f"{out_dir}/checkpoint").outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+    records = as_records(read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger))
+    parsed = E.parse_events(records).filter(F.col("reason").isNull())
+    fn = _once({f"{out_dir}/events": lambda b: b.select("event_id", "topic", "partition", "offset", "event_type")},
+               ["event_id"], F.substring("occurred_at", 1, 10), out_dir)
+    return _start(parsed, fn, f"{out_dir}/checkpoint", available_now)
 
 
 def ingest_quality_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -189,7 +210,8 @@ def latest_forecast_stream(spark: SparkSession, landing_dir: str, zones: DataFra
     def upsert(batch: DataFrame, batch_id: int) -> None:
         events = FC.zone_forecast_events(batch, zones)
         candidates = FC.latest_forecast(events)
-        try:
+        newer = candidates
+        if path_exists(spark, path):
             # A replayed batch compares against earlier batches only.
             current = latest_per_key(spark, path, ["zone_id"], before_batch=batch_id)
             newer = (candidates.alias("n").join(current.alias("c"), "zone_id", "left")
@@ -198,8 +220,6 @@ def latest_forecast_stream(spark: SparkSession, landing_dir: str, zones: DataFra
                              | ((F.col("n.occurred_at") == F.col("c.occurred_at"))
                                 & (F.col("n.response_id") > F.col("c.response_id"))))
                      .select("zone_id", *[F.col("n." + c) for c in candidates.columns if c != "zone_id"]))
-        except Exception:
-            newer = candidates
         newer.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = summary.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/checkpoint")

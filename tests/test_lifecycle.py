@@ -105,9 +105,9 @@ def test_event_store_merge_is_idempotent(spark, tmp_path):
     store = str(tmp_path / "store")
     first = parsed.filter(F.col("record_time") < T0 + timedelta(hours=2))
     merge_into_store(first, store)
-    once = sorted(tuple(r) for r in spark.read.parquet(store).drop("bucket").collect())
+    once = sorted(tuple(r) for r in spark.read.parquet(store).collect())
     merge_into_store(first, store)
-    assert sorted(tuple(r) for r in spark.read.parquet(store).drop("bucket").collect()) == once
+    assert sorted(tuple(r) for r in spark.read.parquet(store).collect()) == once
     merge_into_store(parsed.filter(F.col("record_time") >= T0 + timedelta(hours=2)), store)
     final = {r.event_id: r.offset for r in spark.read.parquet(store).collect()}
     assert final == {"a": 0, "b": 1, "c": 3}

@@ -60,7 +60,7 @@ def test_lineage_components_are_transitive(spark):
               env("IrrigationFinished", {"zoneId": "z", "cycleId": "y1"}, "f1", "other"),
               env("IrrigationStarted", {"zoneId": "q", "cycleId": "y2"}, "s2", "c9")]
     events = L.dedupe_events(E.parse_events(recs(spark, values)))
-    comp = {r.event_id: r for r in L.event_lineage_components(events, spark, tempfile.mkdtemp()).collect()}
+    comp = {r.event_id: r for r in L.event_lineage_components(events, tempfile.mkdtemp()).collect()}
     assert comp["f1"].component_id == "d1" and comp["f1"].component_size == 3 and comp["f1"].has_decision
     assert comp["s2"].component_id == "s2" and comp["s2"].component_size == 1 and not comp["s2"].has_decision
 
@@ -168,7 +168,7 @@ def test_lineage_components_match_union_find(spark):
     values = [env(k, p, event_id=e, corr=c) for e, k, c, p in evs]
     events = L.dedupe_events(E.parse_events(recs(spark, values)))
     got = {r.event_id: (r.component_id, r.component_size)
-           for r in L.event_lineage_components(events, spark, tempfile.mkdtemp()).collect()}
+           for r in L.event_lineage_components(events, tempfile.mkdtemp()).collect()}
     parent = {e: e for e, *_ in evs}
 
     def find(x):
