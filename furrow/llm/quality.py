@@ -136,11 +136,31 @@ class Scorer:
             for weights, slope, step in (
                     (self.words, np.bincount(seen.words, (off / scale)[seen.text], len(self.words)), steps[0]),
                     (self.dense, dense.T @ off, steps[1])):
-                slope += decay * weights
+                slope = slope + decay * weights
                 step += slope ** 2
                 weights -= rate * slope / np.sqrt(step)
 
 
+def sampled(docs: DataFrame) -> Described:
+    """What a bounded number of documents shows, described by the tasks and gathered here."""
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in common.blocks(batches):
+            seen = describe(batch.column("text"))
+            ends = np.searchsorted(seen.text, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "pattern": seen.votes @ (1 << np.arange(len(LABELLERS))),
+                "shapes": pa.array(list(seen.shapes), pa.list_(pa.float64())),
+                "words": pa.ListArray.from_arrays(ends, seen.words)})
+
+    rows = docs.mapInArrow(show, "pattern long, shapes array<double>, words array<int>").toArrow().combine_chunks()
+    sizes = np.array([len(words) for words in rows["words"]], np.int64)
+    flat = [chunk.flatten().to_numpy() for column in (rows["shapes"], rows["words"]) for chunk in column.chunks]
+    shapes, words = flat if flat else (np.zeros(0), np.zeros(0, np.int32))
+    votes = (rows["pattern"].to_numpy()[:, None] >> np.arange(len(LABELLERS)) & 1).astype(bool)
+    return Described(votes, shapes.reshape(-1, SHAPES), words, np.repeat(np.arange(len(votes)), sizes))
+
+
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict[str, Scorer]:
     """The scorers of ``quality`` and ``toxicity``, fitted on the documents themselves."""
     docs = common.texts(docs, id_col, text_col)
@@ -158,8 +178,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict
 
     share = min(1.0, FIT_DOCUMENTS / max(weight.sum(), 1))
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = docs.where(chosen).select("text").limit(2 * FIT_DOCUMENTS).toArrow().column("text")
-    seen = describe(pa.array(sample.to_pylist(), pa.string()))
+    seen = sampled(docs.where(chosen).limit(2 * FIT_DOCUMENTS))
     keys = seen.votes @ (1 << np.arange(len(LABELLERS)))
     scorers = {}
     for name, own in (("quality", QUALITY), ("toxicity", TOXICITY)):
