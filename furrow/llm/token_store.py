@@ -164,7 +164,8 @@ def read_store(shards: DataFrame) -> DataFrame:
     # One short row per file: the running sum fits one task.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     based = shards.select("shard", "uri", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
-    return based.repartition("shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The rows are short but name large files, so each file gets a task by number, not by row size.
+    return based.repartition(max(1, shards.count()), "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def default_tokenizer(folder: str | None = None) -> str:

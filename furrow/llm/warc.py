@@ -28,6 +28,8 @@ from furrow.llm import common, files
 REVISIT_BYTES = 100
 # Bytes of records gathered in one frame before it is closed.
 FRAME_BYTES = 1 << 20
+# Frames that one task reads back, about.
+FRAMES_PER_TASK = 16
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 RECORD_INDEX = 0x184D2A50
@@ -185,7 +187,8 @@ def read_frames(frames: DataFrame) -> DataFrame:
                 "payload_digest": pa.array(digests, pa.string()), "record_type": pa.array(kinds, pa.string()),
                 "refers_to": pa.array(refers, pa.int64())})
 
-    return frames.repartition("uri", "offset").mapInArrow(
+    # The rows are short but name large frames, so tasks are counted by frames, not by row size.
+    return frames.repartition(frames.count() // FRAMES_PER_TASK + 1, "uri", "offset").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
