@@ -34,6 +34,8 @@ COORDINATES = 256
 # A pair at 85 % shares none of so many bands with a probability of about 3 in 100,000.
 BANDS, ROWS = 48, 10
 SMALL_BUCKET = 8
+# Size of the filter that spares most texts a shuffle: 4 MB of bits.
+FILTER_BITS = 1 << 25
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -117,10 +119,25 @@ def candidates(classes: DataFrame, work_dir: str) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id may be among the wanted ones; none of these is missed.
+
+    A join by id would shuffle the text of every document.  Here each wanted id sets one of ``FILTER_BITS``
+    bits, and the words of bits are broadcast: ``FILTER_BITS / 64`` rows at most, however many ids there are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).alias("word"), F.expr("shiftleft(1L, cast(place % 64 as int))")
+    marks = wanted.select(place.alias("place")).select(F.floor(F.col("place") / 64).alias("word"), bit.alias("bit"))
+    marks = marks.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    placed = docs.select("*", place.alias("place"), word)
+    return placed.join(F.broadcast(marks), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(docs.columns)
+
+
 def links(pairs: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = common.stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{work_dir}/held")
+    held = likely(docs, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    held = common.stored(held, f"{work_dir}/held")
     first, second = held.toDF("a", "text_a"), held.toDF("b", "text_b")
     # Rows with the same first document follow each other, so its set is made once.
     rows = pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
