@@ -20,7 +20,7 @@ def dropped(docs: DataFrame, decisions: DataFrame, kept) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.keep_good(docs, quality.fit(docs))
+    return quality.keep_good(docs, quality.fit(docs, common.table(spark, tables_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ Expectation maximisation estimates from the vote patterns of all documents how o
 votes on good and on bad ones, and so how likely a document is bad given its votes.  These posteriors
 train a linear scorer over hashed words, word shapes and votes, which judges every document.
 
+The listed insults are English.  For other languages two labellers look for word stems (the first
+``STEM`` letters) that labelled toxic documents use far more often than labelled clean ones.  The stems
+come from ``LABELLED_DOCUMENTS`` labelled documents at most; without labels these labellers never vote.
+
 The vote patterns are counted over all documents.  The scorer is fitted on ``FIT_DOCUMENTS`` of them at
 most, chosen by a hash of id and text.  Texts that are null or hold no word get no vote.  Every row is
 judged, repeated rows and rows without an id included; an empty table fits a scorer that keeps all.
@@ -24,9 +28,13 @@ from pyspark.sql import functions as F
 from furrow.llm import common, hashing
 
 FIT_DOCUMENTS = 6_000
+LABELLED_DOCUMENTS = 20_000
+STEM = 5
+# A toxic stem stands in so many labelled toxic documents, and is so many times as frequent in them as in clean ones.
+STEM_DOCUMENTS, STEM_RATIO = 10, 20
 WORD_FEATURES, SHAPES = 1 << 16, 64
 QUALITY = ("symbols", "capitals", "marks", "bars", "repeats", "monotony")
-TOXICITY = ("insulted", "insulted_again", "insult_share")
+TOXICITY = ("insulted", "insulted_again", "insult_share", "stems", "stem_share")
 LABELLERS = QUALITY + TOXICITY
 
 # Common English insults.
@@ -40,6 +48,10 @@ _SYMBOL = (_BYTE > 32) & (_BYTE < 127) & ~(_UPPER | _LOWER | _DIGIT)
 _RARE = np.isin(_BYTE, list(b"#$%&*<=>@[\\]^_`{|}~"))
 
 
+NO_STEMS = np.zeros(0, np.uint64)
+_BETWEEN_LETTERS = ~(_UPPER | _LOWER | _FOREIGN)
+
+
 @dataclass
 class Described:
     """What a block of texts shows: votes, shares of word shapes, and hashed words (flat, by text)."""
@@ -50,7 +62,13 @@ class Described:
     text: np.ndarray
 
 
-def describe(column: pa.Array, insults: tuple[str, ...] = INSULTS) -> Described:
+def stems(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the first letters of words."""
+    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(STEM, len(data)))
+    return hashing.span_hashes(data, starts, np.minimum(letters[np.searchsorted(letters, starts) + STEM], ends))
+
+
+def describe(column: pa.Array, toxic_stems: np.ndarray = NO_STEMS, insults: tuple[str, ...] = INSULTS) -> Described:
     data, offsets = common.text_bytes(column)
     n = len(column)
     starts, ends, text = hashing.words(data, offsets, _SPACE)
@@ -73,11 +91,12 @@ def describe(column: pa.Array, insults: tuple[str, ...] = INSULTS) -> Described:
     distinct, owner = hashes[order][first], text[order][first]
 
     # Insults count as words of letters, whatever marks stand around them.
-    inner, inner_ends, inner_text = hashing.words(data, offsets, ~(_UPPER | _LOWER | _FOREIGN))
+    inner, inner_ends, inner_text = hashing.words(data, offsets, _BETWEEN_LETTERS)
     listed = np.frombuffer(" ".join(insults).encode(), np.uint8)
     at, to, _ = hashing.words(listed, np.array([0, len(listed)]), _SPACE)
     found = np.isin(hashing.span_hashes(data, inner, inner_ends), hashing.span_hashes(listed, at, to))
     insulted = np.bincount(inner_text, found, n)
+    stemmed = np.bincount(inner_text, np.isin(stems(data, inner, inner_ends), toxic_stems), n)
 
     letters = np.bincount(text, upper + lower, n)
     votes = np.stack([
@@ -90,6 +109,8 @@ def describe(column: pa.Array, insults: tuple[str, ...] = INSULTS) -> Described:
         insulted >= 1,
         insulted >= 2,
         insulted > 0.002 * words,
+        (stemmed >= 1) & (stemmed > 0.003 * words),
+        (stemmed >= 2) & (stemmed > 0.008 * words),
     ], axis=1)
     shape = (np.minimum(symbol, 3) * 16 + (upper > 0) * 8 + (lower > 0) * 4 + (digit > 0) * 2 + again).astype(np.int64)
     shapes = np.bincount(text * SHAPES + shape, minlength=n * SHAPES).reshape(n, SHAPES) / np.maximum(words, 1)[:, None]
@@ -141,12 +162,51 @@ class Scorer:
                 weights -= rate * slope / np.sqrt(step)
 
 
-def sampled(docs: DataFrame) -> Described:
+@dataclass
+class Model:
+    """The scorers of quality and toxicity, and the toxic stems that their labellers look for."""
+
+    quality: Scorer
+    toxicity: Scorer
+    toxic_stems: np.ndarray
+
+    def probabilities(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How likely each text is of low quality, and toxic."""
+        seen = describe(column, self.toxic_stems)
+        return self.quality.probability(seen), self.toxicity.probability(seen)
+
+
+def learn_stems(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Stems that are typical of toxic documents, from ``labels`` (doc_id, toxic 0 or 1)."""
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    rows = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS)
+    # Copies of one text would make all its words look typical.
+    rows = docs.join(F.broadcast(rows), "doc_id").dropDuplicates(["text"]).select("toxic", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in common.blocks(batches):
+            data, offsets = common.text_bytes(batch.column("text"))
+            starts, ends, text = hashing.words(data, offsets, _BETWEEN_LETTERS)
+            pairs, times = np.unique(np.stack([text.astype(np.uint64), stems(data, starts, ends)]), axis=1, return_counts=True)
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[pairs[0].astype(np.int64)] > 0
+            yield pa.RecordBatch.from_pydict({"stem": pairs[1].view(np.int64), "documents": toxic.astype(np.int64),
+                                              "toxic": times * toxic, "clean": times * ~toxic})
+
+    counts = rows.mapInArrow(count, "stem long, documents long, toxic long, clean long").groupBy("stem").agg(
+        *[F.sum(c).alias(c) for c in ("documents", "toxic", "clean")])
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    typical = counts.join(F.broadcast(total.toDF("all_toxic", "all_clean"))).where(
+        (F.col("documents") >= STEM_DOCUMENTS)
+        & (F.col("toxic") * F.col("all_clean") > STEM_RATIO * (F.col("clean") + 1) * F.col("all_toxic")))
+    return np.sort(np.array([row["stem"] for row in typical.select("stem").collect()], np.int64).view(np.uint64))
+
+
+def sampled(docs: DataFrame, toxic_stems: np.ndarray) -> Described:
     """What a bounded number of documents shows, described by the tasks and gathered here."""
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches):
-            seen = describe(batch.column("text"))
+            seen = describe(batch.column("text"), toxic_stems)
             ends = np.searchsorted(seen.text, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "pattern": seen.votes @ (1 << np.arange(len(LABELLERS))),
@@ -161,13 +221,14 @@ def sampled(docs: DataFrame) -> Described:
     return Described(votes, shapes.reshape(-1, SHAPES), words, np.repeat(np.arange(len(votes)), sizes))
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict[str, Scorer]:
-    """The scorers of ``quality`` and ``toxicity``, fitted on the documents themselves."""
+def fit(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> Model:
+    """The scorers, fitted on the documents themselves; ``labels`` (doc_id, toxic) give the toxic stems."""
     docs = common.texts(docs, id_col, text_col)
+    toxic_stems = NO_STEMS if labels is None else learn_stems(docs, labels)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches):
-            pattern = describe(batch.column("text")).votes @ (1 << np.arange(len(LABELLERS)))
+            pattern = describe(batch.column("text"), toxic_stems).votes @ (1 << np.arange(len(LABELLERS)))
             yield pa.RecordBatch.from_pydict({"pattern": pattern})
 
     # One row per pattern of votes: their number depends on the labellers alone.
@@ -178,7 +239,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict
 
     share = min(1.0, FIT_DOCUMENTS / max(weight.sum(), 1))
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    seen = sampled(docs.where(chosen).limit(2 * FIT_DOCUMENTS))
+    seen = sampled(docs.where(chosen).limit(2 * FIT_DOCUMENTS), toxic_stems)
     keys = seen.votes @ (1 << np.arange(len(LABELLERS)))
     scorers = {}
     for name, own in (("quality", QUALITY), ("toxicity", TOXICITY)):
@@ -186,16 +247,15 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict
         bad = dict(zip(patterns.tolist(), expectation_maximisation(votes[:, used], weight)))
         scorers[name] = Scorer(np.zeros(WORD_FEATURES), np.zeros(SHAPES + len(used) + 1), used)
         scorers[name].fit(seen, np.array([bad[k] for k in keys.tolist()]))
-    return scorers
+    return Model(**scorers, toxic_stems=toxic_stems)
 
 
-def judge(docs: DataFrame, scorers: dict[str, Scorer], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, the probabilities ``low_quality`` and ``toxic``, and ``kept``: neither is over a half."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches):
-            seen = describe(batch.column("text"))
-            low, toxic = scorers["quality"].probability(seen), scorers["toxicity"].probability(seen)
+            low, toxic = model.probabilities(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "low_quality": low, "toxic": toxic,
                                               "kept": (low <= 0.5) & (toxic <= 0.5)})
 
@@ -203,13 +263,12 @@ def judge(docs: DataFrame, scorers: dict[str, Scorer], id_col: str = "doc_id", t
         score, "doc_id long, low_quality double, toxic double, kept boolean")
 
 
-def keep_good(docs: DataFrame, scorers: dict[str, Scorer], text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """The rows whose text is neither of low quality nor toxic, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches, column=text_col):
-            seen = describe(batch.column(text_col).fill_null(""))
-            yield batch.filter(pa.array(np.maximum(*(s.probability(seen) for s in scorers.values())) <= 0.5))
+            yield batch.filter(pa.array(np.maximum(*model.probabilities(batch.column(text_col).fill_null(""))) <= 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
 
@@ -217,4 +276,4 @@ def keep_good(docs: DataFrame, scorers: dict[str, Scorer], text_col: str = "text
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the scorers on the documents and judge all of them."""
     docs = common.table(spark, tables_dir, "documents")
-    return judge(docs, fit(docs))
+    return judge(docs, fit(docs, common.table(spark, tables_dir, "labels")))

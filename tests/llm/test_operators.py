@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -234,11 +235,28 @@ def test_classifier_on_held_out_rows(spark, odd):
     assert quality.judge(rows, quality.fit(rows.limit(0))).where("kept").count() == rows.count()
 
 
+def test_toxic_stems_are_learned_from_labels(spark):
+    rng = random.Random(8)
+    plain = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(300)]
+    # "grobla..." is an invented insult of an invented language.
+    rows = [(i, " ".join(rng.choices(plain, k=60) + [f"Grobla{rng.choice('xyz')}!"] * (3 * (i % 4 == 0))), int(i % 4 == 0))
+            for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = table.where("doc_id < 200").select("doc_id", "toxic").union(
+        spark.createDataFrame([(None, 1), (7, None)], "doc_id long, toxic int"))
+    model = quality.fit(table, labels)
+    judged = by_id(quality.judge(table, model))
+    assert len(model.toxic_stems) == 1
+    assert all((judged[i]["toxic"] > 0.5) == bool(toxic) for i, _, toxic in rows)
+    assert len(quality.fit(table, labels.limit(0)).toxic_stems) == 0
+
+
 def test_pipeline_keeps_clean_distinct_documents(spark, out_dir):
     clean = {i: prose(100 + i, 80) for i in range(40)}
     rows = {**clean, 50: clean[1], 51: clean[2] + " end", 52: clean[3] + "\n" + prose(7, 20), 53: "WOW!! " * 60, 54: None}
     spark.createDataFrame(list(rows.items()), "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
     spark.createDataFrame([(1, prose(7, 20))], "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{out_dir}/labels.parquet")
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, out_dir).collect()}
     assert set(found) == {*clean, 50, 54} - {1}
     table = bpe.token_bytes(bpe.default_tokenizer())
