@@ -136,7 +136,8 @@ def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def links(pairs: DataFrame, docs: DataFrame, work_dir: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = likely(docs, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # The optimizer would move a semi-join below the filter, so this is an inner join with distinct ids.
+    held = likely(docs, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"])
     held = common.stored(held, f"{work_dir}/held")
     first, second = held.toDF("a", "text_a"), held.toDF("b", "text_b")
     # Rows with the same first document follow each other, so its set is made once.
