@@ -32,6 +32,9 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = edges.sparkSession
     edges = edges.toDF("src", "dst").where("src is not null and dst is not null")
+    # The edges are read several times below, and may be costly to find.
+    edges.write.parquet(f"{work_dir}/edges-given")
+    edges = spark.read.schema(edges.schema).parquet(f"{work_dir}/edges-given")
     # Edges from a node to itself keep nodes without other edges in the result.
     alone = edges.where("src = dst").select("src").distinct()
     state, step, current = None, 0, edges.where("src <> dst").distinct()
