@@ -16,6 +16,7 @@ from furrow.functions import jsonx as J
 from furrow.functions.times import parse_rfc3339, seconds_between
 from furrow.operators.components import connected_components
 from furrow.operators.windows import asof_latest
+from furrow.sources.sinks import write_table
 
 
 def instant(text: Column) -> Column:
@@ -23,16 +24,35 @@ def instant(text: Column) -> Column:
     return parse_rfc3339(text)
 
 
-def dedupe_events(parsed: DataFrame) -> DataFrame:
+EVENT_COLUMNS = ("event_type", "occurred_at", "correlation_id", "payload")
+
+
+def dedupe_events(parsed: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """One row per event id: the copy with the earliest record time, then smallest
-    (topic, partition, offset); ``copies`` counts the records holding the id."""
+    (topic, partition, offset); ``copies`` counts the records holding the id.
+
+    Only the named ``columns`` of an event go through the shuffle."""
+    good = parsed.filter(F.col("reason").isNull())
+    position = ["record_time", "topic", "partition", "offset"]
+    first = F.min(F.struct(*position)).alias("p")
+    event = F.min_by(F.struct(*columns), F.struct(*position)).alias("e")
+    return (good.groupBy("event_id").agg(first, event, F.count(F.lit(1)).alias("copies"))
+            .select("event_id", "p.*", "e.*", "copies"))
+
+
+def events_of_types(parsed: DataFrame, types: tuple[str, ...], ids_path: str) -> DataFrame:
+    """The distinct events of some types, without a shuffle of the whole log.
+
+    Records matter only if some record of these types has their event id.  The ids
+    are written to ``ids_path`` first, so that the planner knows their size: few ids
+    are broadcast, many are joined by a shuffle in which other types carry no payload.
+    """
+    wanted = F.col("event_type").isin(*types)
     good = parsed.filter(F.col("reason").isNull())
-    order = F.struct("record_time", "topic", "partition", "offset")
-    keep = ["topic", "partition", "offset", "record_time", "event_type", "event_version",
-            "occurred_at", "producer", "correlation_id", "payload", "key_text", "value_text"]
-    return (good.groupBy("event_id")
-            .agg(F.min_by(F.struct(*keep), order).alias("e"), F.count(F.lit(1)).alias("copies"))
-            .select("event_id", *[F.col("e." + c).alias(c) for c in keep], "copies"))
+    ids = write_table(good.filter(wanted).select("event_id").distinct(), ids_path)
+    short = good.select("event_id", "reason", "record_time", "topic", "partition", "offset", "event_type",
+                        "occurred_at", "correlation_id", F.when(wanted, F.col("payload")).alias("payload"))
+    return dedupe_events(short.join(ids, "event_id", "left_semi")).filter(wanted)
 
 
 def _with_payload(events: DataFrame) -> DataFrame:

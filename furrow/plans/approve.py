@@ -58,6 +58,8 @@ def run_outcome_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approve_requests(reqs: DataFrame, zones: DataFrame, out: str) -> DataFrame:
     """Write the outcome events (keyed by zone id) and the unknown-zone list."""
+    # Decode the requests once; both results read the written copy.
+    reqs = sinks.write_table(reqs, f"{out}/staging/requests")
     sinks.write_table(A.unknown_zone_decisions(reqs, zones)
                       .select("topic", "partition", "offset", "event_id", "correlation_id", "zone_id"),
                       f"{out}/unknown_zone_decisions")

@@ -10,9 +10,9 @@ from furrow.operators import envelopes as E
 from furrow.operators import forecasts as FC
 from furrow.operators import lifecycle as L
 from furrow.operators import readings as R
-from furrow.session import configure
+from furrow.session import configure, job_dir
 from furrow.sources import tables as T
-from furrow.sources.topics import scan_topic
+from furrow.sources.topics import as_records, scan_topic
 
 
 def validated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +46,16 @@ def parsed(spark: SparkSession, tables_dir: str, topics=C.ALL_TOPICS) -> DataFra
     return E.parse_events(records(spark, tables_dir, topics))
 
 
-def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.dedupe_events(parsed(spark, tables_dir))
+def logged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed topic log; records that the export repeated may occur again."""
+    configure(spark)
+    return E.parse_events(as_records(T.topic_log(spark, tables_dir).filter(F.col("topic").isin(*C.ALL_TOPICS))))
+
+
+def events(spark: SparkSession, tables_dir: str, *types: str) -> DataFrame:
+    """The distinct events of the given types."""
+    ids = job_dir(spark, "event_ids", tables_dir=tables_dir)
+    return L.events_of_types(logged_events(spark, tables_dir), types, ids)
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:

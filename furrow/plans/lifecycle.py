@@ -17,11 +17,11 @@ from furrow.sources import sinks
 
 
 def run_zone_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.zone_registry(I.deduped(spark, tables_dir))
+    return L.zone_registry(I.events(spark, tables_dir, C.ZONE_REGISTERED))
 
 
 def run_zone_sla_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.zone_sla_limits(I.deduped(spark, tables_dir)).drop("partition", "offset")
+    return L.zone_sla_limits(I.events(spark, tables_dir, C.SLA_LIMITS_UPDATED)).drop("partition", "offset")
 
 
 def sla_alert_events(breaches: DataFrame) -> DataFrame:
@@ -41,31 +41,31 @@ def run_sla_breaches(spark: SparkSession, tables_dir: str, out_dir: str | None =
     published to alerts.sla.v1 keyed by zone id."""
     out = job_dir(spark, "sla_breaches", out_dir, tables_dir)
     windows = W.zone_moisture_windows(I.accepted(spark, tables_dir), "received_at")
-    limits = L.zone_sla_limits(I.deduped(spark, tables_dir))
+    limits = L.zone_sla_limits(I.events(spark, tables_dir, C.SLA_LIMITS_UPDATED))
     table = sinks.write_table(L.sla_breaches(windows, limits), f"{out}/breaches")
     sinks.publish(sla_alert_events(table), C.TOPIC_SLA, "zone_id", out)
     return table
 
 
 def run_irrigation_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.irrigation_cycles(I.deduped(spark, tables_dir))
+    return L.irrigation_cycles(I.events(spark, tables_dir, C.STARTED, C.FINISHED))
 
 
 def run_irrigation_minutes_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.irrigation_minutes_by_zone(L.irrigation_cycles(I.deduped(spark, tables_dir)))
+    return L.irrigation_minutes_by_zone(L.irrigation_cycles(I.events(spark, tables_dir, C.STARTED, C.FINISHED)))
 
 
 def run_outcome_reasons_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.outcome_reasons_by_zone(I.deduped(spark, tables_dir))
+    return L.outcome_reasons_by_zone(I.events(spark, tables_dir, C.STARTED, C.REJECTED))
 
 
 def run_correlation_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.correlation_trace(I.deduped(spark, tables_dir))
+    return L.correlation_trace(I.events(spark, tables_dir, *L.CHAIN_TYPES))
 
 
 def run_event_lineage_components(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = job_dir(spark, "event_lineage_components", out_dir, tables_dir)
-    events = sinks.write_table(I.deduped(spark, tables_dir), f"{out}/events")
+    events = sinks.write_table(I.events(spark, tables_dir, *L.CHAIN_TYPES), f"{out}/events")
     result = L.event_lineage_components(events, new_folder(f"{out}/rounds"))
     return sinks.write_table(result, f"{out}/components")
 
@@ -73,8 +73,9 @@ def run_event_lineage_components(spark: SparkSession, tables_dir: str, out_dir:
 def run_registered_zone_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted readings of registered zones; the dropped readings are counted per zone."""
     out = job_dir(spark, "registered_zone_readings", out_dir, tables_dir)
-    acc = I.accepted(spark, tables_dir)
-    registry = L.zone_registry(I.deduped(spark, tables_dir)).select("zone_id")
+    # Decode the posts once; both results read the written copy.
+    acc = sinks.write_table(I.accepted(spark, tables_dir), f"{out}/accepted")
+    registry = L.zone_registry(I.events(spark, tables_dir, C.ZONE_REGISTERED)).select("zone_id")
     sinks.write_table(acc.join(registry, "zone_id", "left_anti").groupBy("zone_id")
                       .agg(F.count(F.lit(1)).alias("dropped_readings")), f"{out}/dropped_counts")
     return acc.join(registry, "zone_id", "left_semi").select(
@@ -94,7 +95,7 @@ def run_refresh_zone_dimension(spark: SparkSession, tables_dir: str, out_dir: st
     idempotent upsert: rerunning gives the same table.
     """
     out = job_dir(spark, "refresh_zone_dimension", out_dir, tables_dir)
-    events = I.deduped(spark, tables_dir)
+    events = sinks.write_table(I.events(spark, tables_dir, C.ZONE_REGISTERED, C.SLA_LIMITS_UPDATED), f"{out}/events")
     registry = L.zone_registry(events).select("zone_id", "name", "hectares", "crop_type", "soil_type")
     current = (L.zone_sla_limits(events).filter(F.col("valid_to").isNull())
                .select("zone_id", "min_soil_moisture_percent", "max_soil_moisture_percent"))
@@ -106,4 +107,4 @@ def run_refresh_zone_dimension(spark: SparkSession, tables_dir: str, out_dir: st
 
 def run_approval_latency_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone: how long START decisions wait for their Started or Rejected outcome."""
-    return L.approval_latency_by_zone(I.deduped(spark, tables_dir))
+    return L.approval_latency_by_zone(I.events(spark, tables_dir, C.DECISION, C.STARTED, C.REJECTED))

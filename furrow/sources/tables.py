@@ -30,16 +30,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# A table of so few splits (about 1 GB at Spark's default split size) is dealt out before it is parsed.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input (fewer splits than task slots) one partition per slot.
+    """Give a table of fewer than ``FEW_SPLITS`` splits one partition per task slot.
 
     Parsing JSON is CPU-bound; a landed file with a single row group would
-    otherwise be decoded by one task.  Large inputs already have more splits
-    than slots and are left alone, so this never adds a shuffle at scale.
+    otherwise be decoded by one task.  The bound does not depend on the cluster,
+    so a large table is never shuffled, however many slots there are.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    if df.rdd.getNumPartitions() < FEW_SPLITS:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
