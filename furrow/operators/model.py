@@ -41,8 +41,11 @@ def _fit(train: DataFrame):
     return assembler, lr.fit(assembler.transform(train))
 
 
-def predict_next_hour(pairs: DataFrame, train_before, score_from, score_to) -> DataFrame:
-    """Fit on pairs with tick before ``train_before``; score ticks in [score_from, score_to]."""
+def predict_next_hour(pairs: DataFrame, train_before, score_from, score_to,
+                      min_pairs: int = len(FEATURES) + 1) -> DataFrame:
+    """Fit on pairs with tick before ``train_before``; score ticks in [score_from, score_to].
+
+    Fewer than ``min_pairs`` pairs leave the regression undetermined, and persistence is used."""
     train = pairs.filter(F.col("tick") < F.lit(train_before).cast("timestamp"))
     bounds = train.agg(F.min(F.unix_micros("tick")).alias("lo"), F.max(F.unix_micros("tick")).alias("hi")).first()
     scored = pairs.filter(F.col("tick").between(F.lit(score_from).cast("timestamp"),
@@ -52,7 +55,7 @@ def predict_next_hour(pairs: DataFrame, train_before, score_from, score_to) -> D
         cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * 3 // 4
         fit_part = train.filter(F.unix_micros("tick") < cut)
         check_part = train.filter(F.unix_micros("tick") >= cut)
-        if fit_part.limit(len(FEATURES) + 1).count() > len(FEATURES) and check_part.limit(1).count() > 0:
+        if fit_part.limit(min_pairs).count() == min_pairs and check_part.limit(1).count() > 0:
             assembler, model = _fit(fit_part)
             checked = model.transform(assembler.transform(check_part))
             use_model = _rmse(checked, "prediction") <= _rmse(check_part, "current_avg")
@@ -66,44 +69,51 @@ def predict_next_hour(pairs: DataFrame, train_before, score_from, score_to) -> D
     return out.select("zone_id", "tick", "current_avg", "rain_probability_percent", "actual_avg", "predicted_avg")
 
 
-def sensor_anomaly_scores(accepted: DataFrame) -> DataFrame:
+def sensor_anomaly_scores(accepted: DataFrame, min_readings: int = 3, min_hours: int = 3) -> DataFrame:
     """Per sensor: stuck, biased/drifting and noisy behaviour relative to its zone.
 
     * ``stuck_ratio``: share of the sensor's readings equal to its most
-      frequent value;
-    * ``bias``: mean deviation from the zone's hourly mean (other sensors'
-      view of the same soil), ``drift_per_hour``: slope of that deviation over
-      time, ``noise``: standard deviation of the deviation;
+      frequent value, from ``min_readings`` readings on;
+    * ``bias``: mean deviation from the hourly mean of the zone's other
+      sensors, ``noise``: standard deviation of that deviation,
+      ``drift_per_hour``: its slope over time, from ``min_hours`` hours on;
     * ``score``: the largest of the three, each scaled to a 0..1 range, and
-      ``flag`` names the dominant fault.  All steps are aggregations, so hot
-      zones are combined before the shuffle.
+      ``flag`` names the dominant fault.
+
+    What cannot be computed is null: a sensor alone in its zone has no bias.
+    With no score at all the flag is UNKNOWN.  Readings are summed per sensor
+    and hour first, so no join or window sees single readings.
     """
-    r = accepted.select("sensor_id", "zone_id", "soil_moisture_percent",
-                        F.date_trunc("hour", "received_at").alias("hour"),
-                        (F.unix_micros("received_at") / 3.6e9).alias("t_h"))
-    zone_hour = r.groupBy("zone_id", "hour").agg(F.avg("soil_moisture_percent").alias("zone_mean"),
-                                                 F.count(F.lit(1)).alias("zone_n"))
-    dev = (r.join(zone_hour, ["zone_id", "hour"])
-           .withColumn("dev", F.col("soil_moisture_percent") - F.col("zone_mean")))
+    moisture, n = F.col("soil_moisture_percent"), F.col("n")
+    r = accepted.select("sensor_id", "zone_id", "soil_moisture_percent", F.date_trunc("hour", "received_at").alias("hour"))
+    hourly = r.groupBy("zone_id", "hour", "sensor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(moisture).alias("mean"), F.var_pop(moisture).alias("variance"))
+    zone = hourly.groupBy("zone_id", "hour").agg(F.sum("n").alias("zone_n"), F.sum(n * F.col("mean")).alias("zone_total"))
+    others = (F.col("zone_total") - n * F.col("mean")) / (F.col("zone_n") - n)
+    dev = hourly.join(zone, ["zone_id", "hour"]).withColumn(
+        "dev", F.when(F.col("zone_n") > n, F.col("mean") - others))
     per_sensor = dev.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max_by("zone_id", "t_h").alias("zone_id"),
-        F.avg("dev").alias("bias"),
-        F.coalesce(F.stddev_samp("dev"), F.lit(0.0)).alias("noise"),
-        # A slope needs a handful of points before it means anything.
-        F.when(F.count(F.lit(1)) >= 5, F.coalesce(F.covar_samp("t_h", "dev") / F.var_samp("t_h"), F.lit(0.0)))
-        .otherwise(F.lit(0.0)).alias("drift_per_hour"))
+        F.sum("n").alias("readings"),
+        F.max_by("zone_id", F.struct("hour", "zone_id")).alias("zone_id"),
+        F.sum(F.when(F.col("dev").isNotNull(), n)).alias("compared"),
+        (F.sum(n * F.col("dev")) / F.sum(F.when(F.col("dev").isNotNull(), n))).alias("bias"),
+        F.sum(n * (F.col("variance") + F.col("dev") ** 2)).alias("squares"),
+        F.when(F.count("dev") >= min_hours, F.regr_slope("dev", F.unix_seconds("hour") / 3600.0)).alias("drift_per_hour"))
     modes = (r.groupBy("sensor_id", "soil_moisture_percent").agg(F.count(F.lit(1)).alias("c"))
              .groupBy("sensor_id").agg(F.max("c").alias("mode_count")))
-    s = per_sensor.join(modes, "sensor_id")
-    stuck = F.when(F.col("readings") >= 3, F.col("mode_count") / F.col("readings")).otherwise(F.lit(0.0))
-    s = s.select("sensor_id", "zone_id", "readings", stuck.alias("stuck_ratio"),
-                 F.nanvl("bias", F.lit(0.0)).alias("bias"), F.nanvl("drift_per_hour", F.lit(0.0)).alias("drift_per_hour"),
-                 F.nanvl("noise", F.lit(0.0)).alias("noise"))
-    stuck_s = F.col("stuck_ratio")
-    drift_s = F.least(F.lit(1.0), (F.abs("bias") + F.abs("drift_per_hour")) / F.lit(20.0))
-    noise_s = F.least(F.lit(1.0), F.col("noise") / F.lit(15.0))
-    score = F.greatest(stuck_s, drift_s, noise_s)
-    flag = (F.when(score < 0.5, F.lit("OK")).when(score == stuck_s, F.lit("STUCK"))
-            .when(score == drift_s, F.lit("DRIFTING")).otherwise(F.lit("NOISY")))
+    rest = F.greatest(F.col("squares") - F.col("compared") * F.col("bias") ** 2, F.lit(0.0))
+    s = per_sensor.join(modes, "sensor_id").select(
+        "sensor_id", "zone_id", "readings",
+        F.when(F.col("readings") >= min_readings, F.col("mode_count") / F.col("readings")).alias("stuck_ratio"),
+        "bias", "drift_per_hour",
+        F.when(F.col("compared") > 1, F.sqrt(rest / (F.col("compared") - 1))).alias("noise"))
+
+    def scaled(value, full):
+        return F.when(value.isNotNull(), F.least(F.lit(1.0), value / F.lit(full)))
+
+    stuck = F.col("stuck_ratio")
+    drift = scaled(F.abs("bias") + F.coalesce(F.abs("drift_per_hour"), F.lit(0.0)), 20.0)
+    score = F.greatest(stuck, drift, scaled(F.col("noise"), 15.0))
+    flag = (F.when(score.isNull(), F.lit("UNKNOWN")).when(score < 0.5, F.lit("OK")).when(score == stuck, F.lit("STUCK"))
+            .when(score == drift, F.lit("DRIFTING")).otherwise(F.lit("NOISY")))
     return s.select("*", score.alias("score"), flag.alias("flag"))

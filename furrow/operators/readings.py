@@ -4,7 +4,8 @@ A post body is meant to be one JSON object with ``sensorId``, ``zoneId``,
 ``soilMoisturePercent``, ``soilTemperatureCelsius`` and ``measuredAt``.  Only
 its first JSON value counts; text after it is ignored, a bare ``null`` counts
 as an object without keys, keys match case-sensitively, and missing or null
-numbers read as 0 (so they pass the range rules).
+numbers read as 0 (so they pass the range rules).  With ``strict`` they stay
+null and fail their range rule.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ READING_FIELDS = ["sensorId", "zoneId", "soilMoisturePercent", "soilTemperatureC
 DECODED_COLUMNS = ["sensor_id", "zone_id", "soil_moisture_percent", "soil_temperature_celsius", "measured_at"]
 
 
-def _decode_struct(body: Column) -> Column:
+def _decode_struct(body: Column, strict: bool = False) -> Column:
     """Decode one body into a struct: decode reason plus typed values."""
+    missing = F.lit(None if strict else 0.0).cast("double")
+
     def typed(j):
         sid, zid, moist, temp, when = (j[f] for f in READING_FIELDS)
         decoded = j.isNotNull() & j["_corrupt_record"].isNull()
@@ -32,13 +35,13 @@ def _decode_struct(body: Column) -> Column:
             F.coalesce(decoded & types_ok, F.lit(False)).alias("ok"),
             F.coalesce(J.as_string(sid), F.lit("")).alias("sid"),
             F.coalesce(J.as_string(zid), F.lit("")).alias("zid"),
-            F.coalesce(J.as_double(moist), F.lit(0.0)).alias("m"),
-            F.coalesce(J.as_double(temp), F.lit(0.0)).alias("t"),
+            F.coalesce(J.as_double(moist), missing).alias("m"),
+            F.coalesce(J.as_double(temp), missing).alias("t"),
             parse_rfc3339(J.as_string(when)).alias("at"))
         return J.let(values, _finish)
 
     empty = F.struct(F.lit(True).alias("ok"), F.lit("").alias("sid"), F.lit("").alias("zid"),
-                     F.lit(0.0).alias("m"), F.lit(0.0).alias("t"), F.lit(None).cast("timestamp").alias("at"))
+                     missing.alias("m"), missing.alias("t"), F.lit(None).cast("timestamp").alias("at"))
     invalid = F.struct(F.lit(C.INVALID_JSON).alias("reason"), *[F.lit(None).cast(t).alias(c) for c, t in
                        (("sid", "string"), ("zid", "string"), ("m", "double"), ("t", "double"), ("at", "timestamp"))])
     # A bare null decodes as an object without keys; anything that does not
@@ -49,7 +52,9 @@ def _decode_struct(body: Column) -> Column:
 
 
 def _finish(v):
-    finite = ~F.isnan(v["m"]) & ~F.isnan(v["t"]) & (F.abs(v["m"]) < float("inf")) & (F.abs(v["t"]) < float("inf"))
+    finite = F.lit(True)
+    for number in (v["m"], v["t"]):
+        finite = finite & F.coalesce(~F.isnan(number) & (F.abs(number) < float("inf")), F.lit(True))
     reason = (F.when(~(v["ok"] & finite), F.lit(C.INVALID_JSON))
               .when(v["at"].isNull(), F.lit(C.INVALID_TIMESTAMP)))
     return F.struct(reason.alias("reason"), v["sid"].alias("sid"), v["zid"].alias("zid"), v["m"].alias("m"),
@@ -85,9 +90,9 @@ def reading_rule_reason(sensor_id, zone_id, moisture, temperature):
     """
     return (F.when(sensor_id == "", F.lit(C.MISSING_SENSOR_ID))
             .when(zone_id == "", F.lit(C.MISSING_ZONE_ID))
-            .when(F.isnan(moisture) | ~moisture.between(C.MOISTURE_MIN, C.MOISTURE_MAX),
+            .when(moisture.isNull() | F.isnan(moisture) | ~moisture.between(C.MOISTURE_MIN, C.MOISTURE_MAX),
                   F.lit(C.MOISTURE_OUT_OF_RANGE))
-            .when(F.isnan(temperature) | ~temperature.between(C.TEMPERATURE_MIN, C.TEMPERATURE_MAX),
+            .when(temperature.isNull() | F.isnan(temperature) | ~temperature.between(C.TEMPERATURE_MIN, C.TEMPERATURE_MAX),
                   F.lit(C.TEMPERATURE_IMPLAUSIBLE)))
 
 
@@ -105,13 +110,13 @@ def validate_readings(decoded: DataFrame) -> DataFrame:
     )
 
 
-def validate_posts(posts: DataFrame, body_col: str = "body") -> DataFrame:
+def validate_posts(posts: DataFrame, body_col: str = "body", strict: bool = False) -> DataFrame:
     """Decode and validate posts: one row per post with ``accepted`` and ``reason``.
 
     Decoding and the rules are evaluated in one bound expression, so a later
     filter on ``accepted`` carries one copy of the parser, not one per column.
     """
-    staged = posts.select("*", J.let(_decode_struct(F.col(body_col)), _judged).alias("_v"))
+    staged = posts.select("*", J.let(_decode_struct(F.col(body_col), strict), _judged).alias("_v"))
     v = F.col("_v")
     dec_ok = v["decode_reason"].isNull()
     return staged.select(
@@ -129,7 +134,7 @@ def _judged(d):
                     d["zid"].alias("zid"), d["m"].alias("m"), d["t"].alias("t"), d["at"].alias("at"))
 
 
-def accepted_posts(posts: DataFrame, body_col: str = "body") -> DataFrame:
+def accepted_posts(posts: DataFrame, body_col: str = "body", strict: bool = False) -> DataFrame:
     """Accepted readings of raw posts, decoded and judged in a single pass.
 
     The judged struct is filtered inside a generator (``inline`` of a 0/1
@@ -137,7 +142,7 @@ def accepted_posts(posts: DataFrame, body_col: str = "body") -> DataFrame:
     pushed below an earlier repartition as a separate, second evaluation.
     """
     keep = [c for c in posts.columns if c != body_col]
-    judged = J.let(_decode_struct(F.col(body_col)), _judged)
+    judged = J.let(_decode_struct(F.col(body_col), strict), _judged)
     one = F.filter(F.array(judged), lambda x: x["reason"].isNull())
     rows = posts.select(*keep, F.inline(one))
     return rows.select(*keep, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),

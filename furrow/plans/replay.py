@@ -34,10 +34,13 @@ def run_csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_replay_sensor_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           start: str = RP.DEFAULT_START,
-                          interval_seconds: float = RP.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
-    """Backfill loaded files as reading events; failed files are reported, not replayed."""
+                          interval_seconds: float = RP.DEFAULT_INTERVAL_SECONDS,
+                          csv_path: str | None = None) -> DataFrame:
+    """Backfill loaded files as reading events; failed files are reported, not replayed.
+
+    ``csv_path`` names raw CSV files to replay instead of the landed table of lines."""
     out = job_dir(spark, "replay_sensor_csv", out_dir, tables_dir)
-    src = lines(spark, tables_dir)
+    src = CSV.read_replay_files(configure(spark), csv_path) if csv_path else lines(spark, tables_dir)
     sinks.write_table(CSV.file_status(src), f"{out}/file_status")
     rows = RP.replay_readings(RP.group_ticks(CSV.scan_sensor_csv(src), start, interval_seconds))
     table = sinks.write_table(rows, f"{out}/replayed")

@@ -23,7 +23,7 @@ from furrow.operators import readings as R
 from furrow.session import configure
 from furrow.sources import tables as T
 from furrow.streaming.decisions import stream_zone_windows, zone_events
-from furrow.streaming.jobs import latest_per_key, read_landed
+from furrow.streaming.jobs import FILES_PER_TRIGGER, current_version, read_landed, replace_rows
 
 
 def _events(spark, posts_landing, replies_landing, zones, max_files_per_trigger):
@@ -35,9 +35,9 @@ def _events(spark, posts_landing, replies_landing, zones, max_files_per_trigger)
     return zone_events(readings, forecasts)
 
 
-def zone_board_streams(spark: SparkSession, posts_landing: str, replies_landing: str, zones: DataFrame,
-                       out_dir: str, delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
-                       slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = 1,
+def zone_board_streams(spark: SparkSession, posts_landing: str | DataFrame, replies_landing: str | DataFrame,
+                       zones: DataFrame, out_dir: str, delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                       slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = FILES_PER_TRIGGER,
                        available_now: bool = True) -> list[StreamingQuery]:
     configure(spark)
     windows = stream_zone_windows(_events(spark, posts_landing, replies_landing, zones, max_files_per_trigger),
@@ -45,10 +45,11 @@ def zone_board_streams(spark: SparkSession, posts_landing: str, replies_landing:
 
     def decided(batch: DataFrame, batch_id: int) -> None:
         d = D.decide_irrigation(batch)
-        (d.groupBy("zone_id").agg(F.max_by(F.struct(F.col("tick").alias("last_tick"),
+        last = (d.groupBy("zone_id").agg(F.max_by(F.struct(F.col("tick").alias("last_tick"),
                                                     F.col("avg_soil_moisture_percent").alias("last_avg"),
                                                     F.col("decision").alias("last_decision")), "tick").alias("d"))
-         .select("zone_id", "d.*").write.mode("overwrite").parquet(f"{out_dir}/decided/batch_id={batch_id}"))
+                .select("zone_id", "d.*"))
+        replace_rows(last, f"{out_dir}/decided", batch_id, "zone_id")
 
     events = _events(spark, posts_landing, replies_landing, zones, max_files_per_trigger)
     is_f = F.col("is_forecast")
@@ -59,7 +60,7 @@ def zone_board_streams(spark: SparkSession, posts_landing: str, replies_landing:
                    F.max(F.when(is_f, F.struct("ts", "response_id"))).alias("forecast_order")))
 
     def upsert_latest(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/latest/batch_id={batch_id}")
+        replace_rows(batch, f"{out_dir}/latest", batch_id, "zone_id")
 
     queries = []
     for stream, fn, mode, name in ((windows, decided, "append", "decided"), (latest, upsert_latest, "update", "latest")):
@@ -71,8 +72,8 @@ def zone_board_streams(spark: SparkSession, posts_landing: str, replies_landing:
 
 
 def read_board(spark: SparkSession, out_dir: str, zones: DataFrame) -> DataFrame:
-    decided = latest_per_key(spark, f"{out_dir}/decided", ["zone_id"])
-    latest = latest_per_key(spark, f"{out_dir}/latest", ["zone_id"])
+    decided = current_version(spark, f"{out_dir}/decided")
+    latest = current_version(spark, f"{out_dir}/latest")
     return (zones.join(latest, "zone_id", "left").join(decided, "zone_id", "left")
             .select("zone_id", "last_reading_at", "last_tick", "last_avg", "last_decision",
                     F.coalesce("rain_probability_percent", F.lit(0)).cast("int").alias("rain_probability_percent"),

@@ -29,7 +29,7 @@ from furrow.operators.windows import MOISTURE_SCALE
 from furrow.session import configure
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
-from furrow.streaming.jobs import read_landed
+from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed
 
 EVENTS = ("zone_id string, ts timestamp, is_limit boolean, units long, lim_from long, lim_part int, "
           "lim_off long, lim_min double, lim_max double, lim_event string")
@@ -153,9 +153,9 @@ def breach_state_fn(size_seconds: int, slide_seconds: int):
     return step
 
 
-def sla_breaches_stream(spark: SparkSession, posts_landing: str, topic_landing: str, out_dir: str,
+def sla_breaches_stream(spark: SparkSession, posts_landing: str | DataFrame, topic_landing: str | DataFrame, out_dir: str,
                         delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
-                        slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = 1,
+                        slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = FILES_PER_TRIGGER,
                         available_now: bool = True) -> StreamingQuery:
     from furrow.plans.lifecycle import sla_alert_events
     configure(spark)

@@ -24,7 +24,7 @@ from furrow.operators import envelopes as E
 from furrow.session import configure
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
-from furrow.streaming.jobs import read_landed
+from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed
 
 CYCLE_EVENT_SCHEMA = ("cycle_id string, record_time timestamp, is_finish boolean, zone_id string, "
                       "correlation_id string, at timestamp, reported long, partition int, offset long")
@@ -91,12 +91,13 @@ def cycle_state_fn(bound_ms: int):
     return step
 
 
-def irrigation_cycles_stream(spark: SparkSession, landing_dir: str, out_dir: str, bound: str = "6 hours",
+def irrigation_cycles_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str, bound: str = "6 hours",
                              bound_ms: int = 6 * 3600 * 1000,
-                             max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                             max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     configure(spark)
     raw = read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger)
-    events = cycle_events(E.parse_events(as_records(raw.filter(F.col("topic") == C.TOPIC_IRRIGATION)).withWatermark("record_time", bound)))
+    records = as_records(raw.filter(F.col("topic") == C.TOPIC_IRRIGATION)).withWatermark("record_time", bound)
+    events = cycle_events(E.parse_events(records))
     cycles = (events.groupBy("cycle_id")
               .applyInPandasWithState(cycle_state_fn(bound_ms), CYCLE_SCHEMA, STATE_SCHEMA, "update",
                                       GroupStateTimeout.EventTimeTimeout))

@@ -36,7 +36,7 @@ from furrow.operators import readings as R
 from furrow.operators.windows import MOISTURE_SCALE
 from furrow.session import configure
 from furrow.sources import tables as T
-from furrow.streaming.jobs import read_landed
+from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed
 
 EVENT_SCHEMA = ("zone_id string, ts timestamp, is_forecast boolean, units long, "
                 "response_id long, rain int")
@@ -126,9 +126,9 @@ def stream_zone_windows(events: DataFrame, delay: str, size_seconds: int, slide_
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
-def decide_zones_stream(spark: SparkSession, posts_landing: str, replies_landing: str, zones: DataFrame,
-                        out_dir: str, delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
-                        slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = 1,
+def decide_zones_stream(spark: SparkSession, posts_landing: str | DataFrame, replies_landing: str | DataFrame,
+                        zones: DataFrame, out_dir: str, delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                        slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = FILES_PER_TRIGGER,
                         available_now: bool = True) -> StreamingQuery:
     """Stream posts and replies to published decision events, one per zone and tick."""
     configure(spark)

@@ -20,20 +20,27 @@ from furrow.sources import tables as T
 from furrow.sources.topics import as_records
 
 
-def read_landed(spark: SparkSession, landing_dir: str, schema: str, max_files_per_trigger: int = 1,
-                max_bytes_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files landing in a folder, oldest first.
+# Landed files that one micro-batch takes at most; a job that was down catches up in steps of this size.
+FILES_PER_TRIGGER = 1000
 
-    Each micro-batch takes at most ``max_files_per_trigger`` files, or, when
-    ``max_bytes_per_trigger`` is given, files up to about that many bytes;
-    landed files of bounded size thereby bound the rows per batch.
+
+def read_landed(spark: SparkSession, source: str | DataFrame, schema: str,
+                max_files_per_trigger: int = FILES_PER_TRIGGER, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream the parquet files landing in a folder, oldest first, or any streaming source.
+
+    ``source`` is the folder, or a streaming DataFrame with the same columns, such as
+    topics read by ``sources.topics.read_kafka(..., stream=True)``.  Each micro-batch
+    takes at most ``max_files_per_trigger`` files, or, when ``max_bytes_per_trigger``
+    is given, files up to about that many bytes.
     """
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     else:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(source)
 
 
 def _batch_writer(outputs):
@@ -61,18 +68,38 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], before_batch: int | None = None) -> DataFrame:
-    """The keyed table an upsert stream maintains: per key, the row of the latest batch."""
+def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The keyed table that a log of changed rows stands for: per key, the row of the latest batch."""
     df = spark.read.parquet(path)
-    if before_batch is not None:
-        df = df.filter(F.col("batch_id") < before_batch)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
             .select(*keys, *[F.col("r." + c).alias(c) for c in cols]))
 
 
-def ingest_readings_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                           max_files_per_trigger: int = 1, available_now: bool = True,
+def replace_rows(changes: DataFrame, path: str, batch_id: int, key: str) -> None:
+    """Write a new version of a keyed table: the changed rows, and the others of the version before.
+
+    For tables with a row per zone.  A batch reads one earlier version, not the whole
+    history, and a batch that runs again starts from the same one.
+    """
+    changes = changes.persist()
+    table = changes
+    if batch_id > 0:
+        before = changes.sparkSession.read.parquet(f"{path}/batch_id={batch_id - 1}")
+        table = changes.unionByName(before.join(changes.select(key), key, "left_anti"))
+    table.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    changes.unpersist()
+
+
+def current_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table kept by ``replace_rows``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
+def ingest_readings_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str,
+                           max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
                            max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Posts -> reading events and quarantine, stateless, exactly once per post."""
     configure(spark)
@@ -83,8 +110,8 @@ def ingest_readings_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     return _start(validated, fn, f"{out_dir}/checkpoint", available_now)
 
 
-def ingest_forecasts_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str,
-                            max_files_per_trigger: int = 1, available_now: bool = True,
+def ingest_forecasts_stream(spark: SparkSession, landing_dir: str | DataFrame, zones: DataFrame, out_dir: str,
+                            max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
                             hours_requested: int = C.DEFAULT_FORECAST_HOURS) -> StreamingQuery:
     """Weather replies -> forecast events of monitored zones (stream-static join) and quarantine."""
     configure(spark)
@@ -133,8 +160,8 @@ def _once(outputs, keys: list[str], day: Column, out_dir: str):
     return step
 
 
-def approve_decisions_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str,
-                             max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+def approve_decisions_stream(spark: SparkSession, landing_dir: str | DataFrame, zones: DataFrame, out_dir: str,
+                             max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Decision records -> Started/Rejected events against the static zone table."""
     configure(spark)
     raw = read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger)
@@ -155,8 +182,8 @@ def approve_decisions_stream(spark: SparkSession, landing_dir: str, zones: DataF
     return _start(recs, fn, f"{out_dir}/checkpoint", available_now)
 
 
-def archive_topic_log_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                             max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+def archive_topic_log_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str,
+                             max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
     """Archive each record once, however late, as files partitioned by batch, topic and UTC day."""
     configure(spark)
     records = as_records(read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger))
@@ -170,7 +197,7 @@ def archive_topic_log_stream(spark: SparkSession, landing_dir: str, out_dir: str
     return _start(records, archive, f"{out_dir}/checkpoint", available_now)
 
 
-def dedupe_events_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = 1,
+def dedupe_events_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER,
                          available_now: bool = True) -> StreamingQuery:
     """Drop redelivered events: of each event id, the first copy to arrive is kept."""
     configure(spark)
@@ -181,8 +208,8 @@ def dedupe_events_stream(spark: SparkSession, landing_dir: str, out_dir: str, ma
     return _start(parsed, fn, f"{out_dir}/checkpoint", available_now)
 
 
-def ingest_quality_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                                 max_files_per_trigger: int = 1, available_now: bool = True,
+def ingest_quality_counts_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str,
+                                 max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
                                  delay: str = "10 minutes") -> StreamingQuery:
     """Running posts per arrival hour and outcome; each batch upserts the hours it changed."""
     configure(spark)
@@ -199,28 +226,19 @@ def ingest_quality_counts_stream(spark: SparkSession, landing_dir: str, out_dir:
     return writer.start()
 
 
-def latest_forecast_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str,
-                           max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Keep the latest forecast per zone; each batch upserts the zones whose forecast advanced."""
+def latest_forecast_stream(spark: SparkSession, landing_dir: str | DataFrame, zones: DataFrame, out_dir: str,
+                           max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest forecast per zone; each batch writes a new version of that table."""
     configure(spark)
     replies = read_landed(spark, landing_dir, T.WEATHER_RESPONSES, max_files_per_trigger)
     summary = FC.forecast_summary(FC.decode_forecasts(replies))
     path = f"{out_dir}/latest"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        events = FC.zone_forecast_events(batch, zones)
-        candidates = FC.latest_forecast(events)
-        newer = candidates
-        if path_exists(spark, path):
-            # A replayed batch compares against earlier batches only.
-            current = latest_per_key(spark, path, ["zone_id"], before_batch=batch_id)
-            newer = (candidates.alias("n").join(current.alias("c"), "zone_id", "left")
-                     .filter(F.col("c.occurred_at").isNull()
-                             | (F.col("n.occurred_at") > F.col("c.occurred_at"))
-                             | ((F.col("n.occurred_at") == F.col("c.occurred_at"))
-                                & (F.col("n.response_id") > F.col("c.response_id"))))
-                     .select("zone_id", *[F.col("n." + c) for c in candidates.columns if c != "zone_id"]))
-        newer.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        found = FC.latest_forecast(FC.zone_forecast_events(batch, zones))
+        if batch_id > 0:
+            found = FC.latest_forecast(found.unionByName(spark.read.parquet(f"{path}/batch_id={batch_id - 1}")))
+        found.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = summary.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")

@@ -27,5 +27,4 @@ def test_batch_plan_shape(spark, data_dir, job):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     df = ingest.run_validate_readings(spark, os.path.join(data_dir, "sf0.001")).select("post_id", "accepted")
     plan = plan_text(df)
-    assert "ReadSchema: struct<post_id:bigint,body:string>" in plan or "post_id" in plan
-    assert "received_at:timestamp" not in plan.split("ReadSchema")[1].split("\n")[0]
+    assert "ReadSchema: struct<post_id:bigint,body:string>" in plan
