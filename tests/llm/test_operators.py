@@ -95,6 +95,30 @@ def test_near_copies_form_components(docs, odd, out_dir):
     assert near_dedup.components(docs.limit(0), f"{out_dir}/c").count() == 0
 
 
+def test_large_groups_of_near_copies_stay_whole(spark, out_dir):
+    """In each group one copy is similar enough to few of the others only, and shares no small bucket with them."""
+    texts = {}
+    for seed in (5, 6, 11):
+        words = prose(seed, 204).split()
+        for i, cut in enumerate([*(k % 5 for k in range(48)), 10, 34]):
+            texts[100 * seed + i] = " ".join(words[:len(words) - cut]) + f" end{i}"
+    sets, group = {i: shingle_set(t) for i, t in texts.items()}, {i: i for i in texts}
+    for a in texts:
+        for b in texts:
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group = {k: new if v == old else v for k, v in group.items()}
+    found = near_dedup.components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), out_dir)
+    assert {i: r.component_id for i, r in by_id(found).items()} == group
+
+
+def test_bands_fit_the_threshold():
+    assert near_dedup.layout(85) == (48, 10)
+    for percent in (50, 80, 95, 100):
+        count, rows = near_dedup.layout(percent)
+        assert (1 - (percent / 100) ** rows) ** count <= near_dedup.MISSED
+
+
 def test_sketches_fill_and_estimate_similarity():
     draw = np.random.default_rng(4)
     pool = draw.integers(0, 2 ** 63, 1200).astype(np.uint64)
