@@ -29,7 +29,23 @@ _EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Length of an account number by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> re.Pattern:
+    """Account numbers in groups of four: of the country's length, or of any where none is known."""
+    known = [f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + f" ?[A-Z0-9]{{{n % 4}}}" * (n % 4 > 0)
+             for n, codes in _IBAN_LENGTHS.items()]
+    other = f"(?!{'|'.join(_IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return re.compile(rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})\b")
+
+
+_IBAN = _iban_pattern()
 _SSN = re.compile(r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b")
 
 _FOR = {"iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.I),
@@ -73,12 +89,22 @@ def matches(pattern: re.Pattern, valid: Callable[[str], bool]) -> Callable[[str]
     return lambda text: (m.span() for m in pattern.finditer(text) if valid(m[0]))
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers; after an invalid one the search goes on inside it, where a valid one may begin."""
+    found = _IBAN.search(text)
+    while found:
+        valid = mod_97(found[0])
+        if valid:
+            yield found.span()
+        found = _IBAN.search(text, found.end() if valid else found.start() + 1)
+
+
 FINDERS = {
     "email": emails,
     "ip": matches(_IP, lambda x: all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in x.split("."))),
     "card": matches(_CARD, lambda x: 16 <= len(d := digits(x)) <= 19 and luhn(d)),
     "phone": matches(_PHONE, lambda x: 8 <= len(digits(x)) <= 15),
-    "iban": matches(_IBAN, mod_97),
+    "iban": ibans,
     "ssn": matches(_SSN, lambda x: True),
 }
 

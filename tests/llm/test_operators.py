@@ -245,6 +245,13 @@ def test_personal_data(docs, odd):
     assert pii.find_spans(odd).count() == len(TEXTS) + 3 and pii.find_spans(docs.limit(0)).count() == 0
 
 
+def test_account_numbers_end_at_their_country_length():
+    belgian, spanish, german = "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000"  # examples, no real accounts
+    for text, wanted in ((f"IBAN {belgian} BIC GKCCBEBB", [belgian]), (f"{spanish} 2024", [spanish]), (f"{belgian} {german} A", [belgian, german]),
+                         (f"BE68 5390 {belgian}", [belgian]), (f"{belgian[:-1]}5 BIC", []), (f"{german}0", [])):
+        assert [text[s["start"]:s["end"]] for s in pii.find(text) if s["kind"] == "iban"] == wanted
+
+
 def test_classifier_on_held_out_rows(spark, odd):
     good = [(i, prose(i, 60), 1) for i in range(150)]
     bad = [(1000 + i, " ".join(w + "$$$" for w in prose(i, 40).split()), 0) for i in range(25)]
