@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from furrow.llm import bpe, common, decontaminate, exact_dedup, near_dedup, quality
 
+# Documents of which this share of all shingles is common are near copies.
+NEAR_PERCENT = 80
+
 
 def dropped(docs: DataFrame, decisions: DataFrame, kept) -> DataFrame:
     """The documents without those whose decision is not to keep them."""
@@ -32,7 +35,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return dropped(docs, near_dedup.components(docs, common.new_dir(spark, "pipeline-near")), F.col("kept"))
+    found = near_dedup.components(docs, common.new_dir(spark, "pipeline-near"), percent=NEAR_PERCENT)
+    return dropped(docs, found, F.col("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -294,6 +294,13 @@ def test_pipeline_keeps_clean_distinct_documents(spark, out_dir):
     assert bpe.decode(np.frombuffer(found[50].ids, "<u4"), table).decode() == clean[1]
 
 
+def test_pipeline_drops_copies_from_80_percent(spark, out_dir):
+    words = prose(21, 204).split()  # 200 shingles
+    rows = [(i, " ".join(words[:204 - cut])) for i, cut in ((1, 0), (2, 36))] + [(3, prose(22, 204))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, out_dir).collect()} == {1, 3}
+
+
 def test_files_appear_whole(tmp_path):
     with pytest.raises(RuntimeError), files.new_file(f"{tmp_path}/x/y") as out:
         out.write(b"half")
