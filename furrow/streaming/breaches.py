@@ -29,13 +29,14 @@ from furrow.operators.windows import MOISTURE_SCALE
 from furrow.session import configure
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
+from furrow.streaming.decisions import join_sums, split_sums, tick_sums
 from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed
 
 EVENTS = ("zone_id string, ts timestamp, is_limit boolean, units long, lim_from long, lim_part int, "
           "lim_off long, lim_min double, lim_max double, lim_event string")
 ALERTS = ("zone_id string, breached_since timestamp, last_tick timestamp, direction string, metric string, "
           "observed_value double, threshold_value double, ticks long")
-STATE = ("ticks array<long>, sums array<long>, counts array<long>, "
+STATE = ("ticks array<long>, wholes array<long>, rests array<long>, counts array<long>, "
          "l_from array<long>, l_part array<int>, l_off array<long>, l_min array<double>, l_max array<double>, "
          "l_event array<string>, r_dir string, r_event string, r_since long, r_last long, r_obs double, "
          "r_thr double, r_n long")
@@ -85,11 +86,11 @@ def breach_state_fn(size_seconds: int, slide_seconds: int):
         zone = key[0]
         if state.exists:
             st = state.get
-            acc = dict(zip(st[0] or [], zip(st[1] or [], st[2] or [])))
+            acc = dict(zip(st[0] or [], zip(join_sums(st[1], st[2]), st[3] or [])))
             limits = {}
-            for f, p, o, lo, hi, e in zip(st[3] or [], st[4] or [], st[5] or [], st[6] or [], st[7] or [], st[8] or []):
+            for f, p, o, lo, hi, e in zip(st[4] or [], st[5] or [], st[6] or [], st[7] or [], st[8] or [], st[9] or []):
                 limits[e] = (f, p, o, lo, hi, e)
-            run = tuple(st[9:16]) if st[9] is not None else None
+            run = tuple(st[10:17]) if st[10] is not None else None
         else:
             acc, limits, run = {}, {}, None
         if not state.hasTimedOut:
@@ -103,10 +104,9 @@ def breach_state_fn(size_seconds: int, slide_seconds: int):
                     n = (last - first) // slide_us + 1
                     idx = np.repeat(np.arange(len(rt)), n)
                     tick = first[idx] + (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * slide_us
-                    g = pd.DataFrame({"tick": tick, "u": ru[idx], "c": 1}).groupby("tick").sum()
-                    for t, (u, c) in zip(g.index.to_numpy(), g[["u", "c"]].to_numpy()):
-                        s0, c0 = acc.get(int(t), (0, 0))
-                        acc[int(t)] = (s0 + int(u), c0 + int(c))
+                    for t, u, c in tick_sums(tick, ru[idx]):
+                        s0, c0 = acc.get(t, (0, 0))
+                        acc[t] = (s0 + u, c0 + c)
                 for r in pdf[lim].itertuples(index=False):
                     if r.lim_event not in limits:
                         limits[r.lim_event] = (int(r.lim_from), int(r.lim_part), int(r.lim_off),
@@ -141,7 +141,7 @@ def breach_state_fn(size_seconds: int, slide_seconds: int):
         keep = older[-1:] + [lm for lm in ordered if lm[0] > wm]
         cols = list(zip(*keep)) if keep else [[] for _ in range(6)]
         r = run if run is not None else (None,) * 7
-        state.update((open_ticks, [acc[t][0] for t in open_ticks], [acc[t][1] for t in open_ticks],
+        state.update((open_ticks, *split_sums([acc[t][0] for t in open_ticks]), [acc[t][1] for t in open_ticks],
                       list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), list(cols[4]), list(cols[5]),
                       *r))
         wakes = ([open_ticks[0]] if open_ticks else []) + ([run[3] + slide_us] if run is not None else [])

@@ -42,7 +42,7 @@ EVENT_SCHEMA = ("zone_id string, ts timestamp, is_forecast boolean, units long,
                 "response_id long, rain int")
 WINDOW_SCHEMA = ("zone_id string, tick timestamp, avg_soil_moisture_percent double, reading_count long, "
                  "rain_probability_percent int, has_forecast boolean")
-STATE_SCHEMA = ("ticks array<long>, sums array<long>, counts array<long>, "
+STATE_SCHEMA = ("ticks array<long>, wholes array<long>, rests array<long>, counts array<long>, "
                 "base_ts long, base_id long, base_rain int, "
                 "pend_ts array<long>, pend_id array<long>, pend_rain array<int>")
 MICRO = 1_000_000
@@ -59,13 +59,31 @@ def zone_events(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     return r.unionByName(f)
 
 
+def split_sums(sums: list[int]) -> tuple[list[int], list[int]]:
+    """Sums of moisture units, which may exceed 64 bits, as whole percents and the units left over."""
+    return [s // MOISTURE_SCALE for s in sums], [s % MOISTURE_SCALE for s in sums]
+
+
+def join_sums(wholes: list[int] | None, rests: list[int] | None) -> list[int]:
+    """The sums that ``split_sums`` split."""
+    return [int(w) * MOISTURE_SCALE + int(r) for w, r in zip(wholes or [], rests or [])]
+
+
+def tick_sums(ticks: np.ndarray, units: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Per tick the exact sum and number of its readings' moisture units."""
+    # Half-size digits leave room for 2 ** 31 readings in a 64-bit sum.
+    g = pd.DataFrame({"tick": ticks, "high": units >> 32, "low": units & 0xFFFFFFFF, "c": 1}).groupby("tick").sum()
+    for t, high, low, c in zip(g.index.tolist(), g["high"].tolist(), g["low"].tolist(), g["c"].tolist()):
+        yield t, (high << 32) + low, c
+
+
 def window_state_fn(size_seconds: int, slide_seconds: int):
     size_us, slide_us = size_seconds * MICRO, slide_seconds * MICRO
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            (ticks, sums, counts, base_ts, base_id, base_rain, pend_ts, pend_id, pend_rain) = state.get
-            acc = dict(zip(ticks or [], zip(sums or [], counts or [])))
+            (ticks, wholes, rests, counts, base_ts, base_id, base_rain, pend_ts, pend_id, pend_rain) = state.get
+            acc = dict(zip(ticks or [], zip(join_sums(wholes, rests), counts or [])))
             pending = list(zip(pend_ts or [], pend_id or [], pend_rain or []))
             base = (base_ts, base_id, base_rain) if base_ts is not None else None
         else:
@@ -83,10 +101,9 @@ def window_state_fn(size_seconds: int, slide_seconds: int):
                     idx = np.repeat(np.arange(len(rt)), n)
                     offs = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                     tick = first[idx] + offs * slide_us
-                    g = pd.DataFrame({"tick": tick, "u": ru[idx], "c": 1}).groupby("tick").sum()
-                    for t, (u, c) in zip(g.index.to_numpy(), g[["u", "c"]].to_numpy()):
-                        s0, c0 = acc.get(int(t), (0, 0))
-                        acc[int(t)] = (s0 + int(u), c0 + int(c))
+                    for t, u, c in tick_sums(tick, ru[idx]):
+                        s0, c0 = acc.get(t, (0, 0))
+                        acc[t] = (s0 + u, c0 + c)
                 for t, rid, rain in zip(ts[fc], pdf["response_id"].to_numpy()[fc], pdf["rain"].to_numpy()[fc]):
                     pending.append((int(t), int(rid), int(rain)))
         watermark_us = state.getCurrentWatermarkMs() * 1000
@@ -103,7 +120,7 @@ def window_state_fn(size_seconds: int, slide_seconds: int):
                          base[2] if base else 0, base is not None))
         open_ticks = sorted(acc)
         if open_ticks or pending or base is not None:
-            state.update((open_ticks, [acc[t][0] for t in open_ticks], [acc[t][1] for t in open_ticks],
+            state.update((open_ticks, *split_sums([acc[t][0] for t in open_ticks]), [acc[t][1] for t in open_ticks],
                           base[0] if base else None, base[1] if base else None, base[2] if base else None,
                           [p[0] for p in pending], [p[1] for p in pending], [p[2] for p in pending]))
             if open_ticks:
