@@ -47,9 +47,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id, token ids (little-endian unsigned 32-bit) and their number."""
-    coded = bpe.encode_documents(docs, bpe.default_tokenizer())
-    return coded.select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"))
+    """doc_id, token ids (little-endian unsigned 32-bit), their number and the hash of the bytes they decode to."""
+    tokenizer = bpe.default_tokenizer()
+    coded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    return coded.select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -301,6 +301,11 @@ def test_pipeline_drops_copies_from_80_percent(spark, out_dir):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, out_dir).collect()} == {1, 3}
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs, out_dir):
+    found = by_id(corpus_pipeline.encode(spark, docs, out_dir))
+    assert {i: r.decoded_sha256 for i, r in found.items()} == {i: hashlib.sha256(data(i)).hexdigest() for i in TEXTS}
+
+
 def test_files_appear_whole(tmp_path):
     with pytest.raises(RuntimeError), files.new_file(f"{tmp_path}/x/y") as out:
         out.write(b"half")
