@@ -105,8 +105,8 @@ def zone_sla_limits(events: DataFrame) -> DataFrame:
                         "partition", "offset")
 
 
-def sla_breaches(windows: DataFrame, limits: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
-    """One alert per unbroken run of windows beyond the same limit in the same direction."""
+def breach_runs(windows: DataFrame, limits: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Unbroken runs of windows beyond the same limit, named by its event id, in the same direction."""
     with_limit = asof_latest(
         windows, "tick", limits.repartition("zone_id"), "valid_from", ["partition", "offset"],
         {"lim_min": "min_soil_moisture_percent", "lim_max": "max_soil_moisture_percent",
@@ -129,9 +129,15 @@ def sla_breaches(windows: DataFrame, limits: DataFrame, slide_seconds: int = C.W
             .agg(F.min("tick").alias("breached_since"), F.max("tick").alias("last_tick"),
                  F.first("direction").alias("direction"),
                  F.min_by("avg_soil_moisture_percent", "tick").alias("observed_value"),
-                 F.first("threshold").alias("threshold_value"), F.count(F.lit(1)).alias("ticks"))
+                 F.first("threshold").alias("threshold_value"), F.count(F.lit(1)).alias("ticks"),
+                 F.first("lim_event").alias("limit_event"))
             .select("zone_id", "breached_since", "last_tick", "direction",
-                    F.lit("SOIL_MOISTURE").alias("metric"), "observed_value", "threshold_value", "ticks"))
+                    F.lit("SOIL_MOISTURE").alias("metric"), "observed_value", "threshold_value", "ticks", "limit_event"))
+
+
+def sla_breaches(windows: DataFrame, limits: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """One alert per unbroken run of windows beyond the same limit in the same direction."""
+    return breach_runs(windows, limits, slide_seconds).drop("limit_event")
 
 
 def irrigation_cycles(events: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def irrigation_cycles(events: DataFrame) -> DataFrame:
                .filter(F.col("cycle_id").isNotNull()))
     first_start = (started.groupBy("cycle_id")
                    .agg(F.min_by(F.struct("zone_id", "correlation_id", "started_at"),
-                                 F.struct("started_at", "partition", "offset")).alias("s"))
+                                 F.struct(F.col("started_at").isNull(), "started_at", "partition", "offset")).alias("s"))
                    .select("cycle_id", "s.zone_id", "s.correlation_id", "s.started_at"))
     dur = J.field(_payload(), "durationSeconds")
     finished = (_with_payload(events.filter(F.col("event_type") == C.FINISHED))

@@ -36,11 +36,11 @@ def exact_mean(units_sum: Column, count: Column) -> Column:
     return units_sum.cast("double") / (count.cast("double") * F.lit(float(MOISTURE_SCALE)))
 
 
-def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
-                          size_seconds: int = C.WINDOW_SIZE_SECONDS,
-                          slide_seconds: int = C.WINDOW_SLIDE_SECONDS,
-                          zone_col: str = "zone_id", value_col: str = "soil_moisture_percent") -> DataFrame:
-    """One row per zone and tick with a non-empty closed window: mean and count."""
+def pane_sums(readings: DataFrame, time_col: str = "received_at", size_seconds: int = C.WINDOW_SIZE_SECONDS,
+              slide_seconds: int = C.WINDOW_SLIDE_SECONDS, zone_col: str = "zone_id",
+              value_col: str = "soil_moisture_percent") -> DataFrame:
+    """Moisture sum ``u`` and count ``n`` of the readings that share a zone and the ticks from ``pane`` to
+    ``last_tick`` (in microseconds), the windows that hold them."""
     if size_seconds <= 0 or slide_seconds <= 0:
         raise ValueError("window size and slide must be positive")
     slide_us = slide_seconds * MICRO
@@ -50,23 +50,27 @@ def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
     # the slide at or after the reading time.
     rem = F.pmod(t, F.lit(slide_us))
     first_tick = t - rem + F.when(rem > 0, F.lit(slide_us)).otherwise(F.lit(0))
-    panes = (readings
-             .filter(F.col(time_col).isNotNull())
-             .select(F.col(zone_col).alias("zone_id"), first_tick.alias("pane"), t.alias("t"),
-                     _moisture_units(F.col(value_col)).alias("u"))
-             # Last tick whose window still holds the reading: t >= T - size.
-             .withColumn("last_tick", (F.col("t") + F.lit(size_us))
-                         - F.pmod(F.col("t") + F.lit(size_us), F.lit(slide_us)))
-             # With windows shorter than the slide, some readings lie between two windows.
+    return (readings
+            .filter(F.col(time_col).isNotNull())
+            .select(F.col(zone_col).alias("zone_id"), first_tick.alias("pane"), t.alias("t"),
+                    _moisture_units(F.col(value_col)).alias("u"))
+            # Last tick whose window still holds the reading: t >= T - size.
+            .withColumn("last_tick", (F.col("t") + F.lit(size_us))
+                        - F.pmod(F.col("t") + F.lit(size_us), F.lit(slide_us)))
+            # With windows shorter than the slide, some readings lie between two windows.
             .filter(F.col("last_tick") >= F.col("pane"))
             .groupBy("zone_id", "pane", "last_tick")
-             .agg(F.sum("u").alias("u"), F.count(F.lit(1)).alias("n")))
+            .agg(F.sum("u").alias("u"), F.count(F.lit(1)).alias("n")))
+
+
+def pane_windows(panes: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Mean and count of each zone's window at every tick that ``pane_sums`` rows reach."""
     # Pane partials are few (zones x panes); partitioning them by zone lets the
     # tick sums and a later per-zone window (the as-of forecast) run without
     # another shuffle.
     ticks = panes.repartition("zone_id").select(
         "zone_id", "u", "n",
-        F.explode(F.sequence(F.col("pane"), F.col("last_tick"), F.lit(slide_us))).alias("tick_us"))
+        F.explode(F.sequence(F.col("pane"), F.col("last_tick"), F.lit(slide_seconds * MICRO))).alias("tick_us"))
     windows = ticks.groupBy("zone_id", "tick_us").agg(F.sum("u").alias("u"), F.sum("n").alias("n"))
     return windows.select(
         "zone_id",
@@ -76,6 +80,14 @@ def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
     )
 
 
+def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
+                          size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                          slide_seconds: int = C.WINDOW_SLIDE_SECONDS,
+                          zone_col: str = "zone_id", value_col: str = "soil_moisture_percent") -> DataFrame:
+    """One row per zone and tick with a non-empty closed window: mean and count."""
+    return pane_windows(pane_sums(readings, time_col, size_seconds, slide_seconds, zone_col, value_col), slide_seconds)
+
+
 def window_mean_at(readings: DataFrame, now, size_seconds: int = C.WINDOW_SIZE_SECONDS,
                    time_col: str = "received_at") -> DataFrame:
     """Mean and count per zone over [now - size, now] (one instant)."""

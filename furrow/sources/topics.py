@@ -38,7 +38,15 @@ def as_records(raw: DataFrame) -> DataFrame:
 def scan_topic(raw: DataFrame, topics: tuple[str, ...] | list[str] = C.ALL_TOPICS) -> DataFrame:
     """One row per distinct (topic, partition, offset) of the chosen topics."""
     chosen = raw.filter(F.col("topic").isin(*topics))
-    return as_records(chosen).dropDuplicates(["topic", "partition", "offset"])
+    return drop_copies(as_records(chosen), ["topic", "partition", "offset"])
+
+
+def drop_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per value of the keys.
+
+    The columns get identities of their own: without them a later ``exceptAll`` on the result cannot be planned.
+    """
+    return rows.dropDuplicates(keys).select(*[F.col(c).alias(c) for c in rows.columns])
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],

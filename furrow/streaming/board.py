@@ -12,47 +12,35 @@ The board is the zone table joined with both, newest values only.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow import contracts as C
 from furrow.operators import decisions as D
-from furrow.operators import forecasts as FC
-from furrow.operators import readings as R
 from furrow.session import configure
-from furrow.sources import tables as T
-from furrow.streaming.decisions import stream_zone_windows, zone_events
-from furrow.streaming.jobs import FILES_PER_TRIGGER, current_version, read_landed, replace_rows
-
-
-def _events(spark, posts_landing, replies_landing, zones, max_files_per_trigger):
-    posts = read_landed(spark, posts_landing, T.READING_POSTS, max_files_per_trigger)
-    replies = read_landed(spark, replies_landing, T.WEATHER_RESPONSES, max_files_per_trigger)
-    readings = R.accepted_posts(posts)
-    forecasts = (FC.zone_forecast_events(FC.forecast_summary(FC.decode_forecasts(replies)), zones)
-                 .select("zone_id", "occurred_at", "response_id", "rain_probability_percent"))
-    return zone_events(readings, forecasts)
+from furrow.streaming.decisions import DELAY, closed_by, zone_event_stream
+from furrow.streaming.jobs import FILES_PER_TRIGGER, current_version, replace_rows
 
 
 def zone_board_streams(spark: SparkSession, posts_landing: str | DataFrame, replies_landing: str | DataFrame,
-                       zones: DataFrame, out_dir: str, delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                       zones: DataFrame, out_dir: str, delay: timedelta = DELAY, size_seconds: int = C.WINDOW_SIZE_SECONDS,
                        slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = FILES_PER_TRIGGER,
                        available_now: bool = True) -> list[StreamingQuery]:
     configure(spark)
-    windows = stream_zone_windows(_events(spark, posts_landing, replies_landing, zones, max_files_per_trigger),
-                                  delay, size_seconds, slide_seconds)
+    events = zone_event_stream(spark, posts_landing, replies_landing, zones, max_files_per_trigger)
 
     def decided(batch: DataFrame, batch_id: int) -> None:
-        d = D.decide_irrigation(batch)
+        d = D.decide_irrigation(closed_by(batch, batch_id, out_dir, delay, size_seconds, slide_seconds))
         last = (d.groupBy("zone_id").agg(F.max_by(F.struct(F.col("tick").alias("last_tick"),
                                                     F.col("avg_soil_moisture_percent").alias("last_avg"),
                                                     F.col("decision").alias("last_decision")), "tick").alias("d"))
                 .select("zone_id", "d.*"))
         replace_rows(last, f"{out_dir}/decided", batch_id, "zone_id")
 
-    events = _events(spark, posts_landing, replies_landing, zones, max_files_per_trigger)
-    is_f = F.col("is_forecast")
+    is_f = F.col("response_id").isNotNull()
     latest = (events.groupBy("zone_id")
               .agg(F.max(F.when(~is_f, F.col("ts"))).alias("last_reading_at"),
                    F.max_by(F.when(is_f, F.col("rain")), F.when(is_f, F.struct("ts", "response_id")))
@@ -63,7 +51,7 @@ def zone_board_streams(spark: SparkSession, posts_landing: str | DataFrame, repl
         replace_rows(batch, f"{out_dir}/latest", batch_id, "zone_id")
 
     queries = []
-    for stream, fn, mode, name in ((windows, decided, "append", "decided"), (latest, upsert_latest, "update", "latest")):
+    for stream, fn, mode, name in ((events, decided, "append", "decided"), (latest, upsert_latest, "update", "latest")):
         w = (stream.writeStream.outputMode(mode).foreachBatch(fn)
              .option("checkpointLocation", f"{out_dir}/checkpoint-{name}"))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")

@@ -1,180 +1,138 @@
-"""Streaming SLA breach alerts.
-
-Readings (timed by arrival) and valid SLA limit updates (timed by record
-time, applied by their occurredAt) are unioned per zone into one stateful
-function.  Its state holds the open ticks' moisture sums, the zone's limit
-history and the open breach run.  Each closed tick is judged against the
-limit in force at that tick; a run is extended by the next tick breaching the
-same limit in the same direction, and is closed (and its alert emitted) by a
-non-breaching tick, a missing tick, or a change of direction or limit.
+"""Streaming SLA breach alerts, corrected when a limit arrives late.
+
+Readings (timed by arrival) close zone windows; limit updates apply by their ``occurredAt``, whenever they
+arrive.  Each batch judges the windows that it closes, joins them to the run that was still open in
+their zone, and raises an alert for every run that has ended.
+
+A limit that applies to windows closed before it came changes what was right to raise.  The
+windows of its zone alone are then judged again: alerts that no longer hold are withdrawn, and those that
+were missing are raised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from furrow import contracts as C
 from furrow.functions import jsonx as J
 from furrow.functions.times import parse_rfc3339
 from furrow.operators import envelopes as E
+from furrow.operators import lifecycle as L
 from furrow.operators import readings as R
-from furrow.operators.windows import MOISTURE_SCALE
+from furrow.operators.windows import pane_windows
+from furrow.plans.lifecycle import sla_alert_events
 from furrow.session import configure
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
-from furrow.streaming.decisions import join_sums, split_sums, tick_sums
-from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed
+from furrow.streaming.decisions import DELAY, advance
+from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed, start
+from furrow.streaming.state import Kept
+from furrow.streaming.windows import between, open_panes
 
-EVENTS = ("zone_id string, ts timestamp, is_limit boolean, units long, lim_from long, lim_part int, "
-          "lim_off long, lim_min double, lim_max double, lim_event string")
-ALERTS = ("zone_id string, breached_since timestamp, last_tick timestamp, direction string, metric string, "
-          "observed_value double, threshold_value double, ticks long")
-STATE = ("ticks array<long>, wholes array<long>, rests array<long>, counts array<long>, "
-         "l_from array<long>, l_part array<int>, l_off array<long>, l_min array<double>, l_max array<double>, "
-         "l_event array<string>, r_dir string, r_event string, r_since long, r_last long, r_obs double, "
-         "r_thr double, r_n long")
-MICRO = 1_000_000
+LIMITS = ("zone_id string, valid_from timestamp, min_soil_moisture_percent double, max_soil_moisture_percent double, "
+          "event_id string, partition int, offset long")
+RUNS = ("zone_id string, breached_since timestamp, last_tick timestamp, direction string, metric string, "
+        "observed_value double, threshold_value double, ticks long, limit_event string")
+WINDOWS = "zone_id string, tick timestamp, avg_soil_moisture_percent double, batch_id long"
+ALERT = [c.split()[0] for c in RUNS.split(", ")][:-1]
 
 
 def limit_updates(parsed: DataFrame) -> DataFrame:
-    """Valid SLA limit updates (non-empty zone, 0 <= min < max <= 100) with their record time."""
+    """Valid SLA limit updates (non-empty zone, 0 <= min < max <= 100)."""
     good = parsed.filter(F.col("reason").isNull() & (F.col("event_type") == C.SLA_LIMITS_UPDATED))
 
     def fields(x):
         p = F.try_parse_json(x["payload"])
         z, lo, hi = J.field(p, "zoneId"), J.field(p, "minSoilMoisturePercent"), J.field(p, "maxSoilMoisturePercent")
         return F.struct(F.when(J.is_string(z), J.as_string(z)).alias("zone_id"),
-                        F.when(J.is_number(lo), J.as_double(lo)).alias("lim_min"),
-                        F.when(J.is_number(hi), J.as_double(hi)).alias("lim_max"),
-                        parse_rfc3339(x["occurred_at"]).alias("valid_from"))
+                        parse_rfc3339(x["occurred_at"]).alias("valid_from"),
+                        F.when(J.is_number(lo), J.as_double(lo)).alias("min_soil_moisture_percent"),
+                        F.when(J.is_number(hi), J.as_double(hi)).alias("max_soil_moisture_percent"))
 
-    rows = good.select("record_time", "partition", "offset", "event_id",
-                       J.unpack(J.let(F.struct("payload", "occurred_at"), fields)))
-    mn, mx = F.col("lim_min"), F.col("lim_max")
+    rows = good.select("event_id", "partition", "offset", J.unpack(J.let(F.struct("payload", "occurred_at"), fields)))
+    mn, mx = F.col("min_soil_moisture_percent"), F.col("max_soil_moisture_percent")
     return rows.filter((F.col("zone_id") != "") & F.col("valid_from").isNotNull()
-                       & (mn >= 0) & (mn < mx) & (mx <= 100))
-
-
-def breach_events(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    r = readings.select("zone_id", F.col("received_at").alias("ts"), F.lit(False).alias("is_limit"),
-                        F.round(F.col("soil_moisture_percent") * F.lit(float(MOISTURE_SCALE))).cast("long").alias("units"),
-                        *[F.lit(None).cast(t).alias(c) for c, t in
-                          (("lim_from", "long"), ("lim_part", "int"), ("lim_off", "long"), ("lim_min", "double"),
-                           ("lim_max", "double"), ("lim_event", "string"))])
-    lim = limits.select("zone_id", F.col("record_time").alias("ts"), F.lit(True).alias("is_limit"),
-                        F.lit(None).cast("long").alias("units"), F.unix_micros("valid_from").alias("lim_from"),
-                        F.col("partition").alias("lim_part"), F.col("offset").alias("lim_off"), "lim_min", "lim_max",
-                        F.col("event_id").alias("lim_event"))
-    return r.unionByName(lim)
-
-
-def breach_state_fn(size_seconds: int, slide_seconds: int):
-    size_us, slide_us = size_seconds * MICRO, slide_seconds * MICRO
-
-    def alert(zone, run):
-        d, _, since, last, obs, thr, n = run
-        return (zone, pd.Timestamp(since * 1000), pd.Timestamp(last * 1000), d, "SOIL_MOISTURE", obs, thr, n)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        zone = key[0]
-        if state.exists:
-            st = state.get
-            acc = dict(zip(st[0] or [], zip(join_sums(st[1], st[2]), st[3] or [])))
-            limits = {}
-            for f, p, o, lo, hi, e in zip(st[4] or [], st[5] or [], st[6] or [], st[7] or [], st[8] or [], st[9] or []):
-                limits[e] = (f, p, o, lo, hi, e)
-            run = tuple(st[10:17]) if st[10] is not None else None
-        else:
-            acc, limits, run = {}, {}, None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                lim = pdf["is_limit"].to_numpy(dtype=bool)
-                ts = pd.to_datetime(pdf["ts"]).astype("int64").to_numpy() // 1000
-                rt, ru = ts[~lim], pdf["units"].to_numpy()[~lim].astype("int64")
-                if len(rt):
-                    first = rt - np.mod(rt, slide_us) + np.where(np.mod(rt, slide_us) > 0, slide_us, 0)
-                    last = (rt + size_us) - np.mod(rt + size_us, slide_us)
-                    n = (last - first) // slide_us + 1
-                    idx = np.repeat(np.arange(len(rt)), n)
-                    tick = first[idx] + (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * slide_us
-                    for t, u, c in tick_sums(tick, ru[idx]):
-                        s0, c0 = acc.get(t, (0, 0))
-                        acc[t] = (s0 + u, c0 + c)
-                for r in pdf[lim].itertuples(index=False):
-                    if r.lim_event not in limits:
-                        limits[r.lim_event] = (int(r.lim_from), int(r.lim_part), int(r.lim_off),
-                                               float(r.lim_min), float(r.lim_max), r.lim_event)
-        wm = state.getCurrentWatermarkMs() * 1000
-        ordered = sorted(limits.values())
-        out = []
-        for t in sorted(x for x in acc if x <= wm):
-            s, c = acc.pop(t)
-            mean = s / (c * MOISTURE_SCALE)
-            applicable = [lm for lm in ordered if lm[0] <= t]
-            direction, thr, event = None, None, None
-            if applicable:
-                _, _, _, lo, hi, event = applicable[-1]
-                if mean < lo:
-                    direction, thr = "BELOW_MIN", lo
-                elif mean > hi:
-                    direction, thr = "ABOVE_MAX", hi
-            if run is not None and (direction is None or t != run[3] + slide_us or direction != run[0]
-                                    or event != run[1]):
-                out.append(alert(zone, run))
-                run = None
-            if direction is not None:
-                run = (direction, event, t, t, mean, thr, 1) if run is None else \
-                    (run[0], run[1], run[2], t, run[4], run[5], run[6] + 1)
-        if run is not None and run[3] + slide_us <= wm:
-            out.append(alert(zone, run))
-            run = None
-        open_ticks = sorted(acc)
-        # Ticks up to the watermark are closed; a later reading may still open any tick after it.
-        older = [lm for lm in ordered if lm[0] <= wm]
-        keep = older[-1:] + [lm for lm in ordered if lm[0] > wm]
-        cols = list(zip(*keep)) if keep else [[] for _ in range(6)]
-        r = run if run is not None else (None,) * 7
-        state.update((open_ticks, *split_sums([acc[t][0] for t in open_ticks]), [acc[t][1] for t in open_ticks],
-                      list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), list(cols[4]), list(cols[5]),
-                      *r))
-        wakes = ([open_ticks[0]] if open_ticks else []) + ([run[3] + slide_us] if run is not None else [])
-        if wakes:
-            state.setTimeoutTimestamp(max(min(wakes) // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=["zone_id", "breached_since", "last_tick", "direction", "metric",
-                                             "observed_value", "threshold_value", "ticks"])
-    return step
+                       & (mn >= 0) & (mn < mx) & (mx <= 100)).select(*[c.split()[0] for c in LIMITS.split(", ")])
+
+
+def continued(runs: DataFrame, before: DataFrame, slide: timedelta) -> DataFrame:
+    """Runs of newly closed windows, joined to the run that each one carries on; other earlier runs stay as they are."""
+    old = before.select(*[F.col(c).alias(f"old_{c}") for c in before.columns])
+    carries_on = ((F.col("zone_id") == F.col("old_zone_id")) & (F.col("old_last_tick") + F.lit(slide) == F.col("breached_since"))
+                  & (F.col("direction") == F.col("old_direction")) & (F.col("limit_event") == F.col("old_limit_event")))
+    both = runs.join(old, carries_on, "full_outer")
+    first = {c: F.coalesce(f"old_{c}", c) for c in before.columns}
+    return both.select(*[{"last_tick": F.coalesce("last_tick", "old_last_tick"),
+                          "ticks": F.coalesce("ticks", F.lit(0)) + F.coalesce("old_ticks", F.lit(0))}.get(c, first[c]).alias(c)
+                         for c in before.columns])
 
 
 def sla_breaches_stream(spark: SparkSession, posts_landing: str | DataFrame, topic_landing: str | DataFrame, out_dir: str,
-                        delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                        delay: timedelta = DELAY, size_seconds: int = C.WINDOW_SIZE_SECONDS,
                         slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = FILES_PER_TRIGGER,
                         available_now: bool = True) -> StreamingQuery:
-    from furrow.plans.lifecycle import sla_alert_events
+    """Raise an alert per run of breaching windows; read them with ``current_breaches``.
+
+    Alerts are also published as events, once each, to the alerts topic below ``out_dir``.
+    """
     configure(spark)
-    posts = read_landed(spark, posts_landing, T.READING_POSTS, max_files_per_trigger)
+    readings = R.accepted_posts(read_landed(spark, posts_landing, T.READING_POSTS, max_files_per_trigger)).select(
+        "zone_id", "received_at", "soil_moisture_percent")
     raw = read_landed(spark, topic_landing, T.TOPIC_LOG, max_files_per_trigger)
-    # Repeated copies of a limit event carry its event id; the state keeps one per id.
     limits = limit_updates(E.parse_events(as_records(raw.filter(F.col("topic") == C.TOPIC_ZONES))))
-    events = breach_events(R.accepted_posts(posts), limits)
-    alerts = (events.withWatermark("ts", delay).groupBy("zone_id")
-              .applyInPandasWithState(breach_state_fn(size_seconds, slide_seconds), ALERTS, STATE, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
+    slide = timedelta(seconds=slide_seconds)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        kept = Kept(spark, f"{out_dir}/state", batch_id)
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/breaches/batch_id={batch_id}")
-        (sla_alert_events(batch).select(F.lit(C.TOPIC_SLA).alias("topic"), F.col("zone_id").alias("key"), "value")
-         .write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}"))
+        since, until = advance(batch, "received_at", kept, delay)
+        new = batch.filter(F.col("event_id").isNotNull()).select(*[c.split()[0] for c in LIMITS.split(", ")])
+        known = kept.keep("limits", kept.before("limits", LIMITS).unionByName(new).dropDuplicates(["event_id"]))
+        timely = F.lit(True) if since is None else F.col("received_at") >= F.lit(since)
+        panes = open_panes(batch.filter(F.col("event_id").isNull() & timely), kept, since,
+                           size_seconds=size_seconds, slide_seconds=slide_seconds)
+        closed = between(pane_windows(panes, slide_seconds), since, until)
+        closed.select("zone_id", "tick", "avg_soil_moisture_percent").write.mode("overwrite").parquet(
+            f"{out_dir}/windows/batch_id={batch_id}")
+
+        windows = spark.read.schema(WINDOWS).parquet(f"{out_dir}/windows")
+        late = new.filter(F.lit(False) if since is None else F.col("valid_from") < F.lit(since)).select("zone_id").distinct()
+        before = kept.before("open_runs", RUNS)
+        fresh = windows.filter(F.col("batch_id") == batch_id)
+        corrects = not late.isEmpty()
+        if corrects:
+            late = kept.keep("late_zones", late)
+            fresh = fresh.join(late, "zone_id", "left_anti").unionByName(
+                windows.filter(F.col("batch_id") <= batch_id).join(late, "zone_id", "left_semi"))
+            before = before.join(late, "zone_id", "left_anti")
+        runs = continued(L.breach_runs(fresh.drop("batch_id"), known, slide_seconds), before, slide)
+        is_open = F.lit(True) if until is None else F.col("last_tick") + F.lit(slide) >= F.lit(until)
+        runs = kept.keep("runs", runs.withColumn("is_open", is_open))
+        kept.keep("open_runs", runs.filter("is_open").drop("is_open"))
+        ended = runs.filter(~F.col("is_open")).select(*ALERT).withColumn("withdrawn", F.lit(False))
+        if corrects and batch_id:
+            raised = current_breaches(spark, out_dir, batch_id).join(late, "zone_id", "left_semi").withColumn("withdrawn", F.lit(False))
+            again = ended.join(late, "zone_id", "left_semi")
+            withdrawn = raised.join(again, ["zone_id", "breached_since"], "left_anti").withColumn("withdrawn", F.lit(True))
+            ended = ended.exceptAll(raised).unionByName(withdrawn)
+        path = f"{out_dir}/breaches/batch_id={batch_id}"
+        ended.write.mode("overwrite").parquet(path)
+        alerts = sla_alert_events(spark.read.schema(ended.schema).parquet(path).filter(~F.col("withdrawn")))
+        (alerts.select(F.col("zone_id").alias("key"), "value").write.mode("overwrite")
+         .parquet(f"{out_dir}/topics/topic={C.TOPIC_SLA}/batch_id={batch_id}"))
         batch.unpersist()
 
-    writer = alerts.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+    return start(readings.unionByName(limits, allowMissingColumns=True), judge, f"{out_dir}/checkpoint", available_now)
+
+
+def current_breaches(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The alerts that hold: of each run the last one raised, unless it was withdrawn."""
+    rows = spark.read.parquet(f"{out_dir}/breaches")
+    if before_batch is not None:
+        rows = rows.filter(F.col("batch_id") < before_batch)
+    last = rows.groupBy("zone_id", "breached_since").agg(F.max_by(F.struct(*ALERT[2:], "withdrawn"), "batch_id").alias("r"))
+    return last.select("zone_id", "breached_since", "r.*").filter(~F.col("withdrawn")).drop("withdrawn")

@@ -1,175 +1,94 @@
-"""Stateful streaming decisions: per zone, sliding moisture windows and the latest forecast.
-
-Accepted readings (timed by arrival) and forecast events (timed by fetch)
-are unioned into one stream, watermarked once, and grouped by zone into
-``applyInPandasWithState``.  Per zone the state holds:
-
-* the open ticks, each with the integer-unit moisture sum and count of
-  its closed window [T - size, T] (a reading is added to every tick whose
-  window holds it, so old readings are evicted as their ticks are emitted);
-* the latest forecast at or before the last emitted tick (kept even when the
-  zone's readings expire, since forecasts never expire), plus later
-  forecasts not yet in effect.
-
-A tick is emitted once the watermark reaches it: no reading or forecast at or
-before the watermark can arrive any more.  An event-time timeout at the next
-open tick makes a zone that went quiet still emit its last windows.  Rows the
-watermark drops as too late are counted in the query progress
-(``late_rows_dropped``).
+"""Streaming decisions: per zone, trailing moisture windows and the latest forecast, decided as they close.
+
+Accepted readings (timed by arrival) and forecast events (timed by fetch) come as one stream.  A window
+closes once the newest of them is ``delay`` past its tick.  Open sums and forecasts are kept between
+micro-batches (see ``furrow.streaming.windows``): a forecast never expires, and a zone that went quiet
+still gets its last windows, since all zones close by the same time.  Rows that come too late for a
+closed window are set aside and counted per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from furrow import contracts as C
 from furrow.operators import decisions as D
 from furrow.operators import forecasts as FC
 from furrow.operators import readings as R
-from furrow.operators.windows import MOISTURE_SCALE
 from furrow.session import configure
 from furrow.sources import tables as T
-from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed
+from furrow.streaming.jobs import FILES_PER_TRIGGER, read_batches, read_landed, start
+from furrow.streaming.state import Kept
+from furrow.streaming.windows import closed_windows
 
-EVENT_SCHEMA = ("zone_id string, ts timestamp, is_forecast boolean, units long, "
-                "response_id long, rain int")
-WINDOW_SCHEMA = ("zone_id string, tick timestamp, avg_soil_moisture_percent double, reading_count long, "
-                 "rain_probability_percent int, has_forecast boolean")
-STATE_SCHEMA = ("ticks array<long>, wholes array<long>, rests array<long>, counts array<long>, "
-                "base_ts long, base_id long, base_rain int, "
-                "pend_ts array<long>, pend_id array<long>, pend_rain array<int>")
-MICRO = 1_000_000
+# How long after a tick a reading or forecast from before it may still come.
+DELAY = timedelta(minutes=10)
 
 
 def zone_events(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Union of accepted readings and forecast events in one per-zone event schema."""
-    r = readings.select("zone_id", F.col("received_at").alias("ts"), F.lit(False).alias("is_forecast"),
-                        F.round(F.col("soil_moisture_percent") * F.lit(float(MOISTURE_SCALE))).cast("long").alias("units"),
+    r = readings.select("zone_id", F.col("received_at").alias("ts"), "soil_moisture_percent",
                         F.lit(None).cast("long").alias("response_id"), F.lit(None).cast("int").alias("rain"))
-    f = forecasts.select("zone_id", F.col("occurred_at").alias("ts"), F.lit(True).alias("is_forecast"),
-                         F.lit(None).cast("long").alias("units"), F.col("response_id").cast("long"),
-                         F.col("rain_probability_percent").cast("int").alias("rain"))
+    f = forecasts.select("zone_id", F.col("occurred_at").alias("ts"), F.lit(None).cast("double").alias("soil_moisture_percent"),
+                         F.col("response_id").cast("long"), F.col("rain_probability_percent").cast("int").alias("rain"))
     return r.unionByName(f)
 
 
-def split_sums(sums: list[int]) -> tuple[list[int], list[int]]:
-    """Sums of moisture units, which may exceed 64 bits, as whole percents and the units left over."""
-    return [s // MOISTURE_SCALE for s in sums], [s % MOISTURE_SCALE for s in sums]
-
-
-def join_sums(wholes: list[int] | None, rests: list[int] | None) -> list[int]:
-    """The sums that ``split_sums`` split."""
-    return [int(w) * MOISTURE_SCALE + int(r) for w, r in zip(wholes or [], rests or [])]
-
-
-def tick_sums(ticks: np.ndarray, units: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Per tick the exact sum and number of its readings' moisture units."""
-    # Half-size digits leave room for 2 ** 31 readings in a 64-bit sum.
-    g = pd.DataFrame({"tick": ticks, "high": units >> 32, "low": units & 0xFFFFFFFF, "c": 1}).groupby("tick").sum()
-    for t, high, low, c in zip(g.index.tolist(), g["high"].tolist(), g["low"].tolist(), g["c"].tolist()):
-        yield t, (high << 32) + low, c
-
-
-def window_state_fn(size_seconds: int, slide_seconds: int):
-    size_us, slide_us = size_seconds * MICRO, slide_seconds * MICRO
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            (ticks, wholes, rests, counts, base_ts, base_id, base_rain, pend_ts, pend_id, pend_rain) = state.get
-            acc = dict(zip(ticks or [], zip(join_sums(wholes, rests), counts or [])))
-            pending = list(zip(pend_ts or [], pend_id or [], pend_rain or []))
-            base = (base_ts, base_id, base_rain) if base_ts is not None else None
-        else:
-            acc, pending, base = {}, [], None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                ts = pdf["ts"].astype("int64").to_numpy() // 1000 if pdf["ts"].dtype.kind == "M" else \
-                    pd.to_datetime(pdf["ts"]).astype("int64").to_numpy() // 1000
-                fc = pdf["is_forecast"].to_numpy(dtype=bool)
-                rt, ru = ts[~fc], pdf["units"].to_numpy()[~fc].astype("int64")
-                if len(rt):
-                    first = rt - np.mod(rt, slide_us) + np.where(np.mod(rt, slide_us) > 0, slide_us, 0)
-                    last = (rt + size_us) - np.mod(rt + size_us, slide_us)
-                    n = (last - first) // slide_us + 1
-                    idx = np.repeat(np.arange(len(rt)), n)
-                    offs = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    tick = first[idx] + offs * slide_us
-                    for t, u, c in tick_sums(tick, ru[idx]):
-                        s0, c0 = acc.get(t, (0, 0))
-                        acc[t] = (s0 + u, c0 + c)
-                for t, rid, rain in zip(ts[fc], pdf["response_id"].to_numpy()[fc], pdf["rain"].to_numpy()[fc]):
-                    pending.append((int(t), int(rid), int(rain)))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        closed = sorted(t for t in acc if t <= watermark_us)
-        pending.sort()
-        rows = []
-        for t in closed:
-            while pending and pending[0][0] <= t:
-                cand = pending.pop(0)
-                if base is None or (cand[0], cand[1]) >= (base[0], base[1]):
-                    base = cand
-            s, c = acc.pop(t)
-            rows.append((key[0], pd.Timestamp(t * 1000, tz="UTC"), s / (c * MOISTURE_SCALE), c,
-                         base[2] if base else 0, base is not None))
-        open_ticks = sorted(acc)
-        if open_ticks or pending or base is not None:
-            state.update((open_ticks, *split_sums([acc[t][0] for t in open_ticks]), [acc[t][1] for t in open_ticks],
-                          base[0] if base else None, base[1] if base else None, base[2] if base else None,
-                          [p[0] for p in pending], [p[1] for p in pending], [p[2] for p in pending]))
-            if open_ticks:
-                state.setTimeoutTimestamp(max(open_ticks[0] // 1000, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if rows:
-            out = pd.DataFrame(rows, columns=["zone_id", "tick", "avg_soil_moisture_percent", "reading_count",
-                                              "rain_probability_percent", "has_forecast"])
-            out["tick"] = out["tick"].dt.tz_convert("UTC").dt.tz_localize(None)
-            yield out
-
-    return step
-
-
-def stream_zone_windows(events: DataFrame, delay: str, size_seconds: int, slide_seconds: int) -> DataFrame:
-    """Closed windows with their forecast, emitted as the watermark passes each tick."""
-    return (events.withWatermark("ts", delay).groupBy("zone_id")
-            .applyInPandasWithState(window_state_fn(size_seconds, slide_seconds), WINDOW_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+def zone_event_stream(spark: SparkSession, posts_landing: str | DataFrame, replies_landing: str | DataFrame,
+                      zones: DataFrame, max_files_per_trigger: int) -> DataFrame:
+    """The zone events of landed posts and replies."""
+    posts = read_landed(spark, posts_landing, T.READING_POSTS, max_files_per_trigger)
+    replies = read_landed(spark, replies_landing, T.WEATHER_RESPONSES, max_files_per_trigger)
+    return zone_events(R.accepted_posts(posts), FC.zone_forecast_events(FC.forecast_summary(FC.decode_forecasts(replies)), zones))
+
+
+def advance(batch: DataFrame, time_col: str, kept: Kept, delay: timedelta = DELAY):
+    """The times up to which windows had closed before the batch, and have closed with it."""
+    since = (kept.before("closed", "until timestamp").first() or [None])[0]
+    newest = batch.agg(F.max(time_col)).first()[0]
+    until = max((t for t in (since, newest and newest - delay) if t is not None), default=None)
+    kept.keep("closed", batch.sparkSession.createDataFrame([(until,)], "until timestamp"))
+    return since, until
+
+
+def closed_by(batch: DataFrame, batch_id: int, out_dir: str, delay: timedelta = DELAY, size_seconds: int = C.WINDOW_SIZE_SECONDS,
+              slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """The windows that a micro-batch of zone events closes; late events are counted in ``late_rows``."""
+    kept = Kept(batch.sparkSession, f"{out_dir}/state", batch_id)
+    batch = batch.persist()
+    since, until = advance(batch, "ts", kept, delay)
+    late = F.lit(False) if since is None else F.col("ts") < F.lit(since)
+    (batch.filter(late).groupBy("zone_id").agg(F.count(F.lit(1)).alias("late_rows"))
+     .write.mode("overwrite").parquet(f"{out_dir}/late_rows/batch_id={batch_id}"))
+    timely, is_forecast = batch.filter(~late), F.col("response_id").isNotNull()
+    forecasts = timely.filter(is_forecast).select("zone_id", F.col("ts").alias("known_at"), F.lit(0).cast("long").alias("part"),
+                                                  F.col("response_id").alias("position"), "rain")
+    windows = closed_windows(timely.filter(~is_forecast).withColumnRenamed("ts", "received_at"), forecasts, kept, since, until,
+                             size_seconds, slide_seconds)
+    batch.unpersist()
+    return windows
 
 
 def decide_zones_stream(spark: SparkSession, posts_landing: str | DataFrame, replies_landing: str | DataFrame,
-                        zones: DataFrame, out_dir: str, delay: str = "10 minutes", size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                        zones: DataFrame, out_dir: str, delay: timedelta = DELAY, size_seconds: int = C.WINDOW_SIZE_SECONDS,
                         slide_seconds: int = C.WINDOW_SLIDE_SECONDS, max_files_per_trigger: int = FILES_PER_TRIGGER,
                         available_now: bool = True) -> StreamingQuery:
     """Stream posts and replies to published decision events, one per zone and tick."""
     configure(spark)
-    posts = read_landed(spark, posts_landing, T.READING_POSTS, max_files_per_trigger)
-    replies = read_landed(spark, replies_landing, T.WEATHER_RESPONSES, max_files_per_trigger)
-    readings = R.accepted_posts(posts)
-    forecasts = (FC.zone_forecast_events(FC.forecast_summary(FC.decode_forecasts(replies)), zones)
-                 .select("zone_id", "occurred_at", "response_id", "rain_probability_percent"))
-    windows = stream_zone_windows(zone_events(readings, forecasts), delay, size_seconds, slide_seconds)
+    events = zone_event_stream(spark, posts_landing, replies_landing, zones, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        events = D.decision_events(D.decide_irrigation(batch), size_seconds)
-        events.write.mode("overwrite").parquet(f"{out_dir}/published/batch_id={batch_id}")
-
-    writer = windows.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
-
-
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Rows the watermark dropped as too late, over the query's recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else op.numRowsDroppedByWatermark)
-    return total
+        windows = closed_by(batch, batch_id, out_dir, delay, size_seconds, slide_seconds)
+        decided = D.decision_events(D.decide_irrigation(windows), size_seconds)
+        decided.write.mode("overwrite").parquet(f"{out_dir}/published/batch_id={batch_id}")
+
+    return start(events, publish, f"{out_dir}/checkpoint", available_now)
+
+
+def late_rows(spark: SparkSession, out_dir: str) -> int:
+    """Readings and forecasts that came too late for their windows."""
+    return read_batches(spark, f"{out_dir}/late_rows").agg(F.coalesce(F.sum("late_rows"), F.lit(0))).first()[0]

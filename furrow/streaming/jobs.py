@@ -57,7 +57,7 @@ def _batch_writer(outputs):
     return write
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
@@ -107,7 +107,7 @@ def ingest_readings_stream(spark: SparkSession, landing_dir: str | DataFrame, ou
     validated = R.validate_posts(posts)
     fn = _batch_writer({f"{out_dir}/published": published_readings,
                         f"{out_dir}/quarantine": quarantined_posts})
-    return _start(validated, fn, f"{out_dir}/checkpoint", available_now)
+    return start(validated, fn, f"{out_dir}/checkpoint", available_now)
 
 
 def ingest_forecasts_stream(spark: SparkSession, landing_dir: str | DataFrame, zones: DataFrame, out_dir: str,
@@ -125,7 +125,7 @@ def ingest_forecasts_stream(spark: SparkSession, landing_dir: str | DataFrame, z
         return batch.filter(F.col("reason").isNotNull()).select("response_id", "zone_id", "fetched_at", "reason")
 
     fn = _batch_writer({f"{out_dir}/published": published, f"{out_dir}/quarantine": quarantine})
-    return _start(summary, fn, f"{out_dir}/checkpoint", available_now)
+    return start(summary, fn, f"{out_dir}/checkpoint", available_now)
 
 
 POSITION = ["topic", "partition", "offset"]
@@ -179,7 +179,7 @@ def approve_decisions_stream(spark: SparkSession, landing_dir: str | DataFrame,
 
     fn = _once({f"{out_dir}/published": outcomes, f"{out_dir}/unknown_zone_decisions": unknown},
                POSITION, F.to_date("record_time"), out_dir)
-    return _start(recs, fn, f"{out_dir}/checkpoint", available_now)
+    return start(recs, fn, f"{out_dir}/checkpoint", available_now)
 
 
 def archive_topic_log_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str,
@@ -194,7 +194,7 @@ def archive_topic_log_stream(spark: SparkSession, landing_dir: str | DataFrame,
         rows.write.mode("overwrite").partitionBy("topic", "day").parquet(f"{out_dir}/archive/batch_id={batch_id}")
         batch.unpersist()
 
-    return _start(records, archive, f"{out_dir}/checkpoint", available_now)
+    return start(records, archive, f"{out_dir}/checkpoint", available_now)
 
 
 def dedupe_events_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER,
@@ -205,7 +205,7 @@ def dedupe_events_stream(spark: SparkSession, landing_dir: str | DataFrame, out_
     parsed = E.parse_events(records).filter(F.col("reason").isNull())
     fn = _once({f"{out_dir}/events": lambda b: b.select("event_id", "topic", "partition", "offset", "event_type")},
                ["event_id"], F.substring("occurred_at", 1, 10), out_dir)
-    return _start(parsed, fn, f"{out_dir}/checkpoint", available_now)
+    return start(parsed, fn, f"{out_dir}/checkpoint", available_now)
 
 
 def ingest_quality_counts_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str,

@@ -1,60 +1,33 @@
-"""Moisture sums of the stateful streams in zones with very many readings."""
+"""Moisture sums of streams in zones with very many readings."""
 
-import numpy as np
-import pandas as pd
-import pytest
-
-from furrow.operators.windows import MOISTURE_SCALE
-from furrow.streaming import breaches, decisions
-
-MINUTE = 60
-
-
-class State:
-    """Keeps what a stateful function stores, in place of a running stream; longs have 64 bits."""
-
-    exists = hasTimedOut = False
-    watermark = 0
+from datetime import datetime, timedelta
 
-    def getCurrentWatermarkMs(self):
-        return self.watermark
-
-    def setTimeoutTimestamp(self, at):
-        pass
-
-    def update(self, values):
-        for column in values:
-            if isinstance(column, list) and column and isinstance(column[0], int):
-                np.array(column, np.int64)
-        self.get, self.exists = values, True
-
-    def remove(self):
-        self.exists = False
+import pytest
+from pyspark.sql import functions as F
 
+from furrow.operators.lifecycle import breach_runs
+from furrow.streaming.state import Kept
+from furrow.streaming.windows import FORECASTS, closed_windows
 
-def readings(n):
-    """n readings at full moisture in the first window."""
-    return pd.DataFrame({"ts": pd.to_datetime(np.full(n, MINUTE), unit="s").astype("datetime64[ns]"),
-                         "units": np.full(n, 100 * MOISTURE_SCALE)})
+T0 = datetime(2026, 6, 22, 6, 0)
+MINUTE = timedelta(minutes=1)
 
 
 @pytest.mark.parametrize("batches", [1, 2])
-def test_means_of_hot_zones_are_exact(batches):
+def test_means_of_hot_zones_are_exact(spark, out_dir, batches):
     n = 200_000  # their sum exceeds 64 bits
-    rows = readings(n // batches)
-    state, step = State(), decisions.window_state_fn(MINUTE, MINUTE)
-    for _ in range(batches):
-        assert not list(step(("z",), iter([rows.assign(is_forecast=False, response_id=None, rain=None)]), state))
-    state.watermark = 10 * MINUTE * 1000
-    out = pd.concat(step(("z",), iter([]), state))
-    assert out["avg_soil_moisture_percent"].tolist() == [100.0, 100.0] and out["reading_count"].tolist() == [n, n]
-
-    state, step = State(), breaches.breach_state_fn(MINUTE, MINUTE)
-    limit = {"lim_from": 0, "lim_part": 0, "lim_off": 0, "lim_min": 10.0, "lim_max": 90.0, "lim_event": "e"}
-    limits = pd.DataFrame([{"ts": pd.Timestamp(0), "units": 0, "is_limit": True, **limit}])
-    for _ in range(batches):
-        events = pd.concat([rows.assign(is_limit=False, **limit), limits])
-        assert not list(step(("z",), iter([events.astype({"ts": "datetime64[ns]"})]), state))
-    state.watermark = 10 * MINUTE * 1000
-    out = pd.concat(step(("z",), iter([]), state))
-    assert out["observed_value"].tolist() == [100.0] and out["direction"].tolist() == ["ABOVE_MAX"]
+    rows = spark.range(n // batches).select(F.lit("z").alias("zone_id"), F.lit(T0 + MINUTE).alias("received_at"),
+                                            F.lit(100.0).alias("soil_moisture_percent"))
+    none, found = spark.createDataFrame([], FORECASTS), []
+    for batch_id in range(batches + 1):
+        last = batch_id == batches
+        found += closed_windows(rows.limit(0) if last else rows, none, Kept(spark, out_dir, batch_id), T0 if batch_id else None,
+                                T0 + 60 * MINUTE if last else T0, 60, 60).collect()
+    assert [(r["avg_soil_moisture_percent"], r["reading_count"]) for r in found] == [(100.0, n)] * 2
+
+    windows = spark.createDataFrame([(r["zone_id"], r["tick"], r["avg_soil_moisture_percent"]) for r in found],
+                                    "zone_id string, tick timestamp, avg_soil_moisture_percent double")
+    limits = spark.createDataFrame([("z", T0, 10.0, 90.0, "e", 0, 0)], "zone_id string, valid_from timestamp, "
+                                   "min_soil_moisture_percent double, max_soil_moisture_percent double, event_id string, "
+                                   "partition int, offset long")
+    assert [(r["observed_value"], r["direction"]) for r in breach_runs(windows, limits, 60).collect()] == [(100.0, "ABOVE_MAX")]
