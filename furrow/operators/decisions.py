@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow import contracts as C
+from furrow.functions import jsonx as J
 from furrow.functions.ids import uuid_from
-from furrow.functions.times import wire_time
+from furrow.functions.times import parse_rfc3339, wire_time
 from furrow.operators.envelopes import envelope_json
+from furrow.operators.intervals import range_sums
+from furrow.operators.windows import asof_latest, exact_mean, moisture_units
 
 
 def decision_of(moisture: Column, rain: Column, moisture_threshold: float = C.MOISTURE_THRESHOLD,
@@ -72,6 +75,45 @@ def decision_events(decisions: DataFrame, size_seconds: int = C.WINDOW_SIZE_SECO
                          "event_id", "correlation_id", value.alias("value"))
 
 
+def published_decisions(events: DataFrame) -> DataFrame:
+    """Decision events with their payload fields; ``reason`` tells why one cannot be checked."""
+    def fields(p):
+        text = {name: J.let(J.field(p, name), lambda v: F.when(J.is_string(v), J.as_string(v)))
+                for name in ("zoneId", "windowStart", "windowEnd", "decision")}
+        mean = J.let(J.field(p, "averageSoilMoisturePercent"), lambda v: F.when(J.is_number(v), J.as_double(v)))
+        return F.struct(text["zoneId"].alias("zone_id"), parse_rfc3339(text["windowStart"]).alias("window_start"),
+                        parse_rfc3339(text["windowEnd"]).alias("window_end"), text["decision"].alias("published_decision"),
+                        mean.alias("published_avg"))
+
+    rows = events.select("event_id", J.unpack(J.let(F.try_parse_json("payload"), fields)))
+    reason = (F.when(F.coalesce(F.col("zone_id"), F.lit("")) == "", F.lit(C.MISSING_ZONE_ID))
+              .when(F.col("window_start").isNull() | F.col("window_end").isNull(), F.lit(C.INVALID_TIMESTAMP)))
+    return rows.withColumn("reason", reason)
+
+
+def reconcile_decisions(published: DataFrame, readings: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each published decision beside the one that its window's readings and the forecast known at its end call for.
+
+    Readings and forecasts are timed by ``received_at``.  Windows may have any bounds, both included.
+    """
+    points = readings.select("zone_id", F.unix_micros("received_at").alias("at"),
+                             moisture_units(F.col("soil_moisture_percent")).alias("u"), F.lit(1).cast("long").alias("n"))
+    ranges = published.select("event_id", "zone_id", F.unix_micros("window_start").alias("low"),
+                              F.unix_micros("window_end").alias("high"))
+    sums = range_sums(points, ranges, "zone_id", ["event_id"], ["u", "n"])
+    rain = asof_latest(published, "window_end", forecasts, "received_at", ["partition", "offset"],
+                       {"rain_probability_percent": "rain_probability_percent"})
+    found = rain.join(sums, "event_id").withColumn("computed_avg", F.when(F.col("n") > 0, exact_mean(F.col("u"), F.col("n"))))
+    found = found.withColumn("rain_probability_percent", F.coalesce("rain_probability_percent", F.lit(0)).cast("int"))
+    decision, _ = decision_of(F.col("computed_avg"), F.col("rain_probability_percent"))
+    found = found.withColumn("computed_decision", F.when(F.col("n") > 0, decision))
+    status = (F.when(F.col("n") == 0, F.lit("NO_READINGS"))
+              .when(F.col("published_decision") == F.col("computed_decision"), F.lit("MATCH")).otherwise(F.lit("DIFFERENT")))
+    return found.select("event_id", "zone_id", "window_start", "window_end", status.alias("status"), "published_decision",
+                        "computed_decision", "published_avg", "computed_avg", F.col("n").alias("reading_count"),
+                        "rain_probability_percent")
+
+
 def decision_threshold_sweep(windows: DataFrame, moisture_thresholds=(30.0, 35.0, 40.0),
                              rain_thresholds=(50, 60, 70)) -> DataFrame:
     """Outcome counts of the rule under each pair of thresholds.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow import contracts as C
+from furrow.operators.intervals import merge_intervals
 
 MICRO = 1_000_000
 # Moisture is summed in units of 1e-12 percent: exact for twelve decimals.
@@ -27,7 +28,8 @@ MOISTURE_SCALE = 10 ** 12
 MOISTURE_LIMIT = 1e15
 
 
-def _moisture_units(m: Column) -> Column:
+def moisture_units(m: Column) -> Column:
+    """Moisture in whole units, whose sums are exact."""
     bounded = F.greatest(F.least(m, F.lit(MOISTURE_LIMIT)), F.lit(-MOISTURE_LIMIT))
     return F.round(bounded * F.lit(float(MOISTURE_SCALE))).cast("decimal(28,0)")
 
@@ -36,48 +38,45 @@ def exact_mean(units_sum: Column, count: Column) -> Column:
     return units_sum.cast("double") / (count.cast("double") * F.lit(float(MOISTURE_SCALE)))
 
 
+def with_ticks(readings: DataFrame, time_col: str, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """Add to timed readings the first and last tick, ``pane`` and ``last_tick`` in microseconds, whose windows
+    hold them."""
+    if size_seconds <= 0 or slide_seconds <= 0:
+        raise ValueError("window size and slide must be positive")
+    slide = F.lit(slide_seconds * MICRO)
+    t, latest = F.unix_micros(F.col(time_col)), F.unix_micros(F.col(time_col)) + F.lit(size_seconds * MICRO)
+    # With windows shorter than the slide, some readings lie between two windows.
+    return (readings.filter(F.col(time_col).isNotNull())
+            .withColumns({"pane": t + F.pmod(-t, slide), "last_tick": latest - F.pmod(latest, slide)})
+            .filter(F.col("last_tick") >= F.col("pane")))
+
+
 def pane_sums(readings: DataFrame, time_col: str = "received_at", size_seconds: int = C.WINDOW_SIZE_SECONDS,
               slide_seconds: int = C.WINDOW_SLIDE_SECONDS, zone_col: str = "zone_id",
               value_col: str = "soil_moisture_percent") -> DataFrame:
-    """Moisture sum ``u`` and count ``n`` of the readings that share a zone and the ticks from ``pane`` to
-    ``last_tick`` (in microseconds), the windows that hold them."""
-    if size_seconds <= 0 or slide_seconds <= 0:
-        raise ValueError("window size and slide must be positive")
-    slide_us = slide_seconds * MICRO
-    size_us = size_seconds * MICRO
-    t = F.unix_micros(F.col(time_col))
-    # First tick whose window reaches this reading: the smallest multiple of
-    # the slide at or after the reading time.
-    rem = F.pmod(t, F.lit(slide_us))
-    first_tick = t - rem + F.when(rem > 0, F.lit(slide_us)).otherwise(F.lit(0))
-    return (readings
-            .filter(F.col(time_col).isNotNull())
-            .select(F.col(zone_col).alias("zone_id"), first_tick.alias("pane"), t.alias("t"),
-                    _moisture_units(F.col(value_col)).alias("u"))
-            # Last tick whose window still holds the reading: t >= T - size.
-            .withColumn("last_tick", (F.col("t") + F.lit(size_us))
-                        - F.pmod(F.col("t") + F.lit(size_us), F.lit(slide_us)))
-            # With windows shorter than the slide, some readings lie between two windows.
-            .filter(F.col("last_tick") >= F.col("pane"))
-            .groupBy("zone_id", "pane", "last_tick")
-            .agg(F.sum("u").alias("u"), F.count(F.lit(1)).alias("n")))
+    """Moisture sum ``u`` and count ``n`` of the readings that share a zone and the windows that hold them."""
+    placed = with_ticks(readings.select(F.col(zone_col).alias("zone_id"), F.col(time_col).alias("t"),
+                                        moisture_units(F.col(value_col)).alias("u")), "t", size_seconds, slide_seconds)
+    return placed.groupBy("zone_id", "pane", "last_tick").agg(F.sum("u").alias("u"), F.count(F.lit(1)).alias("n"))
 
 
-def pane_windows(panes: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
-    """Mean and count of each zone's window at every tick that ``pane_sums`` rows reach."""
+def tick_sums(panes: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Moisture sum ``u`` and count ``n`` of each zone's window at every tick that ``pane_sums`` rows reach."""
     # Pane partials are few (zones x panes); partitioning them by zone lets the
     # tick sums and a later per-zone window (the as-of forecast) run without
     # another shuffle.
     ticks = panes.repartition("zone_id").select(
         "zone_id", "u", "n",
         F.explode(F.sequence(F.col("pane"), F.col("last_tick"), F.lit(slide_seconds * MICRO))).alias("tick_us"))
-    windows = ticks.groupBy("zone_id", "tick_us").agg(F.sum("u").alias("u"), F.sum("n").alias("n"))
-    return windows.select(
-        "zone_id",
-        F.timestamp_micros(F.col("tick_us")).alias("tick"),
-        exact_mean(F.col("u"), F.col("n")).alias("avg_soil_moisture_percent"),
-        F.col("n").cast("bigint").alias("reading_count"),
-    )
+    sums = ticks.groupBy("zone_id", "tick_us").agg(F.sum("u").alias("u"), F.sum("n").alias("n"))
+    return sums.select("zone_id", F.timestamp_micros(F.col("tick_us")).alias("tick"), "u", "n")
+
+
+def pane_windows(panes: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Mean and count of each zone's window at every tick that ``pane_sums`` rows reach."""
+    return tick_sums(panes, slide_seconds).select(
+        "zone_id", "tick", exact_mean(F.col("u"), F.col("n")).alias("avg_soil_moisture_percent"),
+        F.col("n").cast("bigint").alias("reading_count"))
 
 
 def zone_moisture_windows(readings: DataFrame, time_col: str = "received_at",
@@ -95,12 +94,42 @@ def window_mean_at(readings: DataFrame, now, size_seconds: int = C.WINDOW_SIZE_S
     lo = now_c - F.make_dt_interval(secs=F.lit(size_seconds))
     inside = readings.filter((F.col(time_col) >= lo) & (F.col(time_col) <= now_c))
     return (inside.groupBy("zone_id")
-            .agg(F.sum(_moisture_units(F.col("soil_moisture_percent"))).alias("u"),
+            .agg(F.sum(moisture_units(F.col("soil_moisture_percent"))).alias("u"),
                  F.count(F.lit(1)).alias("n"))
             .select("zone_id", exact_mean(F.col("u"), F.col("n")).alias("avg_soil_moisture_percent"),
                     F.col("n").cast("bigint").alias("reading_count")))
 
 
+def covered_runs(readings: DataFrame, size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                 slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Each zone's runs of ticks with readings in their windows, from ``start`` up to, but without, ``end``."""
+    placed = with_ticks(readings.select("zone_id", F.col("received_at").alias("t")), "t", size_seconds, slide_seconds)
+    covered = placed.groupBy("zone_id", F.col("pane").alias("start"), (F.col("last_tick") + slide_seconds * MICRO).alias("end"))
+    return merge_intervals(covered.agg(F.max("t").alias("t")), "zone_id", F.max("t").alias("last_reading_at"))
+
+
+def zone_blind_spells(runs: DataFrame, zones: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Runs of ticks at which a zone of ``zones`` had no window, within the period in which any zone has one.
+
+    They lie between the zone's ``covered_runs``, so ticks without readings are never listed one by one.
+    """
+    slide = slide_seconds * MICRO
+    first, end = runs.agg(F.min("start"), F.max("end")).first()
+
+    def edge(start, end):
+        return F.struct(F.lit(start).cast("long").alias("start"), F.lit(end).cast("long").alias("end"))
+
+    # Every zone is taken to be covered before the period and after it.
+    edges = zones.select("zone_id", F.explode(F.array(edge(None, first), edge(end, None))).alias("e")).select("zone_id", "e.*")
+    known = runs.join(zones.select("zone_id"), "zone_id", "left_semi").unionByName(edges, allowMissingColumns=True)
+    along = Window.partitionBy("zone_id").orderBy(F.coalesce("start", "end"), F.col("start").isNotNull())
+    gaps = known.select("zone_id", F.col("end").alias("first"), F.lead("start").over(along).alias("next"), "last_reading_at")
+    return gaps.filter(F.col("next") > F.col("first")).select(
+        "zone_id", F.timestamp_micros("first").alias("first_tick"), F.timestamp_micros(F.col("next") - slide).alias("last_tick"),
+        ((F.col("next") - F.col("first")) / slide).cast("bigint").alias("ticks"), "last_reading_at",
+        (F.col("next") == F.lit(end)).alias("is_open"))
+
+
 def active_zones(readings: DataFrame, now, size_seconds: int = C.WINDOW_SIZE_SECONDS,
                  time_col: str = "received_at") -> DataFrame:
     now_c = F.lit(now).cast("timestamp")

@@ -57,6 +57,13 @@ def run_active_zones(spark: SparkSession, tables_dir: str, now: str = "2026-06-2
     return W.active_zones(I.accepted(spark, tables_dir), now, size_seconds)
 
 
+def run_zone_blind_spells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each farm zone went without a decision because no reading arrived."""
+    out = job_dir(spark, "zone_blind_spells", out_dir, tables_dir)
+    runs = sinks.write_table(W.covered_runs(I.accepted(spark, tables_dir)), f"{out}/covered_runs")
+    return W.zone_blind_spells(runs, I.zones(spark, tables_dir))
+
+
 def decide_zones(spark: SparkSession, tables_dir: str, out: str, size_seconds: int = SIZE,
                  slide_seconds: int = SLIDE, moisture_threshold: float = C.MOISTURE_THRESHOLD,
                  rain_threshold: int = C.RAIN_THRESHOLD, model_version: str = C.MODEL_VERSION) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow import contracts as C
 from furrow.operators import lifecycle as L
+from furrow.operators import watering as WT
 from furrow.operators import windows as W
 from furrow.operators.envelopes import envelope_json
 from furrow.functions.ids import uuid_from
@@ -51,6 +52,23 @@ def run_irrigation_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.irrigation_cycles(I.events(spark, tables_dir, C.STARTED, C.FINISHED))
 
 
+def watering_spells(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    return sinks.write_table(WT.watering_spells(run_irrigation_cycles(spark, tables_dir)), f"{out}/spells")
+
+
+def run_pump_load_by_hour(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much irrigation ran in each hour, and how many zones drew water at once."""
+    out = job_dir(spark, "pump_load_by_hour", out_dir, tables_dir)
+    return WT.pump_load_by_hour(watering_spells(spark, tables_dir, out))
+
+
+def run_irrigation_response(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Soil moisture before and after each spell of watering, to see whether irrigation works."""
+    out = job_dir(spark, "irrigation_response", out_dir, tables_dir)
+    return WT.irrigation_response(watering_spells(spark, tables_dir, out), I.accepted(spark, tables_dir)).select(
+        "zone_id", "started_at", "finished_at", "cycles", "readings_before", "readings_after", "avg_before", "avg_after")
+
+
 def run_irrigation_minutes_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.irrigation_minutes_by_zone(L.irrigation_cycles(I.events(spark, tables_dir, C.STARTED, C.FINISHED)))
 

@@ -23,7 +23,7 @@ from furrow.functions.times import parse_rfc3339
 from furrow.operators import envelopes as E
 from furrow.operators import lifecycle as L
 from furrow.operators import readings as R
-from furrow.operators.windows import pane_windows
+from furrow.operators.windows import pane_sums, pane_windows
 from furrow.plans.lifecycle import sla_alert_events
 from furrow.session import configure
 from furrow.sources import tables as T
@@ -93,8 +93,8 @@ def sla_breaches_stream(spark: SparkSession, posts_landing: str | DataFrame, top
         new = batch.filter(F.col("event_id").isNotNull()).select(*[c.split()[0] for c in LIMITS.split(", ")])
         known = kept.keep("limits", kept.before("limits", LIMITS).unionByName(new).dropDuplicates(["event_id"]))
         timely = F.lit(True) if since is None else F.col("received_at") >= F.lit(since)
-        panes = open_panes(batch.filter(F.col("event_id").isNull() & timely), kept, since,
-                           size_seconds=size_seconds, slide_seconds=slide_seconds)
+        panes = open_panes(pane_sums(batch.filter(F.col("event_id").isNull() & timely), "received_at", size_seconds, slide_seconds),
+                           kept, since)
         closed = between(pane_windows(panes, slide_seconds), since, until)
         closed.select("zone_id", "tick", "avg_soil_moisture_percent").write.mode("overwrite").parquet(
             f"{out_dir}/windows/batch_id={batch_id}")

@@ -21,11 +21,9 @@ PANES = "zone_id string, pane long, last_tick long, u decimal(38,0), n long"
 FORECASTS = "zone_id string, known_at timestamp, part long, position long, rain int"
 
 
-def open_panes(readings: DataFrame, kept: Kept, since: datetime | None, name: str = "panes", time_col: str = "received_at",
-               size_seconds: int = C.WINDOW_SIZE_SECONDS, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
-    """Add a batch's readings to the sums that windows from ``since`` on still need."""
-    new = pane_sums(readings, time_col, size_seconds, slide_seconds)
-    both = kept.before(name, PANES).unionByName(new.select("zone_id", "pane", "last_tick", F.col("u").cast("decimal(38,0)"), "n"))
+def open_panes(new: DataFrame, kept: Kept, since: datetime | None, name: str = "panes") -> DataFrame:
+    """Add a batch's sums, as of ``pane_sums``, to those that windows from ``since`` on still need."""
+    both = kept.before(name, PANES).unionByName(new.select("zone_id", "pane", "last_tick", F.col("u").cast("decimal(38,0)").alias("u"), "n"))
     if since is not None:
         both = both.filter(F.col("last_tick") >= F.unix_micros(F.lit(since)))
     return kept.keep(name, both.groupBy("zone_id", "pane", "last_tick").agg(
@@ -58,7 +56,7 @@ def closed_windows(readings: DataFrame, forecasts: DataFrame, kept: Kept, since:
     ``readings`` and ``forecasts`` (as in ``FORECASTS``) are those of one micro-batch.  No later batch may
     bring any from before ``until``.
     """
-    panes = open_panes(readings, kept, since, size_seconds=size_seconds, slide_seconds=slide_seconds)
+    panes = open_panes(pane_sums(readings, "received_at", size_seconds, slide_seconds), kept, since)
     known = known_forecasts(forecasts, kept, since)
     joined = asof_latest(between(pane_windows(panes, slide_seconds), since, until), "tick", known.repartition("zone_id"),
                          "known_at", ["part", "position"], {"rain_probability_percent": "rain"})

@@ -1,6 +1,7 @@
 """Windows, decisions and alerts of streams whose input arrives late or split, made up for the tests."""
 
 import json
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from furrow.operators.windows import zone_moisture_windows
 from furrow.plans.topics import run_dedupe_events
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records, scan_topic
-from furrow.streaming import breaches, topic_decisions
+from furrow.streaming import breaches, measured, topic_decisions
 from furrow.streaming.jobs import read_batches
 
 T0 = datetime(2026, 6, 22, 6, 0)
@@ -105,3 +106,48 @@ def test_results_without_copies_can_be_compared(spark, data_dir):
     assert records.exceptAll(records).count() == 0
     events = run_dedupe_events(spark, sf)
     assert events.exceptAll(events).count() == 0
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_decisions_by_measurement_time(spark, out_dir, batches):
+    rng = random.Random(8)
+    posts, replies = [], []
+    for i in range(300):
+        taken = rng.randrange(7200)
+        arrives = max(taken + rng.choice([0, 1, 2, 590, 600, 601, 900, 4000, -60]), 0)
+        body = {**reading(rng.choice("ab"), rng.randrange(70)), "measuredAt": f"{at(taken / 60):%Y-%m-%dT%H:%M:%SZ}"}
+        posts.append((i, at(arrives / 60), json.dumps(body)))
+    for i in range(12):
+        hourly = {"temperature_2m": [20.0], "precipitation_probability": [rng.choice([10, 90])]}
+        replies.append((i, rng.choice("ab"), at(i * 10), 200, json.dumps({"hourly": hourly})))
+    zones = spark.createDataFrame([("a",), ("b",)], "zone_id string")
+    for i in range(batches):
+        low, high = at(i * 200 / batches), at((i + 1) * 200 / batches)
+        land(spark, f"{out_dir}/posts", i, [p for p in posts if low <= p[1] < high], T.READING_POSTS)
+        land(spark, f"{out_dir}/replies", i, [r for r in replies if low <= r[2] < high], T.WEATHER_RESPONSES)
+    land(spark, f"{out_dir}/posts", batches, [(999, at(900), json.dumps(reading("end", 1)))], T.READING_POSTS)
+    for _ in range(2):
+        measured.measured_decisions_stream(spark, f"{out_dir}/posts/in-*", f"{out_dir}/replies/in-*", zones, f"{out_dir}/out",
+                                           max_files_per_trigger=1).awaitTermination()
+    found = {(r["zone_id"], r["tick"]): tuple(r)[2:] for r in measured.compared_decisions(spark, f"{out_dir}/out").collect()
+             if r["zone_id"] != "end"}
+
+    rows = [(b["zoneId"], datetime.strptime(b["measuredAt"], "%Y-%m-%dT%H:%M:%SZ"), t, b["soilMoisturePercent"])
+            for _, t, body in posts for b in [json.loads(body)]]
+
+    def judge(values, rain):
+        return None if not values else "SKIP_IRRIGATION" if sum(values) / len(values) >= 35 or rain >= 60 else "START_IRRIGATION"
+
+    want, size, delay = {}, timedelta(minutes=5), timedelta(minutes=10)
+    for zone in "ab":
+        for tick in map(at, range(300)):
+            held = [(arrived > tick + delay, m) for z, t, arrived, m in rows if z == zone and tick - size <= t <= tick]
+            arrival = [m for z, _, arrived, m in rows if z == zone and tick - size <= arrived <= tick]
+            if held or arrival:
+                rain = max(((t, i, json.loads(b)["hourly"]["precipitation_probability"][0]) for i, z, t, _, b in replies
+                            if z == zone and t <= tick), default=(0, 0, 0))[2]
+                timely = [m for late, m in held if not late]
+                want[zone, tick] = (len(timely), len(held) - len(timely), sum(timely) / len(timely) if timely else None, rain,
+                                    judge(timely, rain), judge([m for _, m in held], rain), judge(arrival, rain))
+    assert found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k]) for k in want) and any(w[1] for w in want.values())
