@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furrow.session import shared_dir
 
 # Bytes of text that one vectorised step handles at a time; a longer text is a step of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

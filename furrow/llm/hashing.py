@@ -18,16 +18,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.lru_cache(maxsize=8)
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n + 1, base, np.uint64)
+# Powers of a base that are kept from call to call, 4 MB; others are made from them when a long text needs them.
+KEPT_POWERS = 1 << 19 | 1
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(base: int) -> np.ndarray:
+    powers = np.full(KEPT_POWERS, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers)
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """base ** 0 to base ** n, modulo 2 ** 64."""
-    return _powers(int(base), 1 << max(n, 1).bit_length())[:n + 1]
+    kept = _powers(int(base))
+    if n < KEPT_POWERS:
+        return kept[:n + 1]
+    steps = np.repeat(kept[-1:] * base, n // KEPT_POWERS + 1)
+    steps[0] = 1
+    return np.multiply.outer(np.cumprod(steps), kept).ravel()[:n + 1]
 
 
 @functools.lru_cache(maxsize=2)

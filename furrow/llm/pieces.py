@@ -21,9 +21,11 @@ _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(f" ?{_OTHER}+|{_SPACE}+(?!{_OTHER})|{_SPACE}")
 _CUT = re.compile(rf"(?<={_OTHER}) ")
 
-# Characters of text split into pieces at a time, and distinct pieces that one worker remembers.
+# Characters of text split into pieces at a time, and bytes that the pieces one worker remembers may take.
 SLICE_CHARS = 1 << 18
-REMEMBERED = 1_500_000
+REMEMBERED = 64 << 20
+# What a piece and its ids take besides their own bytes: two objects and a place in the table.
+_ENTRY = 180
 
 
 def byte_characters() -> list[str]:
@@ -59,12 +61,14 @@ class PieceEncoder:
         self.dtype = np.dtype(dtype)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def learn(self, pieces: list[str]) -> None:
         for piece in set(pieces).difference(self.known):
             ids = [token.id for match in self.split(piece)
                    for token in self.model.tokenize(match.encode().decode("latin-1").translate(self.characters))]
             self.known[piece] = np.array(ids, self.dtype).tobytes()
+            self.held += _ENTRY + 4 * len(piece) + len(self.known[piece])
 
     def encode(self, text: str) -> bytes:
         out = []
@@ -73,10 +77,10 @@ class PieceEncoder:
             try:
                 out.append(b"".join(map(self.known.__getitem__, pieces)))
             except KeyError:
-                if len(self.known) > self.remembered:
-                    self.known.clear()
                 self.learn(pieces)
                 out.append(b"".join(map(self.known.__getitem__, pieces)))
+                if self.held > self.remembered:
+                    self.known, self.held = {}, 0
         return out[0] if len(out) == 1 else b"".join(out)
 
 

@@ -10,8 +10,8 @@ The listed insults are English.  For other languages two labellers look for word
 ``STEM`` letters) that labelled toxic documents use far more often than labelled clean ones.  The stems
 come from ``LABELLED_DOCUMENTS`` labelled documents at most; without labels these labellers never vote.
 
-The vote patterns are counted over all documents.  The scorer is fitted on ``FIT_DOCUMENTS`` of them at
-most, chosen by a hash of id and text.  Texts that are null or hold no word get no vote.  Every row is
+The vote patterns are counted over all documents.  The scorer is fitted on about ``FIT_DOCUMENTS`` of them, with
+``FIT_WORDS`` distinct words in all at most, chosen by a hash of id and text.  Texts that are null or hold no word get no vote.  Every row is
 judged, repeated rows and rows without an id included; an empty table fits a scorer that keeps all.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm import common, hashing
 
-FIT_DOCUMENTS = 6_000
+FIT_DOCUMENTS, FIT_WORDS = 6_000, 8_000_000
 LABELLED_DOCUMENTS = 20_000
 STEM = 5
 # A toxic stem stands in so many labelled toxic documents, and is so many times as frequent in them as in clean ones.
@@ -221,6 +221,11 @@ def sampled(docs: DataFrame, toxic_stems: np.ndarray) -> Described:
     return Described(votes, shapes.reshape(-1, SHAPES), words, np.repeat(np.arange(len(votes)), sizes))
 
 
+def hash_limit(share: float) -> int:
+    """The 64-bit hash up to which ``share`` of all hashes lie, however small the share."""
+    return min(int(share * 2 ** 64), 2 ** 64 - 1) - 2 ** 63
+
+
 def fit(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """The scorers, fitted on the documents themselves; ``labels`` (doc_id, toxic) give the toxic stems."""
     docs = common.texts(docs, id_col, text_col)
@@ -228,18 +233,21 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id"
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches):
-            pattern = describe(batch.column("text"), toxic_stems).votes @ (1 << np.arange(len(LABELLERS)))
-            yield pa.RecordBatch.from_pydict({"pattern": pattern})
+            seen = describe(batch.column("text"), toxic_stems)
+            yield pa.RecordBatch.from_pydict({"pattern": seen.votes @ (1 << np.arange(len(LABELLERS))),
+                                              "words": np.bincount(seen.text, minlength=batch.num_rows)})
 
     # One row per pattern of votes: their number depends on the labellers alone.
-    counted = docs.mapInArrow(vote, "pattern long").groupBy("pattern").count().collect()
+    counted = docs.mapInArrow(vote, "pattern long, words long").groupBy("pattern").agg(
+        F.count("*").alias("documents"), F.sum("words").alias("words")).collect()
     patterns = np.array([row["pattern"] for row in counted], np.int64)
     votes = (patterns[:, None] >> np.arange(len(LABELLERS)) & 1).astype(bool)
-    weight = np.array([row["count"] for row in counted], float)
+    weight = np.array([row["documents"] for row in counted], float)
 
-    share = min(1.0, FIT_DOCUMENTS / max(weight.sum(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    seen = sampled(docs.where(chosen).limit(2 * FIT_DOCUMENTS), toxic_stems)
+    share = min(1.0, FIT_DOCUMENTS / max(weight.sum(), 1), FIT_WORDS / max(sum(row["words"] for row in counted), 1))
+    seen = sampled(docs.where(F.xxhash64("doc_id", "text") <= hash_limit(share)).limit(2 * FIT_DOCUMENTS), toxic_stems)
+    if weight.sum() and not len(seen.votes):
+        raise ValueError("no document was chosen to fit the scorers on")
     keys = seen.votes @ (1 << np.arange(len(LABELLERS)))
     scorers = {}
     for name, own in (("quality", QUALITY), ("toxicity", TOXICITY)):
