@@ -23,7 +23,7 @@ _CUT = re.compile(rf"(?<={_OTHER}) ")
 
 # Characters of text split into pieces at a time, and bytes that the pieces one worker remembers may take.
 SLICE_CHARS = 1 << 18
-REMEMBERED = 64 << 20
+REMEMBERED = 24 << 20
 # What a piece and its ids take besides their own bytes: two objects and a place in the table.
 _ENTRY = 180
 

@@ -1,6 +1,5 @@
 """What Python workers keep from task to task stays small, and samples suit tables of any size."""
 
-
 import numpy as np
 import pytest
 
