@@ -1,7 +1,8 @@
 """Streaming irrigation cycles: pair Started and Finished events by cycle id.
 
 Per cycle id the state keeps the earliest Started event and the earliest
-Finished event seen so far.  Every change is emitted as an upsert of the
+Finished event seen so far; one with an unreadable time counts if there is no other, so it still closes the
+cycle.  Every change is emitted as an upsert of the
 cycle's row (open until a Finished event arrives, then closed).  The state
 expires a bound (6 hours by default) after the cycle's first event, so a
 Finished event later than that leaves the cycle open and state stays bounded.
@@ -24,7 +25,7 @@ from furrow.operators import envelopes as E
 from furrow.session import configure
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
-from furrow.streaming.jobs import FILES_PER_TRIGGER, read_landed
+from furrow.streaming.jobs import FILES_PER_TRIGGER, log_changes, read_landed
 
 CYCLE_EVENT_SCHEMA = ("cycle_id string, record_time timestamp, is_finish boolean, zone_id string, "
                       "correlation_id string, at timestamp, reported long, partition int, offset long")
@@ -54,10 +55,15 @@ def cycle_events(parsed: DataFrame) -> DataFrame:
 
     rows = good.select("record_time", "correlation_id", "partition", "offset",
                        J.unpack(J.let(F.struct("event_type", "payload"), fields)))
-    return rows.filter(F.col("cycle_id").isNotNull() & F.col("at").isNotNull()).select(
+    return rows.filter(F.col("cycle_id").isNotNull()).select(
         "cycle_id", "record_time", "is_finish", "zone_id", "correlation_id", "at", "reported", "partition", "offset")
 
 
+def sooner(place: list, than: list) -> bool:
+    """Whether an event (time, partition, offset) comes before the one kept; a readable time before an unreadable one."""
+    return than[1] is None or (place[0] is None, place[0] or 0, *place[1:]) < (than[0] is None, than[0] or 0, *than[1:])
+
+
 def cycle_state_fn(bound_ms: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -67,27 +73,26 @@ def cycle_state_fn(bound_ms: int):
         before = tuple(s)
         for pdf in batches:
             for r in pdf.itertuples(index=False):
-                at = int(pd.Timestamp(r.at).value // 1000)
+                at = None if pd.isna(r.at) else int(pd.Timestamp(r.at).value // 1000)
                 rt = int(pd.Timestamp(r.record_time).value // 1_000_000)
                 if s[9] is None:
                     s[9] = rt + bound_ms
-                order = (at, int(r.partition), int(r.offset))
+                place = [at, int(r.partition), int(r.offset)]
                 if not r.is_finish:
-                    if s[0] is None or order < (s[0], s[1], s[2]):
-                        s[0:5] = [at, int(r.partition), int(r.offset), r.zone_id, r.correlation_id]
-                elif s[5] is None or order < (s[5], s[6], s[7]):
-                    s[5:9] = [at, int(r.partition), int(r.offset),
-                              None if pd.isna(r.reported) else int(r.reported)]
+                    if sooner(place, s[0:3]):
+                        s[0:5] = [*place, r.zone_id, r.correlation_id]
+                elif sooner(place, s[5:8]):
+                    s[5:9] = [*place, None if pd.isna(r.reported) else int(r.reported)]
         state.update(tuple(s))
         state.setTimeoutTimestamp(max(s[9], state.getCurrentWatermarkMs() + 1))
-        if s[0] is not None and tuple(s) != before:
-            finished = s[5]
+        if s[1] is not None and tuple(s) != before:
+            started, finished = s[0], s[5]
             yield pd.DataFrame([{
                 "cycle_id": key[0], "zone_id": s[3], "correlation_id": s[4],
-                "started_at": pd.Timestamp(s[0] * 1000), "finished_at": pd.Timestamp(finished * 1000) if finished else None,
-                "duration_seconds": (finished - s[0]) // 1_000_000 if finished is not None else None,
-                "reported_duration_seconds": s[8] if finished is not None else None,
-                "is_open": finished is None}])
+                "started_at": None if started is None else pd.Timestamp(started * 1000),
+                "finished_at": None if finished is None else pd.Timestamp(finished * 1000),
+                "duration_seconds": None if None in (started, finished) else (finished - started) // 1_000_000,
+                "reported_duration_seconds": s[8], "is_open": s[6] is None}])
     return step
 
 
@@ -103,7 +108,7 @@ def irrigation_cycles_stream(spark: SparkSession, landing_dir: str | DataFrame,
                                       GroupStateTimeout.EventTimeTimeout))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/cycles/batch_id={batch_id}")
+        log_changes(batch, f"{out_dir}/cycles", batch_id, ["cycle_id"])
 
     writer = (cycles.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))

@@ -68,12 +68,33 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+# Batches of changes after which a change log is merged into its base.
+MERGED_EVERY = 50
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    cols = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"), F.max("batch_id").alias("batch_id"))
+    return newest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols], "batch_id")
+
+
+def log_changes(changes: DataFrame, path: str, batch_id: int, keys: list[str], merged_every: int = MERGED_EVERY) -> None:
+    """Add a batch's changed rows to the log of a keyed table, which ``latest_per_key`` reads.
+
+    Every ``merged_every`` batches the log is merged into a new base and its folders are written anew, so their
+    number stays bounded.  A batch that runs again replaces what it wrote.
+    """
+    spark, slot = changes.sparkSession, batch_id % merged_every
+    changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{path}/changes-{slot}")
+    if slot == merged_every - 1:
+        new = batch_id // merged_every % 2
+        parts = [f"{path}/changes-{i}" for i in range(merged_every)] + [f"{path}/base-{1 - new}"] * (batch_id >= merged_every)
+        _newest(spark.read.parquet(*parts), keys).write.mode("overwrite").parquet(f"{path}/base-{new}")
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The keyed table that a log of changed rows stands for: per key, the row of the latest batch."""
-    df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-            .select(*keys, *[F.col("r." + c).alias(c) for c in cols]))
+    return _newest(spark.read.parquet(f"{path}/*-*"), keys).drop("batch_id")
 
 
 def replace_rows(changes: DataFrame, path: str, batch_id: int, key: str) -> None:
@@ -219,7 +240,10 @@ def ingest_quality_counts_stream(spark: SparkSession, landing_dir: str | DataFra
               .groupBy(F.window("received_at", "1 hour").alias("w"), outcome.alias("outcome"))
               .agg(F.count(F.lit(1)).alias("posts"))
               .select(F.col("w.start").alias("hour"), "outcome", "posts"))
-    fn = _batch_writer({f"{out_dir}/counts": lambda b: b})
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        log_changes(batch, f"{out_dir}/counts", batch_id, ["hour", "outcome"])
+
     writer = (counts.writeStream.outputMode("update").foreachBatch(fn)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
