@@ -29,7 +29,7 @@ TEXTS = [None, "", " ", "one two", "ONE  two", BASE, BASE, BASE.replace("water",
          prose(50) + " " + re.sub("[a-z]+", lambda m: m[0].upper(), ITEM), prose(300) + " " + " ".join(ITEM.split()[:13]), "say: only FOUR words here!", PERSONAL, "é" + PERSONAL * 2,
          "ab" * 300, prose(20_000), "\x1c  tabs\tand\r\nlines 🙂", *(prose(40) for _ in range(20))]
 DOCUMENTS = dict(zip(RNG.sample(range(-50, 1000), len(TEXTS)), TEXTS))
-ITEMS = {"i2": ITEM, "i10": ITEM.lower() + " more", "i1": SHORT_ITEM, "i0": None, "i3": "...", "i4": "never seen " * 9}
+ITEMS = {2: ITEM, 10: ITEM.lower() + " more", 1: SHORT_ITEM, 0: None, 3: "...", 4: "never seen " * 9}
 PAGES = {i: p for i, p in enumerate(["<p>" + "x" * 200, None, "", "tiny", "tiny", "<p>" + "x" * 200, "é" * 50, "é" * 50, "y" * 99, "y" * 99])}
 
 
@@ -45,7 +45,7 @@ def tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tables"))
     for name, rows, schema in (
             ("documents", [(i, t, "en", "web", 0) for i, t in DOCUMENTS.items()], "doc_id long, text string, lang string, source string, n_chars long"),
-            ("benchmark", list(ITEMS.items()), "item_id string, text string"),
+            ("benchmark", list(ITEMS.items()), "item_id long, text string"),
             ("pages", [(i, f"http://h/{i}", p) for i, p in PAGES.items()], "page_id long, url string, html string")):
         spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{folder}/{name}.parquet")
     return folder
@@ -133,7 +133,7 @@ def test_contamination(spark, tables):
                 if found := windows.get(tuple(own[k:k + size])):
                     hit |= set(range(k, k + size))
                     items |= found
-        want[i] = (len(own), len(hit), len(items), sha(",".join(sorted(items))), len(hit) > 0 and 20 * len(hit) >= len(own))
+        want[i] = (len(own), len(hit), len(items), sha(",".join(sorted(map(str, items)))), len(hit) > 0 and 20 * len(hit) >= len(own))
     assert sum(w[4] for w in want.values()) == 2 and sum(w[1] > 0 for w in want.values()) == 3
     check(decontaminate.run_contamination(spark, tables), want, "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
