@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 SPAN = 3600 * 1_000_000
 
 
-def in_spans(rows: DataFrame, time_col: str) -> DataFrame:
-    return rows.withColumn("span", F.floor(F.col(time_col) / SPAN))
+def in_spans(rows: DataFrame, time_col: str, span: int = SPAN) -> DataFrame:
+    return rows.withColumn("span", F.floor(F.col(time_col) / span))
 
 
 def add_earlier(rows: DataFrame, key: str, how, *columns: str) -> DataFrame:
@@ -25,7 +25,7 @@ def add_earlier(rows: DataFrame, key: str, how, *columns: str) -> DataFrame:
     return rows.join(totals, [key, "span"])
 
 
-def merge_intervals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+def merge_intervals(rows: DataFrame, key: str, *totals: Column, span: int = SPAN) -> DataFrame:
     """Each key's maximal sets of intervals [start, end] that overlap or touch, directly or through others.
 
     One row per set: the key, its earliest ``start`` and latest ``end``, and the ``totals`` of its intervals.
@@ -33,7 +33,7 @@ def merge_intervals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     def along(last: int):
         return Window.partitionBy(key, "span").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, last)
 
-    rows = add_earlier(in_spans(rows, "start"), key, F.max, "end")
+    rows = add_earlier(in_spans(rows, "start", span), key, F.max, "end")
     reach = F.greatest(F.max("end").over(along(-1)), "earlier_end")
     rows = rows.withColumn("first", F.when(reach.isNull() | (F.col("start") > reach), F.col("start")))
     rows = add_earlier(rows, key, F.max, "first")
@@ -41,6 +41,16 @@ def merge_intervals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.groupBy(key, F.col("set").alias("start")).agg(F.max("end").alias("end"), *totals)
 
 
+def outside(points: DataFrame, intervals: DataFrame, key: str, at: str, span: int = SPAN) -> DataFrame:
+    """The points that lie in none of their key's intervals [start, end)."""
+    marks = intervals.select(key, F.col("start").alias(at), F.col("end").alias("_end"))
+    rows = points.withColumn("_point", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    rows = add_earlier(in_spans(rows, at, span), key, F.max, "_end")
+    along = Window.partitionBy(key, "span").orderBy(at, F.col("_point").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = F.coalesce(F.greatest(F.max("_end").over(along), "earlier__end") <= F.col(at), F.lit(True))
+    return rows.withColumn("_free", reach).filter("_point AND _free").select(points.columns)
+
+
 def range_sums(points: DataFrame, ranges: DataFrame, key: str, ids: list[str], sums: list[str]) -> DataFrame:
     """The ``sums`` of all points of the same key in each range [low, high], by the range's ``ids``.
 

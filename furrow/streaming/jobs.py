@@ -12,12 +12,14 @@ from furrow.operators import approvals as A
 from furrow.operators import envelopes as E
 from furrow.operators import forecasts as FC
 from furrow.operators import readings as R
+from furrow.operators.intervals import merge_intervals, outside
 from furrow.plans.forecasts import published_forecasts
 from furrow.plans.ingest import published_readings, quarantined_posts
 from furrow.plans.approve import OUTCOME_COLUMNS
 from furrow.session import configure, path_exists
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
+from furrow.streaming.state import Kept
 
 
 # Landed files that one micro-batch takes at most; a job that was down catches up in steps of this size.
@@ -170,15 +172,21 @@ def first_copies(batch: DataFrame, batch_id: int, keys: list[str], day: Column,
     return rows
 
 
-def _once(outputs, keys: list[str], day: Column, out_dir: str):
-    """A foreachBatch function that writes each output from the first copies of a batch's rows."""
-    write = _batch_writer(outputs)
+# Offsets of a topic partition that one task looks up together.
+OFFSET_SPAN = 100_000
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write(first_copies(batch, batch_id, keys, day, f"{out_dir}/seen"), batch_id)
-        batch.unpersist()
-    return step
+
+def new_records(batch: DataFrame, kept: Kept) -> DataFrame:
+    """The records of a micro-batch that no earlier one held, each once, however late they come.
+
+    What has been seen is kept as runs of offsets per topic partition.  Offsets are almost gapless, so these are few,
+    and a batch costs the same whether it is the first of the day or the last.
+    """
+    rows = batch.dropDuplicates(POSITION).withColumn("log", F.concat_ws("/", "topic", "partition"))
+    seen = kept.before("seen", "log string, start long, end long")
+    own = rows.select("log", F.col("offset").alias("start"), (F.col("offset") + 1).alias("end"))
+    kept.keep("seen", merge_intervals(seen.unionByName(own), "log", span=OFFSET_SPAN))
+    return outside(rows, seen, "log", "offset", OFFSET_SPAN).drop("log")
 
 
 def approve_decisions_stream(spark: SparkSession, landing_dir: str | DataFrame, zones: DataFrame, out_dir: str,
@@ -198,9 +206,12 @@ def approve_decisions_stream(spark: SparkSession, landing_dir: str | DataFrame,
         return A.unknown_zone_decisions(reqs, zones).select("topic", "partition", "offset", "event_id",
                                                             "correlation_id", "zone_id")
 
-    fn = _once({f"{out_dir}/published": outcomes, f"{out_dir}/unknown_zone_decisions": unknown},
-               POSITION, F.to_date("record_time"), out_dir)
-    return start(recs, fn, f"{out_dir}/checkpoint", available_now)
+    write = _batch_writer({f"{out_dir}/published": outcomes, f"{out_dir}/unknown_zone_decisions": unknown})
+
+    def approve(batch: DataFrame, batch_id: int) -> None:
+        write(new_records(batch, Kept(spark, f"{out_dir}/state", batch_id)), batch_id)
+
+    return start(recs, approve, f"{out_dir}/checkpoint", available_now)
 
 
 def archive_topic_log_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str,
@@ -210,10 +221,8 @@ def archive_topic_log_stream(spark: SparkSession, landing_dir: str | DataFrame,
     records = as_records(read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger))
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = first_copies(batch, batch_id, POSITION, F.to_date("record_time"), f"{out_dir}/seen")
+        rows = new_records(batch, Kept(spark, f"{out_dir}/state", batch_id)).withColumn("day", F.to_date("record_time"))
         rows.write.mode("overwrite").partitionBy("topic", "day").parquet(f"{out_dir}/archive/batch_id={batch_id}")
-        batch.unpersist()
 
     return start(records, archive, f"{out_dir}/checkpoint", available_now)
 
@@ -224,9 +233,14 @@ def dedupe_events_stream(spark: SparkSession, landing_dir: str | DataFrame, out_
     configure(spark)
     records = as_records(read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger))
     parsed = E.parse_events(records).filter(F.col("reason").isNull())
-    fn = _once({f"{out_dir}/events": lambda b: b.select("event_id", "topic", "partition", "offset", "event_type")},
-               ["event_id"], F.substring("occurred_at", 1, 10), out_dir)
-    return start(parsed, fn, f"{out_dir}/checkpoint", available_now)
+    write = _batch_writer({f"{out_dir}/events": lambda b: b.select("event_id", "topic", "partition", "offset", "event_type")})
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write(first_copies(batch, batch_id, ["event_id"], F.substring("occurred_at", 1, 10), f"{out_dir}/seen"), batch_id)
+        batch.unpersist()
+
+    return start(parsed, keep_first, f"{out_dir}/checkpoint", available_now)
 
 
 def ingest_quality_counts_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str,

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from furrow.operators import envelopes as E
 from furrow.operators import lifecycle as L
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
+from furrow.streaming import jobs
 from furrow.streaming.cycles import irrigation_cycles_stream
 from furrow.streaming.jobs import latest_per_key, log_changes
+from furrow.streaming.state import Kept
 
 T0 = datetime(2026, 6, 22, 6, 0)
 
@@ -27,6 +30,20 @@ def test_a_change_log_keeps_few_folders_and_the_latest_rows(spark, out_dir):
     assert len(os.listdir(path)) == 5
 
 
+def test_each_record_is_new_once_however_late_it_comes(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "OFFSET_SPAN", 10)
+    rng, schema = random.Random(3), "topic string, partition int, offset long, record_time timestamp, value_text string"
+    seen = set()
+    for batch_id in range(5):
+        places = [(rng.choice("ab"), rng.randrange(2), rng.randrange(60)) for _ in range(60)]
+        rows = spark.createDataFrame([(*p, T0, "x") for p in places], schema)
+        for _ in range(2 if batch_id == 3 else 1):  # as after a failure
+            found = [tuple(r)[:3] for r in jobs.new_records(rows, Kept(spark, out_dir, batch_id)).collect()]
+        assert len(found) == len(set(found)) and set(found) == set(places) - seen
+        seen |= set(places)
+    assert len(seen) > 150
+
+
 def event(event_type, payload, event_id, minute):
     envelope = {"eventId": event_id, "eventType": event_type, "eventVersion": 1, "occurredAt": "2026-06-22T06:00:00Z",
                 "producer": "p", "correlationId": "c", "payload": payload}
