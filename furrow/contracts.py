@@ -26,6 +26,23 @@ SLA_BREACHED = "SlaBreached"
 CONTRACT_EVENT_TYPES = (SOIL_READING, WEATHER_FORECAST, DECISION, STARTED, REJECTED,
                         FINISHED, ZONE_REGISTERED, SLA_LIMITS_UPDATED)
 
+# Keys of each event type's payload, all of them required.
+PAYLOAD_KEYS = {
+    SOIL_READING: ("sensorId", "zoneId", "soilMoisturePercent", "soilTemperatureCelsius", "measuredAt"),
+    WEATHER_FORECAST: ("zoneId", "rainProbabilityPercent", "forecastTemperatureCelsius", "forecastWindowHours", "source"),
+    DECISION: ("zoneId", "decision", "windowStart", "windowEnd", "averageSoilMoisturePercent", "rainProbabilityPercent",
+               "confidenceScore", "modelVersion"),
+    STARTED: ("zoneId", "cycleId", "startedAt"),
+    REJECTED: ("zoneId", "reason", "rejectedAt"),
+    FINISHED: ("zoneId", "cycleId", "finishedAt", "durationSeconds"),
+    ZONE_REGISTERED: ("zoneId", "name", "hectares", "cropType", "soilType"),
+    SLA_LIMITS_UPDATED: ("zoneId", "minSoilMoisturePercent", "maxSoilMoisturePercent"),
+}
+
+# What the values of payload keys are, by the keys' names; other values are texts.
+NUMBER_KEYS = "(Percent|Celsius|Hours|Score|Seconds)$|^hectares$"
+TIME_KEYS = "(At|Start|End)$"
+
 # Topic that each event type is published to.
 TOPIC_OF_EVENT_TYPE = {
     SOIL_READING: TOPIC_READINGS,

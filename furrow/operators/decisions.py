@@ -16,7 +16,7 @@ from furrow.functions.ids import uuid_from
 from furrow.functions.times import parse_rfc3339, wire_time
 from furrow.operators.envelopes import envelope_json
 from furrow.operators.intervals import range_sums
-from furrow.operators.windows import asof_latest, exact_mean, moisture_units
+from furrow.operators.windows import asof_latest, exact_mean, moisture_units, tick_sums, with_ticks
 
 
 def decision_of(moisture: Column, rain: Column, moisture_threshold: float = C.MOISTURE_THRESHOLD,
@@ -114,6 +114,32 @@ def reconcile_decisions(published: DataFrame, readings: DataFrame, forecasts: Da
                         "rain_probability_percent")
 
 
+def missing_value_decisions(readings: DataFrame, forecasts: DataFrame, size_seconds: int = C.WINDOW_SIZE_SECONDS,
+                            slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Decisions whose window holds incomplete readings, beside those that the complete readings alone call for.
+
+    ``readings`` carry null for a measurement that was not sent.  It counts as 0 in the decision as made; a
+    strict intake leaves the whole reading out, and decides nothing where no other is left.
+    """
+    complete = F.col("soil_moisture_percent").isNotNull() & F.col("soil_temperature_celsius").isNotNull()
+    timed = readings.select("zone_id", "received_at", complete.alias("complete"),
+                            moisture_units(F.coalesce("soil_moisture_percent", F.lit(0.0))).alias("u"))
+    kept = F.when(F.col("complete"), F.col("u")).otherwise(F.lit(0))
+    panes = with_ticks(timed, "received_at", size_seconds, slide_seconds).groupBy("zone_id", "pane", "last_tick").agg(
+        F.sum("u").alias("u"), F.count(F.lit(1)).alias("n"), F.sum(kept).alias("kept_u"), F.count_if("complete").alias("kept_n"))
+    windows = tick_sums(panes, slide_seconds, ("u", "n", "kept_u", "kept_n")).filter(F.col("kept_n") < F.col("n"))
+    found = asof_latest(windows, "tick", forecasts.repartition("zone_id"), "occurred_at", ["response_id"],
+                        {"rain": "rain_probability_percent"}).withColumn("rain", F.coalesce("rain", F.lit(0)))
+    mean, strict_mean = exact_mean(F.col("u"), F.col("n")), exact_mean(F.col("kept_u"), F.col("kept_n"))
+    found = found.withColumns({"mean": mean, "strict_mean": F.when(F.col("kept_n") > 0, strict_mean)})
+    decision, strict_decision = (decision_of(F.col(m), F.col("rain"))[0] for m in ("mean", "strict_mean"))
+    return found.select(
+        "zone_id", "tick", F.col("n").alias("reading_count"), (F.col("n") - F.col("kept_n")).alias("incomplete_count"),
+        F.col("mean").alias("avg_soil_moisture_percent"), decision.alias("decision"),
+        F.col("strict_mean").alias("strict_avg_soil_moisture_percent"),
+        F.when(F.col("kept_n") > 0, strict_decision).alias("strict_decision"))
+
+
 def decision_threshold_sweep(windows: DataFrame, moisture_thresholds=(30.0, 35.0, 40.0),
                              rain_thresholds=(50, 60, 70)) -> DataFrame:
     """Outcome counts of the rule under each pair of thresholds.

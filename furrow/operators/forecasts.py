@@ -23,12 +23,12 @@ def _numeric_array_ok(arr):
     return J.is_absent(arr) | (J.is_array(arr) & F.coalesce(all_numeric, F.lit(False)))
 
 
-def decode_forecasts(replies: DataFrame) -> DataFrame:
+def decode_forecasts(replies: DataFrame, with_times: bool = False) -> DataFrame:
     """One row per reply with ``reason`` and, for good replies, both arrays.
 
     HTTP_STATUS for a non-200 status; MALFORMED for a null or non-object body,
     or a present array that is not numbers and nulls; EMPTY when either array
-    is missing or empty.  Null elements read as 0.
+    is missing or empty.  Null elements read as 0.  ``with_times`` adds the texts of the array ``time``.
     """
     body = F.col("body")
 
@@ -44,7 +44,8 @@ def decode_forecasts(replies: DataFrame) -> DataFrame:
         rain = F.transform(F.try_variant_get(rain_v, "$", "array<variant>"),
                            lambda x: F.coalesce(J.as_int(x), F.lit(0)))
         malformed = ~F.coalesce(is_obj & hourly_ok & arrays_ok, F.lit(False))
-        return F.struct(malformed.alias("malformed"), temps.alias("temps"), rain.alias("rain"))
+        times = F.transform(F.try_variant_get(J.field(hourly, "time"), "$", "array<variant>"), J.as_string)
+        return F.struct(malformed.alias("malformed"), temps.alias("temps"), rain.alias("rain"), *([times.alias("times")] * with_times))
 
     def reason_of(d):
         empty = (F.coalesce(F.size(d["temps"]), F.lit(0)) <= 0) | (F.coalesce(F.size(d["rain"]), F.lit(0)) <= 0)
@@ -53,12 +54,13 @@ def decode_forecasts(replies: DataFrame) -> DataFrame:
                   .when(empty, F.lit(C.EMPTY)))
         ok = reason.isNull()
         return F.struct(reason.alias("reason"), F.when(ok, d["temps"]).alias("temperatures"),
-                        F.when(ok, d["rain"]).alias("rain_probabilities"))
+                        F.when(ok, d["rain"]).alias("rain_probabilities"), *([F.when(ok, d["times"]).alias("times")] if with_times else []))
 
     parsed = F.when(body.isNotNull() & J.starts_with_object(body),
                     J.let(J.first_value_fields(body, ["hourly"]), judge)) \
         .otherwise(F.struct(F.lit(True).alias("malformed"), F.lit(None).cast("array<double>").alias("temps"),
-                            F.lit(None).cast("array<int>").alias("rain")))
+                            F.lit(None).cast("array<int>").alias("rain"),
+                            *([F.lit(None).cast("array<string>").alias("times")] * with_times)))
     # Parsed once per reply, unpacked through a generator.
     return replies.select("response_id", "zone_id", "fetched_at", J.unpack(J.let(parsed, reason_of)))
 
@@ -208,3 +210,37 @@ def forecast_failure_report(summary: DataFrame) -> DataFrame:
         count_if(r == C.EMPTY).alias("empty"),
         count_if(r == C.SHORT_RAIN).alias("short_rain"),
     )
+
+
+HOUR_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:00\z"
+
+
+def rain_by_lead(decoded: DataFrame) -> DataFrame:
+    """How often each rain value was forecast for a zone and hour, by the hours between the reply and that hour.
+
+    ``latest`` names the last reply that gave the value.  ``decoded`` carries the replies' times.
+    """
+    values = decoded.filter(F.col("reason").isNull()).select(
+        "response_id", "zone_id", "fetched_at", F.posexplode(F.arrays_zip("times", "rain_probabilities")).alias("place", "v"))
+    hour = F.when(F.col("v.times").rlike(HOUR_TEXT), F.try_to_timestamp("v.times", F.lit("yyyy-MM-dd'T'HH:mm")))
+    values = values.select("response_id", "zone_id", "fetched_at", "place", hour.alias("hour"), F.col("v.rain_probabilities").alias("rain"))
+    lead = (F.unix_seconds("hour") - F.unix_seconds(F.date_trunc("hour", "fetched_at"))) / 3600
+    return values.filter(F.col("hour").isNotNull() & F.col("rain").isNotNull()).groupBy(
+        "zone_id", "hour", lead.cast("int").alias("lead_hours"), "rain").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("fetched_at", "response_id", "place")).alias("latest"))
+
+
+def forecast_change_by_lead(by_lead: DataFrame, rain_threshold: int = C.RAIN_THRESHOLD) -> DataFrame:
+    """Per lead, how far rain forecasts lay from the last one made within the hour itself."""
+    final = by_lead.filter(F.col("lead_hours") == 0).groupBy("zone_id", "hour").agg(F.max_by("rain", "latest").alias("final"))
+    pairs = by_lead.filter(F.col("lead_hours") >= 1).join(final, ["zone_id", "hour"])
+    n, change = F.col("n"), F.col("final").cast("long") - F.col("rain")
+    early, late = F.col("rain") >= rain_threshold, F.col("final") >= rain_threshold
+
+    def pairs_with(condition):
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    return pairs.groupBy("lead_hours").agg(
+        F.sum(n).alias("pairs"), (F.sum(n * change) / F.sum(n)).alias("mean_change"),
+        (F.sum(n * F.abs(change)) / F.sum(n)).alias("mean_absolute_change"),
+        pairs_with(~early & late).alias("missed_rain"), pairs_with(early & ~late).alias("false_rain"))

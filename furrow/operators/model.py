@@ -69,6 +69,21 @@ def predict_next_hour(pairs: DataFrame, train_before, score_from, score_to,
     return out.select("zone_id", "tick", "current_avg", "rain_probability_percent", "actual_avg", "predicted_avg")
 
 
+def forecast_error(predicted: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """Per zone and day predicted for: the errors of the model, and those of assuming no change."""
+    model, same = (F.col(c) - F.col("actual_avg") for c in ("predicted_avg", "current_avg"))
+    day = F.to_date(F.col("tick") + F.make_dt_interval(secs=F.lit(horizon_seconds)))
+    errors = predicted.select("zone_id", day.alias("day"), model.alias("model"), same.alias("same")).groupBy("zone_id", "day").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("model").alias("model_bias"),
+        *[measure.alias(f"{name}_{kind}") for name, c in (("model", "model"), ("persistence", "same"))
+          for kind, measure in (("mae", F.avg(F.abs(c))), ("rmse", F.sqrt(F.avg(F.col(c) * F.col(c)))))])
+    # Where all errors of a day are equal, rounding alone could turn the order of the three measures.
+    mae = F.greatest("model_mae", F.abs("model_bias"))
+    return errors.select("zone_id", "day", "pairs", "model_bias", mae.alias("model_mae"),
+                         F.greatest("model_rmse", mae).alias("model_rmse"), "persistence_mae",
+                         F.greatest("persistence_rmse", "persistence_mae").alias("persistence_rmse"))
+
+
 def sensor_anomaly_scores(accepted: DataFrame, min_readings: int = 3, min_hours: int = 3) -> DataFrame:
     """Per sensor: stuck, biased/drifting and noisy behaviour relative to its zone.
 

@@ -128,21 +128,32 @@ def validate_posts(posts: DataFrame, body_col: str = "body", strict: bool = Fals
 
 
 def _judged(d):
-    rule = reading_rule_reason(d["sid"], d["zid"], d["m"], d["t"])
+    return _judged_with(d, d["m"], d["t"])
+
+
+def _judged_as_sent(d):
+    """A missing measurement passes its range rule as 0, but stays null."""
+    return _judged_with(d, F.coalesce(d["m"], F.lit(0.0)), F.coalesce(d["t"], F.lit(0.0)))
+
+
+def _judged_with(d, moisture, temperature):
+    rule = reading_rule_reason(d["sid"], d["zid"], moisture, temperature)
     reason = F.coalesce(d["reason"], rule)
     return F.struct(reason.alias("reason"), d["reason"].alias("decode_reason"), d["sid"].alias("sid"),
                     d["zid"].alias("zid"), d["m"].alias("m"), d["t"].alias("t"), d["at"].alias("at"))
 
 
-def accepted_posts(posts: DataFrame, body_col: str = "body", strict: bool = False) -> DataFrame:
+def accepted_posts(posts: DataFrame, body_col: str = "body", strict: bool = False, as_sent: bool = False) -> DataFrame:
     """Accepted readings of raw posts, decoded and judged in a single pass.
 
+    With ``as_sent``, the same readings are accepted as by default, but a measurement that a body lacks is null.
+
     The judged struct is filtered inside a generator (``inline`` of a 0/1
     element array), so the parser runs once per post and the selection is not
     pushed below an earlier repartition as a separate, second evaluation.
     """
     keep = [c for c in posts.columns if c != body_col]
-    judged = J.let(_decode_struct(F.col(body_col), strict), _judged)
+    judged = J.let(_decode_struct(F.col(body_col), strict or as_sent), _judged_as_sent if as_sent else _judged)
     one = F.filter(F.array(judged), lambda x: x["reason"].isNull())
     rows = posts.select(*keep, F.inline(one))
     return rows.select(*keep, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),

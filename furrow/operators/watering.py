@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.intervals import merge_intervals, range_sums
+from furrow import contracts as C
+from furrow.functions import jsonx as J
+from furrow.functions.times import parse_rfc3339
+from furrow.operators.intervals import add_earlier, in_spans, merge_intervals, range_sums
 from furrow.operators.windows import MICRO, exact_mean, moisture_units
 
 HOUR = 3600 * MICRO
@@ -74,3 +77,44 @@ def irrigation_response(spells: DataFrame, readings: DataFrame, seconds: int = M
         "zone_id", F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("finished_at"), "cycles",
         F.col("n_before").alias("readings_before"), F.col("n_after").alias("readings_after"),
         *[F.when(F.col(f"n_{s}") > 0, exact_mean(F.col(f"u_{s}"), F.col(f"n_{s}"))).alias(f"avg_{s}") for s in ("before", "after")])
+
+
+def decision_times(events: DataFrame) -> DataFrame:
+    """When each zone's decision was SKIP (``skip``) or START, from the decision events; one row per zone and instant."""
+    def fields(p):
+        text = {name: J.let(J.field(p, name), lambda v: F.when(J.is_string(v), J.as_string(v))) for name in ("zoneId", "decision")}
+        return F.struct(text["zoneId"].alias("zone_id"), text["decision"].alias("decision"))
+
+    rows = events.select("topic", "partition", "offset", F.unix_micros(parse_rfc3339(F.col("occurred_at"))).alias("at"),
+                         J.unpack(J.let(F.try_parse_json("payload"), fields)))
+    usable = F.col("decision").isin(C.SKIP_IRRIGATION, C.START_IRRIGATION) & F.col("zone_id").isNotNull() & F.col("at").isNotNull()
+    return rows.filter(usable).groupBy("zone_id", "at").agg(
+        F.max_by(F.col("decision") == C.SKIP_IRRIGATION, F.struct("topic", "partition", "offset")).alias("skip"))
+
+
+def irrigation_overrun(spells: DataFrame, decisions: DataFrame) -> DataFrame:
+    """How long each spell of watering ran while the zone's decision was to skip it.
+
+    Spells of a zone never overlap, so a change of decision lies in one spell at most: the last that began before it.
+    Each change then adds to its spell, or takes away, the time from the change to the spell's end.
+    """
+    rows = decisions.select("zone_id", "at", F.struct("at", "skip").alias("held")).unionByName(
+        spells.select("zone_id", F.col("start").alias("at"), F.struct("start", "end").alias("spell")), allowMissingColumns=True)
+    rows = add_earlier(in_spans(rows, "at"), "zone_id", F.max, "held", "spell")
+    # A decision made at the very start of a spell holds from its start.
+    before = Window.partitionBy("zone_id", "span").orderBy("at", F.col("spell").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    held = F.coalesce(F.max("held").over(before), "earlier_held")
+    rows = rows.select("zone_id", "at", "held.skip", F.col("spell").isNotNull().alias("begins"),
+                       F.coalesce(held["skip"], F.lit(False)).cast("int").alias("skipped"),
+                       F.coalesce("spell", F.max("spell").over(before), "earlier_spell").alias("spell"))
+    change = F.when(F.col("begins"), F.col("skipped")).otherwise(F.col("skip").cast("int") - F.col("skipped"))
+    changes = rows.filter(F.col("begins") | (F.col("at") < F.col("spell.end"))).select(
+        "zone_id", "at", "spell.start", "spell.end", change.alias("change"))
+    found = changes.groupBy("zone_id", "start", "end").agg(
+        F.sum(F.col("change") * (F.col("end") - F.col("at"))).alias("skipped"), F.min(F.when(F.col("change") > 0, F.col("at"))).alias("first"))
+    return found.select(
+        "zone_id", F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("finished_at"),
+        ((F.col("end") - F.col("start")) / F.lit(float(MICRO))).alias("watered_seconds"),
+        (F.col("skipped") / F.lit(float(MICRO))).alias("skip_seconds"),
+        F.when(F.col("skipped") > 0, F.timestamp_micros("first")).alias("first_skip_at"))

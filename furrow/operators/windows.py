@@ -60,16 +60,16 @@ def pane_sums(readings: DataFrame, time_col: str = "received_at", size_seconds:
     return placed.groupBy("zone_id", "pane", "last_tick").agg(F.sum("u").alias("u"), F.count(F.lit(1)).alias("n"))
 
 
-def tick_sums(panes: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:
-    """Moisture sum ``u`` and count ``n`` of each zone's window at every tick that ``pane_sums`` rows reach."""
+def tick_sums(panes: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS, sums: tuple[str, ...] = ("u", "n")) -> DataFrame:
+    """The ``sums`` of each zone's window at every tick that ``pane_sums`` rows reach."""
     # Pane partials are few (zones x panes); partitioning them by zone lets the
     # tick sums and a later per-zone window (the as-of forecast) run without
     # another shuffle.
     ticks = panes.repartition("zone_id").select(
-        "zone_id", "u", "n",
+        "zone_id", *sums,
         F.explode(F.sequence(F.col("pane"), F.col("last_tick"), F.lit(slide_seconds * MICRO))).alias("tick_us"))
-    sums = ticks.groupBy("zone_id", "tick_us").agg(F.sum("u").alias("u"), F.sum("n").alias("n"))
-    return sums.select("zone_id", F.timestamp_micros(F.col("tick_us")).alias("tick"), "u", "n")
+    totals = ticks.groupBy("zone_id", "tick_us").agg(*[F.sum(c).alias(c) for c in sums])
+    return totals.select("zone_id", F.timestamp_micros(F.col("tick_us")).alias("tick"), *sums)
 
 
 def pane_windows(panes: DataFrame, slide_seconds: int = C.WINDOW_SLIDE_SECONDS) -> DataFrame:

@@ -64,6 +64,11 @@ def run_zone_blind_spells(spark: SparkSession, tables_dir: str, out_dir: str | N
     return W.zone_blind_spells(runs, I.zones(spark, tables_dir))
 
 
+def run_missing_value_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions that rest on measurements never sent, and what a strict intake would decide."""
+    return D.missing_value_decisions(I.accepted_as_sent(spark, tables_dir), I.zone_forecasts(spark, tables_dir))
+
+
 def decide_zones(spark: SparkSession, tables_dir: str, out: str, size_seconds: int = SIZE,
                  slide_seconds: int = SLIDE, moisture_threshold: float = C.MOISTURE_THRESHOLD,
                  rain_threshold: int = C.RAIN_THRESHOLD, model_version: str = C.MODEL_VERSION) -> DataFrame:

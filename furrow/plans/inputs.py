@@ -25,6 +25,12 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.accepted_posts(T.reading_posts(spark, tables_dir))
 
 
+def accepted_as_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted readings, with null for a measurement that the post lacks."""
+    configure(spark)
+    return R.accepted_posts(T.reading_posts(spark, tables_dir), as_sent=True)
+
+
 def forecast_summaries(spark: SparkSession, tables_dir: str,
                        hours_requested: int = C.DEFAULT_FORECAST_HOURS) -> DataFrame:
     configure(spark)

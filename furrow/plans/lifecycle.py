@@ -69,6 +69,12 @@ def run_irrigation_response(spark: SparkSession, tables_dir: str, out_dir: str |
         "zone_id", "started_at", "finished_at", "cycles", "readings_before", "readings_after", "avg_before", "avg_after")
 
 
+def run_irrigation_overrun(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Watering that went on after the zone's decision had turned to skip it."""
+    out = job_dir(spark, "irrigation_overrun", out_dir, tables_dir)
+    return WT.irrigation_overrun(watering_spells(spark, tables_dir, out), WT.decision_times(I.events(spark, tables_dir, C.DECISION)))
+
+
 def run_irrigation_minutes_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.irrigation_minutes_by_zone(L.irrigation_cycles(I.events(spark, tables_dir, C.STARTED, C.FINISHED)))
 

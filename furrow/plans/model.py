@@ -21,5 +21,10 @@ def run_moisture_next_hour_model(spark: SparkSession, tables_dir: str, out_dir:
     return M.predict_next_hour(pairs, train_before, score_from, score_to)
 
 
+def run_zone_moisture_forecast_error(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per zone and day: how far the next-hour model was off, beside assuming no change."""
+    return M.forecast_error(run_moisture_next_hour_model(spark, tables_dir, out_dir))
+
+
 def run_sensor_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sensor_anomaly_scores(I.accepted(spark, tables_dir))

@@ -15,6 +15,8 @@ TOPIC_LOG = ("topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMEST
              "key BINARY, value BINARY")
 FARM_ZONES = ("zone_id STRING, latitude DOUBLE, longitude DOUBLE, "
               "is_under_maintenance BOOLEAN, has_sufficient_volume BOOLEAN")
+READING_HISTORY = ("reading_id BIGINT, sensor_id STRING, zone_id STRING, soil_moisture_percent DOUBLE, "
+                   "soil_temperature_celsius DOUBLE, measured_at TIMESTAMP")
 SENSOR_CSV_LINES = "file_name STRING, line_no BIGINT, line STRING"
 
 SCHEMAS = {
@@ -22,6 +24,7 @@ SCHEMAS = {
     "weather_responses": WEATHER_RESPONSES,
     "topic_log": TOPIC_LOG,
     "farm_zones": FARM_ZONES,
+    "reading_history": READING_HISTORY,
     "sensor_csv_lines": SENSOR_CSV_LINES,
 }
 
@@ -72,5 +75,9 @@ def farm_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "farm_zones")
 
 
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "reading_history")
+
+
 def sensor_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_csv_lines")

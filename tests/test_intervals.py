@@ -153,3 +153,32 @@ def test_published_decisions_without_a_zone_or_window_are_set_aside(spark):
         "none": "MISSING_ZONE_ID"}
     assert (rows["good"]["published_decision"], rows["good"]["published_avg"]) == ("SKIP_IRRIGATION", 40.0)
     assert (rows["odd"]["published_decision"], rows["odd"]["published_avg"]) == (None, None)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_irrigation_overrun(spark, seed):
+    """Second by second: was the last decision known then to skip?"""
+    rng, zones = random.Random(seed), ["a", "b", "A"]
+    cycles = [(i, rng.choice(zones), at(s), at(s + rng.choice([0, 50, 4000]))) for i, s in enumerate(rng.sample(range(20000), 12))]
+    decided = [(rng.choice(["t", "u"]), 0, i, rng.choice(zones), rng.choice(["SKIP_IRRIGATION", "START_IRRIGATION"]), rng.randrange(0, 24000, 100))
+               for i in range(120)]
+    decided += [("t", 1, i, c[1], "SKIP_IRRIGATION", int((c[2] - T0).total_seconds())) for i, c in enumerate(cycles[:4])]
+    events = [(t, p, o, at(s).isoformat() + "Z", json.dumps({"zoneId": z, "decision": d})) for t, p, o, z, d, s in decided]
+    # Made-up events that decide nothing: other spelling, no zone, no readable time, no object.
+    events += [("t", 2, 0, at(0).isoformat() + "Z", json.dumps({"zoneId": "a", "decision": "skip_irrigation"})),
+               ("t", 2, 1, at(0).isoformat() + "Z", json.dumps({"decision": "SKIP_IRRIGATION"})),
+               ("t", 2, 2, "yesterday", json.dumps({"zoneId": "a", "decision": "SKIP_IRRIGATION"})), ("t", 2, 3, "", None)]
+    want = set()
+    for zone, own in spells(cycles).items():
+        for start, end, _ in own:
+            first, last = (int((t - T0).total_seconds()) for t in (start, end))
+            skipped = []
+            for second in range(first, last):
+                known = [(s, t, p, o, d) for t, p, o, z, d, s in decided if z == zone and s <= second]
+                if known and max(known)[4] == "SKIP_IRRIGATION":
+                    skipped.append(second)
+            want.add((zone, start, end, float(last - first), float(len(skipped)), at(skipped[0]) if skipped else None))
+    decisions = WT.decision_times(spark.createDataFrame(
+        events, "topic string, partition int, offset long, occurred_at string, payload string"))
+    found = WT.irrigation_overrun(WT.watering_spells(spark.createDataFrame(cycles, CYCLES)), decisions).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
