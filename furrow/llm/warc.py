@@ -129,9 +129,13 @@ class Bundle:
         return parse(zstandard.decompress(self._read(offset, packed), max_output_size=plain), at)[:2]
 
 
-def write_bundles(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_col: str = "url",
-                  payload_col: str = "html") -> DataFrame:
-    """Write a record per page into bundles below ``out_dir``; one row per frame written."""
+def bundled(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_col: str = "url",
+            payload_col: str = "html") -> DataFrame:
+    """One row per frame; computing them writes the bundles.
+
+    Records reach a task in no fixed order, so each attempt at a task writes a bundle of its own.  The rows
+    name the bundles of the attempts that counted.
+    """
     rows = pages.select(F.col(id_col).cast("long").alias("record_id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -142,7 +146,8 @@ def write_bundles(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_c
         "refers_to", F.when(F.col("record_id") != F.col("first_id"), F.col("first_id")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uri = f"{out_dir}/bundles/part-{TaskContext.get().partitionId():06d}.warc.zst"
+        task = TaskContext.get()
+        uri = f"{out_dir}/bundles/part-{task.partitionId():06d}-{task.taskAttemptId()}.warc.zst"
         parts = common.blocks(batches, column="payload")
         if (part := next(parts, None)) is None:
             return
@@ -157,9 +162,13 @@ def write_bundles(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_c
         yield pa.RecordBatch.from_pylist(frames, schema=pa.schema([
             ("uri", pa.string()), ("offset", pa.int64()), ("packed", pa.int64()), ("plain", pa.int64())]))
 
-    written = rows.select("record_id", "url", "payload", "digest", "refers_to").mapInArrow(
+    return rows.select("record_id", "url", "payload", "digest", "refers_to").mapInArrow(
         write, "uri string, offset long, packed long, plain long")
-    return common.stored(written, f"{out_dir}/frames")
+
+
+def write_bundles(pages: DataFrame, out_dir: str, **columns: str) -> DataFrame:
+    """Write a record per page into bundles below ``out_dir``; one row per frame written."""
+    return common.stored(bundled(pages, out_dir, **columns), f"{out_dir}/frames")
 
 
 def read_frames(frames: DataFrame) -> DataFrame:
