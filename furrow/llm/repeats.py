@@ -30,8 +30,10 @@ from furrow.llm.run_index import END, matching_statistics
 LENGTH = 200
 ANCHOR = 32
 BLOCK = 3 << 20
+# Strings of a text that are given their anchors at a time.
+STEP = 1 << 20
 _KEY = ["id_key", "text_key"]
-_PLACE_BITS = 28  # of a position in a block of texts
+_PLACE_BITS = 28  # of a position among the strings of a step
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,12 +70,15 @@ def contexts(rows: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches):
             data, offsets = common.text_bytes(batch.column("text"))
-            starts, ends, anchor = anchored(data, offsets, length)
-            text = np.searchsorted(offsets[1:], starts, side="right")
-            yield pa.RecordBatch.from_pydict({
-                **{k: batch.column(k).take(pa.array(text)) for k in ("id_key", "text_key")},
-                "start": (starts - offsets[text]).astype(np.int32), "size": (ends - starts).astype(np.int32),
-                "anchor": anchor.view(np.int64), "context": hashing.span_hashes(data, starts, ends, False).view(np.int64)})
+            for first in range(0, len(data), STEP):
+                # Each step holds the strings that start in it, so a context may go on in the next one.
+                part = data[first:first + STEP + length - 1]
+                starts, ends, anchor = anchored(part, np.clip(offsets - first, 0, len(part)), length)
+                text = np.searchsorted(offsets[1:], starts + first, side="right")
+                yield pa.RecordBatch.from_pydict({
+                    **{k: batch.column(k).take(pa.array(text)) for k in ("id_key", "text_key")},
+                    "start": (starts + first - offsets[text]).astype(np.int32), "size": (ends - starts).astype(np.int32),
+                    "anchor": anchor.view(np.int64), "context": hashing.span_hashes(part, starts, ends, False).view(np.int64)})
 
     return rows.mapInArrow(find, "id_key long, text_key int, start int, size int, anchor long, context long")
 
