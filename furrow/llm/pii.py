@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from furrow.llm import common
 
 BASE = ("email", "ip", "card", "phone")
-SCORED = ("iban", "ssn")
+SCORED = ("iban", "ssn", "secret")
 THRESHOLD = 0.5
 CONTEXT_CHARS = 48
 
@@ -48,10 +48,19 @@ def _iban_pattern() -> re.Pattern:
 _IBAN = _iban_pattern()
 _SSN = re.compile(r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b")
 
-_FOR = {"iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.I),
+# Access keys and tokens that services issue, by their fixed beginnings.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{40,}"
+                    r"|glpat-[A-Za-z0-9_-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|[sr]k_(?:live|test)_[A-Za-z0-9]{16,}"
+                    r"|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)(?![A-Za-z0-9])")
+# A value that the text itself calls a secret.
+_NAMED = re.compile(r"(?<![A-Za-z])(?:password|passwd|passphrase|secret|token|(?:api|access|secret)[_ -]?key)[\"']?[ \t]*[:=][ \t]*"
+                    r"[\"']?([^\s\"',;]{8,})", re.I)
+
+_FOR = {"secret": re.compile(r"(?:password|passwd|passphrase|secret|token|key|credentials?)\b", re.I),
+        "iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.I),
         "ssn": re.compile(r"\b(?:ssn|social security)\b", re.I)}
 _AGAINST = re.compile(r"\b(?:order|part|serial|version|isbn|example)\b", re.I)
-_START = {"iban": 0.7, "ssn": 0.3}
+_START = {"iban": 0.7, "ssn": 0.3, "secret": 0.6}
 
 
 def digits(text: str) -> str:
@@ -99,6 +108,21 @@ def ibans(text: str) -> Iterator[tuple[int, int]]:
         found = _IBAN.search(text, found.end() if valid else found.start() + 1)
 
 
+def mixed(value: str) -> bool:
+    """Letters and digits of some variety, as generated secrets have and words and placeholders don't."""
+    return len(set(value)) >= 6 and any(map(str.isalpha, value)) and any(map(str.isdigit, value))
+
+
+def secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Issued tokens and named secret values; of two that overlap, the one that starts first or is longer."""
+    spans = [m.span() for m in _TOKEN.finditer(text)] + [m.span(1) for m in _NAMED.finditer(text)]
+    last = 0
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if start >= last and mixed(text[start:end]):
+            yield start, end
+            last = end
+
+
 FINDERS = {
     "email": emails,
     "ip": matches(_IP, lambda x: all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in x.split("."))),
@@ -106,6 +130,7 @@ FINDERS = {
     "phone": matches(_PHONE, lambda x: 8 <= len(digits(x)) <= 15),
     "iban": ibans,
     "ssn": matches(_SSN, lambda x: True),
+    "secret": secrets,
 }
 
 

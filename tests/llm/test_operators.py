@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from furrow.llm import (bpe, decontaminate, exact_dedup, files, near_dedup, pii, quality, repeats, run_index, shards,
                         token_store, warc)
 from furrow.llm.pieces import PieceEncoder, slices
@@ -76,6 +78,19 @@ def test_repeated_passages_are_removed(docs, odd, out_dir):
     assert repeats.remove_repeats(docs.limit(0), f"{out_dir}/c").count() == 0
 
 
+def test_long_texts_are_searched_in_steps(docs, out_dir, monkeypatch):
+    """What is removed doesn't depend on where a step ends."""
+    whole = by_id(repeats.remove_repeats(docs, f"{out_dir}/whole"))
+    steps, row = [], docs.select(F.lit(1).cast("long").alias("id_key"), F.lit(1).alias("text_key"), F.lit(LONG * 3).cast("binary").alias("text")).limit(1)
+    for step in (1 << 20, 97):
+        monkeypatch.setattr(repeats, "STEP", step)
+        found = repeats.contexts(row, 200).collect()
+        steps.append({at: r.anchor for r in found for at in range(r.start, r.start + r.size - 199)})
+        assert len(steps[-1]) == sum(r.size - 199 for r in found) == len(LONG) * 3 - 199
+    assert steps[0] == steps[1]
+    assert by_id(repeats.remove_repeats(docs, f"{out_dir}/steps")) == whole
+
+
 def shingle_set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -145,6 +160,9 @@ def test_archives_are_seekable(spark, out_dir):
             headers, payload = bundle.record(i)
             assert payload == (b"" if headers["WARC-Type"] == "revisit" else (html[i] or "").encode())
     assert warc.read_frames(warc.write_bundles(pages.limit(0), f"{out_dir}/none")).count() == 0
+    # A later attempt at the same tasks, which gets the records in another order, leaves the archive as it is.
+    warc.bundled(pages.orderBy(F.desc("page_id")), out_dir).collect()
+    assert {r.page_id: r for r in warc.read_frames(frames).collect()} == found
 
 
 def test_boundaries_round_trip():
@@ -245,6 +263,14 @@ def test_personal_data(docs, odd):
     assert pii.find_spans(odd).count() == len(TEXTS) + 3 and pii.find_spans(docs.limit(0)).count() == 0
 
 
+def test_secrets():
+    key, token = "AKIA" + "Q3W8E2R9T1Y7U5I4", "ghp_" + "a1B2c3D4" * 5  # made up for the test
+    for text, wanted in ((f"use {key} here", [key]), (f"token = {token}, then", [token]), (f"example order {key}", []),
+                         ("password: hunter2x9Q! ok", ["hunter2x9Q!"]), ("API_KEY='q9w8e7r6t5'", ["q9w8e7r6t5"]),
+                         ("token = something else", []), ("secret=xxxxxxxx11111111", []), (f"x{key}", []), ("", [])):
+        assert [text[s["start"]:s["end"]] for s in pii.find(text) if s["kind"] == "secret"] == wanted
+
+
 def test_account_numbers_end_at_their_country_length():
     belgian, spanish, german = "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000"  # examples, no real accounts
     for text, wanted in ((f"IBAN {belgian} BIC GKCCBEBB", [belgian]), (f"{spanish} 2024", [spanish]), (f"{belgian} {german} A", [belgian, german]),
