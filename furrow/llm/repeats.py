@@ -8,8 +8,12 @@ smallest hash among the ``ANCHOR``-byte strings in it.  Equal strings have equal
 mostly share theirs, so a text falls into contexts: runs of bytes whose strings have one anchor.  Contexts
 whose anchor occurs once cannot repeat.  The others are brought together by anchor, each distinct one with
 its number of copies, and a run-length index of them (``run_index``) streams the matching statistics that
-tell which strings occur again.  What one task indexes is bounded by ``BLOCK`` bytes and the largest
-number of different contexts around one anchor.
+tell which strings occur again.
+
+A passage that many texts share between different neighbours puts many different contexts around one anchor.
+Where these exceed ``BLOCK`` bytes they are split: equal strings hold their anchor at the same offset, so the
+strings at ``SPREAD`` offsets next to each other go by the bytes that all of them have in common, and where
+that is still too much, each string goes by itself.  So what one task indexes is bounded by ``BLOCK`` bytes.
 
 Null texts are empty; texts shorter than ``LENGTH`` lose nothing.  Rows repeated under one id and text are
 copies of each other; a null id stays null.
@@ -21,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +35,21 @@ from furrow.llm.run_index import END, matching_statistics
 LENGTH = 200
 ANCHOR = 32
 BLOCK = 3 << 20
+# Offsets of the anchor that are told apart together when the contexts around it are too many, then one by one.
+SPREAD = 13
 # Strings of a text that are given their anchors at a time.
 STEP = 1 << 20
 _KEY = ["id_key", "text_key"]
 _PLACE_BITS = 28  # of a position among the strings of a step
 
 
-def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every context, and the hash of its anchor."""
+def anchored(data: np.ndarray, offsets: np.ndarray,
+             length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every context, start of its anchor and the hash of that."""
     none = np.zeros(0, np.int64)
     n, reach = len(data) - length + 1, length - ANCHOR + 1
     if n < 1:
-        return none, none, none.view(np.uint64)
+        return none, none, none, none.view(np.uint64)
     hashes, size, factor = hashing.byte_values(False)[data], 1, 0xD1342543DE82EF95
     while size < ANCHOR:
         hashes = hashes[:-size] * np.uint64(factor) + hashes[size:]
@@ -61,11 +69,11 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     new[1:] = (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1] + 1)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(whole)) - 1 if len(first) else first
-    return whole[first], whole[last] + length, hashes[anchor[first]]
+    return whole[first], whole[last] + length, anchor[first], hashes[anchor[first]]
 
 
 def contexts(rows: DataFrame, length: int) -> DataFrame:
-    """The contexts of every text: place in the text, hash of the anchor and of the context."""
+    """The contexts of every text: place in the text, offset and hash of the anchor, hash of the context."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches):
@@ -73,30 +81,33 @@ def contexts(rows: DataFrame, length: int) -> DataFrame:
             for first in range(0, len(data), STEP):
                 # Each step holds the strings that start in it, so a context may go on in the next one.
                 part = data[first:first + STEP + length - 1]
-                starts, ends, anchor = anchored(part, np.clip(offsets - first, 0, len(part)), length)
+                starts, ends, middle, anchor = anchored(part, np.clip(offsets - first, 0, len(part)), length)
                 text = np.searchsorted(offsets[1:], starts + first, side="right")
                 yield pa.RecordBatch.from_pydict({
                     **{k: batch.column(k).take(pa.array(text)) for k in ("id_key", "text_key")},
                     "start": (starts + first - offsets[text]).astype(np.int32), "size": (ends - starts).astype(np.int32),
+                    "middle": (middle - starts).astype(np.int32),
                     "anchor": anchor.view(np.int64), "context": hashing.span_hashes(part, starts, ends, False).view(np.int64)})
 
-    return rows.mapInArrow(find, "id_key long, text_key int, start int, size int, anchor long, context long")
+    return rows.mapInArrow(
+        find, "id_key long, text_key int, start int, size int, middle int, anchor long, context long")
 
 
 def cut_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of each wanted context."""
+    kinds = {"anchor": pa.int64(), "context": pa.int64(), "copies": pa.int64(), "middle": pa.int32(), "crowded": pa.bool_()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.blocks(batches):
             for text, parts in zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist()):
                 yield pa.RecordBatch.from_pydict({
-                    **{k: pa.array([p[k] for p in parts], pa.int64()) for k in ("anchor", "context", "copies")},
+                    **{k: pa.array([p[k] for p in parts], t) for k, t in kinds.items()},
                     "piece": pa.array([text[p["start"]:p["start"] + p["size"]] for p in parts], pa.binary())})
 
     parts = wanted.groupBy(*_KEY).agg(F.collect_list(
-        F.struct("anchor", "context", "copies", "start", "size")).alias("parts"))
+        F.struct(*kinds, "start", "size")).alias("parts"))
     return rows.join(parts, _KEY).select("text", "parts").mapInArrow(
-        cut, "anchor long, context long, copies long, piece binary")
+        cut, "anchor long, context long, copies long, middle int, crowded boolean, piece binary")
 
 
 def groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -115,11 +126,23 @@ def groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
+def indexed_parts(pieces: DataFrame, length: int) -> DataFrame:
     """For each context the parts of it that strings found elsewhere cover, as offsets in the context."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups(batches, BLOCK):
+            # The only context around an anchor has copies, so all of it repeats.
+            anchors = block.column("anchor").to_numpy()
+            other = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
+            alone = other[1:] & other[:-1]
+            copied = block.filter(pa.array(alone))
+            yield pa.RecordBatch.from_pydict({
+                **{k: copied.column(k).combine_chunks() for k in ("anchor", "context")},
+                "since": pa.array(np.zeros(len(copied), np.int32)),
+                "until": pc.binary_length(copied.column("piece")).combine_chunks().cast(pa.int32())})
+            block = block.filter(pa.array(~alone))
+            if not len(block):
+                continue
             column = block.column("piece").combine_chunks()
             ended = np.frombuffer(bytes([END]).join([*column.to_pylist(), b""]), np.uint8)
             sizes = np.fromiter(map(len, column.to_pylist()), np.int64, len(column))
@@ -137,10 +160,49 @@ def repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
                 **{k: block.column(k).combine_chunks().take(pa.array(row)) for k in ("anchor", "context")},
                 "since": (first - starts[row]).astype(np.int32), "until": (past - starts[row] + length - 1).astype(np.int32)})
 
-    ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    ordered = pieces.select("anchor", "context", "copies", "piece").repartition("anchor").sortWithinPartitions("anchor")
     return ordered.mapInArrow(match, "anchor long, context long, since int, until int")
 
 
+def split(pieces: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut contexts into parts whose strings hold the anchor at one of ``width`` offsets.
+
+    Equal strings have equal ``key``s: hashes of what all strings of a part have in common.
+    """
+    middle, size, least = F.col("middle"), F.length("piece"), F.col("class") * width
+    start, end = F.greatest(middle - least - width + 1, F.lit(0)), F.least(middle - least + length, size)
+    classes = F.sequence(F.floor((middle - size + length) / width), F.floor(middle / width))
+    shared = F.substr("piece", middle - least + 1, F.lit(length - width + 1))
+    return pieces.withColumn("class", F.explode(classes.cast("array<int>"))).select(
+        "anchor", "context", "copies", start.alias("shift"), F.xxhash64("anchor", "class", shared).alias("key"),
+        (middle - start).alias("middle"), F.substr("piece", start + 1, end - start).alias("piece")
+    ).withColumn("part", F.xxhash64("middle", "piece"))
+
+
+def repeated_parts(pieces: DataFrame, length: int, work_dir: str, width: int = SPREAD) -> DataFrame:
+    """As ``indexed_parts``, for any number of contexts around an anchor; ``pieces`` is a stored table."""
+    found = common.stored(indexed_parts(pieces.where("not crowded"), length), f"{work_dir}/parts")
+    crowded = pieces.where("crowded")
+    if crowded.isEmpty():
+        return found
+    parts = common.stored(split(crowded, length, width), f"{work_dir}/split")
+    distinct = common.stored(parts.groupBy("key", "part").agg(
+        F.sum("copies").alias("copies"), F.first("middle").alias("middle"), F.first("piece").alias("piece")),
+        f"{work_dir}/distinct")
+    # Strings at a single offset that share a key are equal, so they need no further split.
+    many = (F.count("*") * 2 * length > BLOCK) & F.lit(width > 1)
+    keys = common.stored(distinct.groupBy("key").agg(F.sum("copies").alias("n"), many.alias("crowded")).where("n > 1"),
+                         f"{work_dir}/keys")
+    again = common.stored(distinct.join(keys, "key").select(
+        F.col("key").alias("anchor"), F.col("part").alias("context"), "copies", "middle", "crowded", "piece"),
+        f"{work_dir}/again/pieces")
+    again = repeated_parts(again, length, f"{work_dir}/again", 1).select(
+        F.col("anchor").alias("key"), F.col("context").alias("part"), "since", "until")
+    return found.unionByName(parts.join(again, ["key", "part"]).select(
+        "anchor", "context", (F.col("shift") + F.col("since")).alias("since"),
+        (F.col("shift") + F.col("until")).alias("until")))
+
+
 def without(rows: DataFrame, parts: DataFrame) -> DataFrame:
     """Each text without the given parts: what is kept, and the maximal runs removed."""
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -177,13 +239,15 @@ def remove_repeats(docs: DataFrame, work_dir: str, length: int = LENGTH, id_col:
         "doc_id", F.coalesce("doc_id", F.lit(-(2 ** 63))).alias("id_key"), F.hash("text").alias("text_key"),
         F.col("text").cast("binary").alias("text"))
     found = contexts(rows.drop("doc_id"), length)
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = common.stored(found.join(shared, "anchor").select(*_KEY, "start", "size", "anchor", "context"),
-                          f"{work_dir}/contexts")
-    distinct = found.groupBy("anchor", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_KEY, "start", "size")).alias("at"))
-    pieces = cut_out(rows, distinct.select("at.*", "anchor", "context", "copies"))
-    parts = common.stored(repeated_parts(pieces, length), f"{work_dir}/parts")
+    shared = common.stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
+        "anchor", (F.col("n") * 2 * length > BLOCK).alias("crowded")), f"{work_dir}/anchors")
+    found = common.stored(found.join(shared, "anchor").select(
+        *_KEY, "start", "size", "middle", "anchor", "context", "crowded"), f"{work_dir}/contexts")
+    distinct = found.groupBy("anchor", "context", "crowded").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*_KEY, "start", "size", "middle")).alias("at"))
+    pieces = common.stored(cut_out(rows, distinct.select("at.*", "anchor", "context", "crowded", "copies")),
+                           f"{work_dir}/pieces")
+    parts = repeated_parts(pieces, length, work_dir)
     placed = found.join(parts, ["anchor", "context"]).select(
         *_KEY, (F.col("start") + F.col("since")).alias("since"), (F.col("start") + F.col("until")).alias("until"))
     return without(rows, placed)

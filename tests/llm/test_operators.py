@@ -64,20 +64,33 @@ def test_run_index_matches_brute_force():
         assert found.tolist() == longest
 
 
-def test_repeated_passages_are_removed(docs, odd, out_dir):
-    seen = Counter(data(i)[k:k + 200] for i in TEXTS for k in range(len(data(i)) - 199))
-    found = by_id(repeats.remove_repeats(docs, f"{out_dir}/a"))
-    for i in TEXTS:
-        gone = np.zeros(len(data(i)), bool)
-        for k in range(len(data(i)) - 199):
-            if seen[data(i)[k:k + 200]] > 1:
+def check_repeats(found, texts):
+    seen = Counter(text[k:k + 200] for text in texts.values() for k in range(len(text) - 199))
+    for i, text in texts.items():
+        gone = np.zeros(len(text), bool)
+        for k in range(len(text) - 199):
+            if seen[text[k:k + 200]] > 1:
                 gone[k:k + 200] = True
-        assert found[i].kept == np.frombuffer(data(i), np.uint8)[~gone].tobytes()
+        assert found[i].kept == np.frombuffer(text, np.uint8)[~gone].tobytes()
         assert sum(run.end - run.start for run in found[i].removed) == gone.sum()
+
+
+def test_repeated_passages_are_removed(docs, odd, out_dir):
+    check_repeats(by_id(repeats.remove_repeats(docs, f"{out_dir}/a")), {i: data(i) for i in TEXTS})
     assert repeats.remove_repeats(odd, f"{out_dir}/b").count() == len(TEXTS) + 3
     assert repeats.remove_repeats(docs.limit(0), f"{out_dir}/c").count() == 0
 
 
+def test_passages_between_many_different_neighbours_are_removed(spark, out_dir, monkeypatch):
+    """The contexts around the anchors of the passages are too many for one block, and some anchors lie at their edges."""
+    texts = {i: prose(100 + i, 20 + i % 7) + LONG[i % 3:450 + i % 5] + prose(200 + i % 20, 40) for i in range(60)}
+    texts |= {60 + i: "ab" * (150 + i) + prose(300 + i, 30) for i in range(20)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(repeats, "BLOCK", 2000)
+    check_repeats(by_id(repeats.remove_repeats(docs, f"{out_dir}/a")), {i: t.encode() for i, t in texts.items()})
+    assert spark.read.parquet(f"{out_dir}/a/again/again/parts").count() > 0
+
+
 def test_long_texts_are_searched_in_steps(docs, out_dir, monkeypatch):
     """What is removed doesn't depend on where a step ends."""
     whole = by_id(repeats.remove_repeats(docs, f"{out_dir}/whole"))
