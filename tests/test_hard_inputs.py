@@ -11,7 +11,7 @@ from furrow.operators import envelopes as E
 from furrow.operators import lifecycle as L
 from furrow.operators import windows as W
 from furrow.operators.components import connected_components
-from furrow.plans.topics import merge_into_store
+from furrow.plans.topics import merge_into_store, run_upsert_event_store
 from furrow.sources import sinks
 from furrow.sources.topics import as_records
 from furrow.streaming.jobs import archive_topic_log_stream, dedupe_events_stream
@@ -104,6 +104,26 @@ def test_unreadable_store_stops_the_merge(spark, tmp_path):
         merge_into_store(parsed(spark, [event("X", {}, "b")]), str(store))
 
 
+def test_event_store_is_the_same_for_any_increments(spark, out_dir):
+    """Redelivered events keep their first copy, a rerun adds nothing, and a later export adds what is new."""
+    def export(name, rows):
+        data = [(C.TOPIC_IRRIGATION, p, o, T0 + timedelta(minutes=m), b"k", event("X", {"at": m}, e).encode()) for p, o, m, e in rows]
+        spark.createDataFrame(data, RAW).write.parquet(f"{out_dir}/{name}/topic_log.parquet")
+        return f"{out_dir}/{name}"
+
+    def store(tables, name, hours=None):
+        rows = run_upsert_event_store(spark, tables, f"{out_dir}/{name}", hours).collect()
+        return sorted((r.event_id, r.partition, r.offset, json.loads(r.payload)["at"]) for r in rows)
+
+    log = [(0, 0, 0, "a"), (1, 0, 0, "a"), (0, 1, 70, "b"), (1, 1, 200, "a"), (0, 2, 200, "c"), (1, 2, 500, "b")]
+    first, later, empty = export("first", log), export("later", [*log, (0, 3, 900, "a"), (0, 4, 901, "d")]), export("empty", [])
+    want = [("a", 0, 0, 0), ("b", 0, 1, 70), ("c", 0, 2, 200)]
+    assert store(first, "whole") == store(first, "whole") == want
+    assert store(first, "hourly", 1) == store(first, "hourly", 3) == want
+    assert store(later, "whole") == store(later, "hourly", 1) == [*want, ("d", 0, 4, 901)]
+    assert store(empty, "none") == store(empty, "none-hourly", 1) == []
+
+
 def test_topic_without_events_loses_its_old_ones(spark, out_dir):
     events = spark.createDataFrame([("k", "v")], "zone_id string, value string")
     sinks.publish(events, C.TOPIC_SLA, "zone_id", out_dir)
