@@ -85,6 +85,6 @@ class PieceEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str, dtype: str = "<u4") -> PieceEncoder:
+def encoder(tokenizer_json: str, dtype: str = "<u4", remembered: int = REMEMBERED) -> PieceEncoder:
     """The encoder of this Python worker, kept from task to task with the pieces it knows."""
-    return PieceEncoder(tokenizer_json, dtype)
+    return PieceEncoder(tokenizer_json, dtype, remembered)

@@ -29,6 +29,8 @@ from furrow.llm.pieces import encoder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"EFTOKENS"
 FOOTER = struct.Struct("<QQBB6x8s")  # documents, ids, bytes per id, low bits, magic
+# Bytes that the encoded pieces each worker remembers may take; with fewer, more pieces are encoded again.
+REMEMBERED = 128 << 20
 SAMPLE = 256  # set bits between sampled positions
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
@@ -125,7 +127,7 @@ def write_store(docs: DataFrame, out_dir: str, tokenizer_json: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        uri, own = f"{out_dir}/ids/shard-{shard:06d}.eft", encoder(tokenizer_json, f"<u{width}")
+        uri, own = f"{out_dir}/ids/shard-{shard:06d}.eft", encoder(tokenizer_json, f"<u{width}", REMEMBERED)
         end, ids, bounds = np.array([end_id], f"<u{width}").tobytes(), [], [0]
         rows = common.blocks(batches)
         if (first := next(rows, None)) is None:
