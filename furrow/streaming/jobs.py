@@ -232,7 +232,9 @@ def dedupe_events_stream(spark: SparkSession, landing_dir: str | DataFrame, out_
     """Drop redelivered events: of each event id, the first copy to arrive is kept."""
     configure(spark)
     records = as_records(read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger))
-    parsed = E.parse_events(records).filter(F.col("reason").isNull())
+    # Texts and payloads stay behind: a batch is held and compared by its ids alone.
+    parsed = E.parse_events(records).filter(F.col("reason").isNull()).select(
+        "event_id", "topic", "partition", "offset", "event_type", "occurred_at")
     write = _batch_writer({f"{out_dir}/events": lambda b: b.select("event_id", "topic", "partition", "offset", "event_type")})
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
