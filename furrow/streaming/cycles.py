@@ -1,38 +1,36 @@
 """Streaming irrigation cycles: pair Started and Finished events by cycle id.
 
-Per cycle id the state keeps the earliest Started event and the earliest
-Finished event seen so far; one with an unreadable time counts if there is no other, so it still closes the
-cycle.  Every change is emitted as an upsert of the
-cycle's row (open until a Finished event arrives, then closed).  The state
-expires a bound (6 hours by default) after the cycle's first event, so a
-Finished event later than that leaves the cycle open and state stays bounded.
+Of each cycle the earliest Started event and the earliest Finished event seen
+so far are kept; one with an unreadable time counts if there is no other, so it still closes the
+cycle.  Every change is written as an upsert of the
+cycle's row (open until a Finished event arrives, then closed).  A cycle is forgotten
+a bound (6 hours by default) after its first event, so a
+Finished event later than that leaves the cycle open and what is kept stays bounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from furrow import contracts as C
 from furrow.functions import jsonx as J
-from furrow.functions.times import parse_rfc3339
+from furrow.functions.times import parse_rfc3339, seconds_between
 from furrow.operators import envelopes as E
 from furrow.session import configure
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
-from furrow.streaming.jobs import FILES_PER_TRIGGER, log_changes, read_landed
+from furrow.streaming.decisions import advance
+from furrow.streaming.jobs import FILES_PER_TRIGGER, log_changes, read_landed, start
+from furrow.streaming.state import Kept
 
-CYCLE_EVENT_SCHEMA = ("cycle_id string, record_time timestamp, is_finish boolean, zone_id string, "
-                      "correlation_id string, at timestamp, reported long, partition int, offset long")
-CYCLE_SCHEMA = ("cycle_id string, zone_id string, correlation_id string, started_at timestamp, "
-                "finished_at timestamp, duration_seconds long, reported_duration_seconds long, is_open boolean")
-STATE_SCHEMA = ("s_at long, s_part int, s_off long, s_zone string, s_corr string, "
-                "f_at long, f_part int, f_off long, f_rep long, expires long")
+BOUND = timedelta(hours=6)
+PLACE = "unread: boolean, at: timestamp, partition: int, offset: bigint"
+CYCLES = (f"cycle_id string, start struct<{PLACE}, zone_id: string, correlation_id: string>, "
+          f"finish struct<{PLACE}, reported: bigint>, first_seen timestamp")
 
 
 def cycle_events(parsed: DataFrame) -> DataFrame:
@@ -59,58 +57,45 @@ def cycle_events(parsed: DataFrame) -> DataFrame:
         "cycle_id", "record_time", "is_finish", "zone_id", "correlation_id", "at", "reported", "partition", "offset")
 
 
-def sooner(place: list, than: list) -> bool:
-    """Whether an event (time, partition, offset) comes before the one kept; a readable time before an unreadable one."""
-    return than[1] is None or (place[0] is None, place[0] or 0, *place[1:]) < (than[0] is None, than[0] or 0, *than[1:])
-
-
-def cycle_state_fn(bound_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        s = list(state.get) if state.exists else [None] * 10
-        before = tuple(s)
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                at = None if pd.isna(r.at) else int(pd.Timestamp(r.at).value // 1000)
-                rt = int(pd.Timestamp(r.record_time).value // 1_000_000)
-                if s[9] is None:
-                    s[9] = rt + bound_ms
-                place = [at, int(r.partition), int(r.offset)]
-                if not r.is_finish:
-                    if sooner(place, s[0:3]):
-                        s[0:5] = [*place, r.zone_id, r.correlation_id]
-                elif sooner(place, s[5:8]):
-                    s[5:9] = [*place, None if pd.isna(r.reported) else int(r.reported)]
-        state.update(tuple(s))
-        state.setTimeoutTimestamp(max(s[9], state.getCurrentWatermarkMs() + 1))
-        if s[1] is not None and tuple(s) != before:
-            started, finished = s[0], s[5]
-            yield pd.DataFrame([{
-                "cycle_id": key[0], "zone_id": s[3], "correlation_id": s[4],
-                "started_at": None if started is None else pd.Timestamp(started * 1000),
-                "finished_at": None if finished is None else pd.Timestamp(finished * 1000),
-                "duration_seconds": None if None in (started, finished) else (finished - started) // 1_000_000,
-                "reported_duration_seconds": s[8], "is_open": s[6] is None}])
-    return step
-
-
-def irrigation_cycles_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str, bound: str = "6 hours",
-                             bound_ms: int = 6 * 3600 * 1000,
+def earliest(of: Column, *fields: str) -> Column:
+    """The earliest of the events that ``of`` selects; one with a readable time before any without."""
+    return F.min(F.when(of, F.struct(F.col("at").isNull().alias("unread"), "at", "partition", "offset", *fields)))
+
+
+def paired(events: DataFrame, kept: Kept, since: datetime | None, bound: timedelta) -> DataFrame:
+    """Add a batch's events to the cycles kept, and leave out those that expired before ``since``.
+
+    ``touched`` marks the cycles that have events in this batch.
+    """
+    finish = F.col("is_finish")
+    new = events.groupBy("cycle_id").agg(earliest(~finish, "zone_id", "correlation_id").alias("start"),
+                                         earliest(finish, "reported").alias("finish"), F.min("record_time").alias("first_seen"))
+    both = kept.before("cycles", CYCLES).withColumn("touched", F.lit(False)).unionByName(new.withColumn("touched", F.lit(True)))
+    known = F.min(F.when(~F.col("touched"), F.col("first_seen")))
+    cycles = both.groupBy("cycle_id").agg(F.min("start").alias("start"), F.min("finish").alias("finish"),
+                                          F.coalesce(known, F.min("first_seen")).alias("first_seen"), F.max("touched").alias("touched"))
+    if since is not None:
+        cycles = cycles.filter(F.col("touched") | (F.col("first_seen") + F.lit(bound) >= F.lit(since)))
+    return kept.keep("cycles", cycles)
+
+
+def irrigation_cycles_stream(spark: SparkSession, landing_dir: str | DataFrame, out_dir: str, bound: timedelta = BOUND,
                              max_files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True) -> StreamingQuery:
+    """Log each cycle whenever it changes; ``latest_per_key`` reads the cycles below ``out_dir``."""
     configure(spark)
     raw = read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger)
-    records = as_records(raw.filter(F.col("topic") == C.TOPIC_IRRIGATION)).withWatermark("record_time", bound)
-    events = cycle_events(E.parse_events(records))
-    cycles = (events.groupBy("cycle_id")
-              .applyInPandasWithState(cycle_state_fn(bound_ms), CYCLE_SCHEMA, STATE_SCHEMA, "update",
-                                      GroupStateTimeout.EventTimeTimeout))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        log_changes(batch, f"{out_dir}/cycles", batch_id, ["cycle_id"])
-
-    writer = (cycles.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{out_dir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+    records = as_records(raw.filter(F.col("topic") == C.TOPIC_IRRIGATION))
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        kept = Kept(spark, f"{out_dir}/state", batch_id)
+        since, _ = advance(batch, "record_time", kept, bound)
+        timely = batch if since is None else batch.filter(F.col("record_time") > F.lit(since))
+        cycles = paired(cycle_events(E.parse_events(timely)), kept, since, bound)
+        started, finished = F.col("start.at"), F.col("finish.at")
+        changed = cycles.filter(F.col("touched") & F.col("start").isNotNull()).select(
+            "cycle_id", "start.zone_id", "start.correlation_id", started.alias("started_at"), finished.alias("finished_at"),
+            seconds_between(finished, started).alias("duration_seconds"),
+            F.col("finish.reported").alias("reported_duration_seconds"), F.col("finish").isNull().alias("is_open"))
+        log_changes(changed, f"{out_dir}/cycles", batch_id, ["cycle_id"])
+
+    return start(records, pair, f"{out_dir}/checkpoint", available_now)

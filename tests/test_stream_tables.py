@@ -12,7 +12,7 @@ from furrow.operators import lifecycle as L
 from furrow.sources import tables as T
 from furrow.sources.topics import as_records
 from furrow.streaming import jobs
-from furrow.streaming.cycles import irrigation_cycles_stream
+from furrow.streaming.cycles import irrigation_cycles_stream, paired
 from furrow.streaming.jobs import latest_per_key, log_changes
 from furrow.streaming.state import Kept
 
@@ -69,3 +69,19 @@ def test_cycles_with_unreadable_times(spark, out_dir):
         table.filter(F.col("offset") % 2 == i).coalesce(1).write.parquet(f"{out_dir}/in-{i}")
         irrigation_cycles_stream(spark, f"{out_dir}/in-*", f"{out_dir}/out", max_files_per_trigger=1).awaitTermination()
     assert {tuple(r) for r in latest_per_key(spark, f"{out_dir}/out/cycles", ["cycle_id"]).collect()} == want
+
+
+def test_cycles_are_paired_without_python_and_forgotten_after_the_bound(spark, out_dir):
+    schema = ("cycle_id string, record_time timestamp, is_finish boolean, zone_id string, correlation_id string, "
+              "at timestamp, reported long, partition int, offset long")
+
+    def batch(number, since_hours, *events):
+        rows = [(c, T0 + timedelta(hours=h), finish, "z", "c", T0 + timedelta(hours=h), None, 0, h) for c, h, finish in events]
+        since = None if since_hours is None else T0 + timedelta(hours=since_hours)
+        cycles = paired(spark.createDataFrame(rows, schema), Kept(spark, out_dir, number), since, timedelta(hours=6))
+        assert "Python" not in cycles._jdf.queryExecution().executedPlan().toString()
+        return {(r.cycle_id, r.start is not None, r.finish is not None, r.touched) for r in cycles.collect()}
+
+    assert batch(0, None, ("a", 0, False), ("b", 1, False)) == {("a", True, False, True), ("b", True, False, True)}
+    assert batch(1, 6, ("b", 7, True)) == {("a", True, False, False), ("b", True, True, True)}
+    assert batch(2, 7, ("d", 13, False)) == {("b", True, True, False), ("d", True, False, True)}
