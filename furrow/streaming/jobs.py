@@ -157,11 +157,15 @@ POSITION = ["topic", "partition", "offset"]
 def first_copies(batch: DataFrame, batch_id: int, keys: list[str], day: Column, seen_dir: str) -> DataFrame:
     """The rows of a micro-batch whose ``keys`` no earlier one held, each once, with their ``day``.
 
+    Of copies in one batch the earliest counts, then the one with the smallest topic, partition and offset.
     Copies have the same day, so a batch is compared only with the keys written
     for its own days.  However late a record comes, it is kept.
     """
     spark = batch.sparkSession
-    rows = batch.withColumn("day", day).dropDuplicates(keys)
+    place = ["record_time", *POSITION]
+    rows = batch.withColumn("day", day)
+    others = [c for c in rows.columns if c not in (*keys, *place)]
+    rows = rows.groupBy(*keys).agg(F.min(F.struct(*place, *others)).alias("r")).select(*keys, "r.*")
     held = rows.select(*keys, "day")
     if path_exists(spark, seen_dir):
         days = [row["day"] for row in held.select("day").distinct().collect()]  # the few days of one batch
@@ -234,7 +238,7 @@ def dedupe_events_stream(spark: SparkSession, landing_dir: str | DataFrame, out_
     records = as_records(read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger))
     # Texts and payloads stay behind: a batch is held and compared by its ids alone.
     parsed = E.parse_events(records).filter(F.col("reason").isNull()).select(
-        "event_id", "topic", "partition", "offset", "event_type", "occurred_at")
+        "event_id", "record_time", "topic", "partition", "offset", "event_type", "occurred_at")
     write = _batch_writer({f"{out_dir}/events": lambda b: b.select("event_id", "topic", "partition", "offset", "event_type")})
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:

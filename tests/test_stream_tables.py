@@ -85,3 +85,11 @@ def test_cycles_are_paired_without_python_and_forgotten_after_the_bound(spark, o
     assert batch(0, None, ("a", 0, False), ("b", 1, False)) == {("a", True, False, True), ("b", True, False, True)}
     assert batch(1, 6, ("b", 7, True)) == {("a", True, False, False), ("b", True, True, True)}
     assert batch(2, 7, ("d", 13, False)) == {("b", True, True, False), ("d", True, False, True)}
+
+
+def test_the_earliest_copy_in_a_batch_counts(spark, out_dir):
+    places = [(T0 + timedelta(minutes=m), topic, 0, m) for m in range(40) for topic in "ba"]
+    rows = [(f"e{m % 20}", at, topic, p, m) for at, topic, p, m in reversed(places)]
+    batch = spark.createDataFrame(rows, "event_id string, record_time timestamp, topic string, partition int, offset long").repartition(7)
+    found = jobs.first_copies(batch, 0, ["event_id"], F.lit("2026-06-22"), f"{out_dir}/seen").collect()
+    assert {(r.event_id, r.topic, r.offset) for r in found} == {(f"e{m}", "a", m) for m in range(20)} and len(found) == 20
