@@ -49,7 +49,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, token ids (little-endian unsigned 32-bit), their number and the hash of the bytes they decode to."""
     tokenizer = bpe.default_tokenizer()
-    coded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    # Ids are written before they are decoded: in one go, every task would hold two Python workers with their tables.
+    encoded = common.stored(bpe.encode_documents(docs, tokenizer), common.new_dir(spark, "pipeline-ids"))
+    coded = bpe.decode_documents(encoded, tokenizer)
     return coded.select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 

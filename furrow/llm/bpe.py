@@ -101,7 +101,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
                             "ends": pa.array([b.tolist() for _, b in both], pa.list_(pa.int64()))}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return common.texts(docs, id_col, text_col).mapInArrow(encode, schema)
+    return common.mapped(common.texts(docs, id_col, text_col), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -114,7 +114,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
                                               "decoded": pa.array(decoded, pa.binary())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(back, "doc_id long, ids binary, decoded binary")
+    return common.mapped(encoded.select("doc_id", "ids"), back, "doc_id long, ids binary, decoded binary")
 
 
 def default_tokenizer(folder: str | None = None) -> str:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furrow.session import shared_dir
 
 # Bytes of text that one vectorised step handles at a time; a longer text is a step of its own.
 BLOCK_BYTES = 1 << 18
+# Bytes of rows that one Arrow batch takes to a Python worker; Spark's own limit of 64 MB is held several times over.
+BATCH_BYTES = 1 << 22
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,6 +40,12 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mapped(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` over batches of about ``BATCH_BYTES``, so that a task's memory does not grow with its texts."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def joined(values: Column, separator: str = ",") -> Column:
     return F.array_join(values, separator)
 

@@ -123,7 +123,7 @@ def sketched(docs: DataFrame, percent: int) -> DataFrame:
                     [pa.array(np.ascontiguousarray(word)) for word in bitmaps(hashes, offsets).T], _BITS.names),
                 "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())})
 
-    return docs.mapInArrow(make, "doc_id long, n_shingles long, set_a long, set_b long, "
+    return common.mapped(docs, make, "doc_id long, n_shingles long, set_a long, set_b long, "
                            f"bits struct<{', '.join(f'{name} long' for name in _BITS.names)}>, bands array<long>")
 
 
@@ -229,7 +229,7 @@ def links(pairs: DataFrame, docs: DataFrame, work_dir: str, percent: int) -> Dat
                 similar.append(100 * both >= percent * (len(own) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    return rows.mapInArrow(check, "a long, b long")
+    return common.mapped(rows, check, "a long, b long")
 
 
 def components(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text",

@@ -192,7 +192,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"stem": pairs[1].view(np.int64), "documents": toxic.astype(np.int64),
                                               "toxic": times * toxic, "clean": times * ~toxic})
 
-    counts = rows.mapInArrow(count, "stem long, documents long, toxic long, clean long").groupBy("stem").agg(
+    counts = common.mapped(rows, count, "stem long, documents long, toxic long, clean long").groupBy("stem").agg(
         *[F.sum(c).alias(c) for c in ("documents", "toxic", "clean")])
     total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     typical = counts.join(F.broadcast(total.toDF("all_toxic", "all_clean"))).where(
@@ -213,7 +213,7 @@ def sampled(docs: DataFrame, toxic_stems: np.ndarray) -> Described:
                 "shapes": pa.array(list(seen.shapes), pa.list_(pa.float64())),
                 "words": pa.ListArray.from_arrays(ends, seen.words)})
 
-    rows = docs.mapInArrow(show, "pattern long, shapes array<double>, words array<int>").toArrow().combine_chunks()
+    rows = common.mapped(docs, show, "pattern long, shapes array<double>, words array<int>").toArrow().combine_chunks()
     sizes = np.array([len(words) for words in rows["words"]], np.int64)
     flat = [chunk.flatten().to_numpy() for column in (rows["shapes"], rows["words"]) for chunk in column.chunks]
     shapes, words = flat if flat else (np.zeros(0), np.zeros(0, np.int32))
@@ -238,7 +238,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id"
                                               "words": np.bincount(seen.text, minlength=batch.num_rows)})
 
     # One row per pattern of votes: their number depends on the labellers alone.
-    counted = docs.mapInArrow(vote, "pattern long, words long").groupBy("pattern").agg(
+    counted = common.mapped(docs, vote, "pattern long, words long").groupBy("pattern").agg(
         F.count("*").alias("documents"), F.sum("words").alias("words")).collect()
     patterns = np.array([row["pattern"] for row in counted], np.int64)
     votes = (patterns[:, None] >> np.arange(len(LABELLERS)) & 1).astype(bool)
@@ -267,8 +267,8 @@ def judge(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "low_quality": low, "toxic": toxic,
                                               "kept": (low <= 0.5) & (toxic <= 0.5)})
 
-    return common.texts(docs, id_col, text_col).mapInArrow(
-        score, "doc_id long, low_quality double, toxic double, kept boolean")
+    return common.mapped(
+        common.texts(docs, id_col, text_col), score, "doc_id long, low_quality double, toxic double, kept boolean")
 
 
 def keep_good(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -278,7 +278,7 @@ def keep_good(docs: DataFrame, model: Model, text_col: str = "text") -> DataFram
         for batch in common.blocks(batches, column=text_col):
             yield batch.filter(pa.array(np.maximum(*model.probabilities(batch.column(text_col).fill_null(""))) <= 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return common.mapped(docs, keep, docs.schema)
 
 
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

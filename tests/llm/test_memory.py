@@ -1,9 +1,10 @@
 """What Python workers keep from task to task stays small, and samples suit tables of any size."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from furrow.llm import bpe, hashing, pieces, quality
+from furrow.llm import bpe, common, hashing, pieces, quality
 
 
 def test_powers_of_a_long_text_are_right_and_not_kept():
@@ -29,3 +30,15 @@ def test_the_fitting_sample_suits_any_number_of_documents(documents):
     share = min(1.0, quality.FIT_DOCUMENTS / documents)
     chosen = (quality.hash_limit(share) + 2 ** 63 + 1) / 2 ** 64 * documents
     assert chosen == pytest.approx(min(documents, quality.FIT_DOCUMENTS), rel=1e-6)
+
+
+def test_batches_of_long_texts_reach_a_worker_in_parts(spark):
+    docs = spark.range(2_000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 4000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    found = common.mapped(docs, sizes, "rows long, bytes long").collect()
+    assert sum(row["rows"] for row in found) == 2_000
+    assert max(row["bytes"] for row in found) <= 2 * common.BATCH_BYTES
