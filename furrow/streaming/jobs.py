@@ -176,8 +176,9 @@ def first_copies(batch: DataFrame, batch_id: int, keys: list[str], day: Column,
     return rows
 
 
-# Offsets of a topic partition that one task looks up together.
-OFFSET_SPAN = 100_000
+# Offsets of a topic partition that one task looks up together.  Their records pass through that task with their texts,
+# so a batch of one busy partition needs many spans.
+OFFSET_SPAN = 5_000
 
 
 def new_records(batch: DataFrame, kept: Kept) -> DataFrame:

@@ -93,3 +93,16 @@ def test_the_earliest_copy_in_a_batch_counts(spark, out_dir):
     batch = spark.createDataFrame(rows, "event_id string, record_time timestamp, topic string, partition int, offset long").repartition(7)
     found = jobs.first_copies(batch, 0, ["event_id"], F.lit("2026-06-22"), f"{out_dir}/seen").collect()
     assert {(r.event_id, r.topic, r.offset) for r in found} == {(f"e{m}", "a", m) for m in range(20)} and len(found) == 20
+
+
+def test_new_records_of_one_partition_are_spread_over_tasks(spark, out_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        batch = spark.range(40_000).selectExpr("'log' AS topic", "0 AS partition", "id AS offset", "cast(id AS string) AS value_text")
+        rows = jobs.new_records(batch, Kept(spark, out_dir, 0))
+        tasks = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(tasks) == 40_000 and max(tasks) <= 20_000
