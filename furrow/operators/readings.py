@@ -19,11 +19,19 @@ from furrow.functions.times import parse_rfc3339, wire_time
 
 READING_FIELDS = ["sensorId", "zoneId", "soilMoisturePercent", "soilTemperatureCelsius", "measuredAt"]
 
+# The same fields as plain columns.  This spares a conversion per field and body, which takes longer than parsing.
+TYPED_FIELDS = ("sensorId STRING, zoneId STRING, soilMoisturePercent DOUBLE, soilTemperatureCelsius DOUBLE, "
+                "measuredAt STRING, _corrupt_record STRING")
+
 DECODED_COLUMNS = ["sensor_id", "zone_id", "soil_moisture_percent", "soil_temperature_celsius", "measured_at"]
 
 
 def _decode_struct(body: Column, strict: bool = False) -> Column:
-    """Decode one body into a struct: decode reason plus typed values."""
+    """Decode one body into a struct: decode reason plus typed values.
+
+    Most bodies are clear from plain columns.  Only where these leave open what the JSON held (a text that may
+    have been a number, a zero that may have had a sign, anything that failed) are the JSON types looked at.
+    """
     missing = F.lit(None if strict else 0.0).cast("double")
 
     def typed(j):
@@ -40,6 +48,18 @@ def _decode_struct(body: Column, strict: bool = False) -> Column:
             parse_rfc3339(J.as_string(when)).alias("at"))
         return J.let(values, _finish)
 
+    def plain(j):
+        sid, zid, moist, temp, when = (j[f] for f in READING_FIELDS)
+        clear = j.isNotNull() & j["_corrupt_record"].isNull()
+        for text in (sid, zid, when):
+            clear = clear & J.surely_string(text)
+        for number in (moist, temp):
+            clear = clear & F.coalesce(number != 0, F.lit(True))
+        values = F.struct(
+            F.lit(True).alias("ok"), F.coalesce(sid, F.lit("")).alias("sid"), F.coalesce(zid, F.lit("")).alias("zid"),
+            F.coalesce(moist, missing).alias("m"), F.coalesce(temp, missing).alias("t"), parse_rfc3339(when).alias("at"))
+        return F.when(clear, J.let(values, _finish)).otherwise(J.let(J.first_value_fields(body, READING_FIELDS), typed))
+
     empty = F.struct(F.lit(True).alias("ok"), F.lit("").alias("sid"), F.lit("").alias("zid"),
                      missing.alias("m"), missing.alias("t"), F.lit(None).cast("timestamp").alias("at"))
     invalid = F.struct(F.lit(C.INVALID_JSON).alias("reason"), *[F.lit(None).cast(t).alias(c) for c, t in
@@ -47,7 +67,7 @@ def _decode_struct(body: Column, strict: bool = False) -> Column:
     # A bare null decodes as an object without keys; anything that does not
     # start with an object is not a reading.
     return (F.when(J.starts_with_null(body), J.let(empty, _finish))
-            .when(J.starts_with_object(body), J.let(J.first_value_fields(body, READING_FIELDS), typed))
+            .when(J.starts_with_object(body), J.let(F.from_json(body, TYPED_FIELDS, J.STRICT_JSON_OPTIONS), plain))
             .otherwise(invalid))
 
 

@@ -4,7 +4,9 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from furrow.functions import jsonx as J
 from furrow.operators import readings as R
 
 BASE = {"sensorId": "sensor-04812", "zoneId": "zone-042", "soilMoisturePercent": 38.5,
@@ -90,3 +92,19 @@ def test_accepted_posts_matches_validate(spark):
     fast = {tuple(r) for r in R.accepted_posts(df).select(*cols).collect()}
     full = {tuple(r) for r in R.validate_posts(df).filter("accepted").select(*cols).collect()}
     assert fast == full and len(fast) == sum(1 for _, reason in CASES if reason is None)
+
+
+@pytest.mark.parametrize(("field", "value", "reason"), [
+    ("sensorId", '"5"', None), ("sensorId", "5", "INVALID_JSON"), ("zoneId", "1e400", "INVALID_JSON"), ("zoneId", '"true"', None),
+    ("zoneId", "true", "INVALID_JSON"), ("zoneId", '"[1]"', None), ("zoneId", "[1]", "INVALID_JSON"), ("measuredAt", "2026", "INVALID_JSON"),
+    ("measuredAt", '"2026"', "INVALID_TIMESTAMP"), ("soilMoisturePercent", '"5"', "INVALID_JSON"), ("soilMoisturePercent", "-0.0", None)])
+def test_texts_that_look_like_other_values(spark, field, value, reason):
+    text = body(**{field: "here"}).replace('"here"', value)
+    [row] = R.validate_posts(spark.createDataFrame([(1, text)], "post_id long, body string")).collect()
+    assert row.reason == reason
+
+
+def test_clear_texts_need_no_second_look(spark):
+    texts = {"sensor-1": True, "": True, None: True, "2026-06-23T14:30:00Z": True, "17": False, "1e-5": False, "true": False, "{}": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.surely_string(F.col("t")).alias("clear")).collect()
+    assert {r.t: r.clear for r in rows} == texts
