@@ -46,7 +46,7 @@ def decision_payload(window_start: Column, window_end: Column) -> Column:
         F.col("decision").alias("decision"),
         window_start.alias("windowStart"),
         window_end.alias("windowEnd"),
-        F.col("avg_soil_moisture_percent").alias("averageSoilMoisturePercent"),
+        F.col("average_soil_moisture_percent").alias("averageSoilMoisturePercent"),
         F.col("rain_probability_percent").alias("rainProbabilityPercent"),
         F.col("confidence_score").alias("confidenceScore"),
         F.col("model_version").alias("modelVersion"),
@@ -66,13 +66,16 @@ def decision_events(decisions: DataFrame, size_seconds: int = C.WINDOW_SIZE_SECO
     correlation_id = uuid_from(C.DECISION + "/correlation", *ident)
     staged = decisions.select("*", start.alias("window_start"), end.alias("window_end"),
                               event_id.alias("event_id"), correlation_id.alias("correlation_id"))
-    value = envelope_json(F.col("event_id"), C.DECISION, F.col("window_end"), C.PRODUCER_PREDICTION,
-                          F.col("correlation_id"),
-                          decision_payload(F.col("window_start"), F.col("window_end")))
-    return staged.select("zone_id", "window_start", "window_end", "decision",
-                         F.col("avg_soil_moisture_percent").alias("average_soil_moisture_percent"),
-                         "rain_probability_percent", "confidence_score", "model_version",
-                         "event_id", "correlation_id", value.alias("value"))
+    return with_event_text(staged.select(
+        "zone_id", "window_start", "window_end", "decision",
+        F.col("avg_soil_moisture_percent").alias("average_soil_moisture_percent"),
+        "rain_probability_percent", "confidence_score", "model_version", "event_id", "correlation_id"))
+
+
+def with_event_text(events: DataFrame) -> DataFrame:
+    """Add ``value``, the JSON text of each decision event, which its other columns determine."""
+    return events.select("*", envelope_json(F.col("event_id"), C.DECISION, F.col("window_end"), C.PRODUCER_PREDICTION, F.col("correlation_id"),
+                                            decision_payload(F.col("window_start"), F.col("window_end"))).alias("value"))
 
 
 def published_decisions(events: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def decide_zones(spark: SparkSession, tables_dir: str, out: str, size_seconds: i
     joined = W.forecast_asof_join(windows, forecasts)
     decided = D.decide_irrigation(joined, moisture_threshold, rain_threshold, model_version)
     events = D.decision_events(decided, size_seconds)
-    table = sinks.write_table(events, f"{out}/published/decisions")
+    # The texts of the events are stored once, in the topic; the table holds what they are made from.
+    table = D.with_event_text(sinks.write_table(events.drop("value"), f"{out}/published/decisions"))
     sinks.publish(table, C.TOPIC_DECISIONS, "zone_id", out)
     return table
 
@@ -103,11 +104,9 @@ def run_farm_flow_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str
               .withColumn("_decided_at", F.to_timestamp("window_end")))
     evaluated = A.evaluate_zone_rules(A.zone_lookup_join(starts, I.zones(spark, tables_dir)))
     outcomes = A.outcome_events(evaluated, identity=["zone_id", "window_end"], at_col="_decided_at")
-    table = sinks.write_table(
-        outcomes.select("zone_id", "window_end", "event_type", "reason", "correlation_id", "cycle_id", "value"),
-        f"{out}/published/outcomes")
-    sinks.publish(table, C.TOPIC_IRRIGATION, "zone_id", out)
-    return table.drop("value")
+    sinks.publish(outcomes, C.TOPIC_IRRIGATION, "zone_id", out)
+    return sinks.write_table(outcomes.select("zone_id", "window_end", "event_type", "reason", "correlation_id", "cycle_id"),
+                             f"{out}/published/outcomes")
 
 
 def run_zone_status_board(spark: SparkSession, tables_dir: str, now: str = "2026-06-22 18:00:00",

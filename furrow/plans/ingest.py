@@ -44,7 +44,12 @@ def run_wrap_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def published_readings(validated: DataFrame) -> DataFrame:
-    w = reading_events(R.normalize_readings(validated))
+    return reading_records(R.normalize_readings(validated))
+
+
+def reading_records(normalized: DataFrame) -> DataFrame:
+    """Normalized readings as records of the readings topic."""
+    w = reading_events(normalized)
     return w.select("post_id", F.lit(C.TOPIC_READINGS).alias("topic"), F.col("sensor_id").alias("key"),
                     "sensor_id", "zone_id", "soil_moisture_percent", "soil_temperature_celsius",
                     "measured_at", "event_id", "value")
@@ -60,9 +65,13 @@ def staged_posts(validated: DataFrame) -> DataFrame:
 
 
 def ingest_posts(validated: DataFrame, out: str) -> DataFrame:
-    """Publish accepted readings and quarantine rejected posts below ``out``."""
+    """Publish accepted readings and quarantine rejected posts below ``out``.
+
+    The texts of the events are stored once, in the topic; the table holds the readings that they are made from.
+    """
     sinks.write_table(quarantined_posts(validated), f"{out}/quarantine/readings")
-    pub = sinks.write_table(published_readings(validated), f"{out}/published/readings")
+    readings = sinks.write_table(published_readings(validated).drop("value"), f"{out}/published/readings")
+    pub = reading_records(readings.drop("event_id"))
     sinks.publish(pub, C.TOPIC_READINGS, "key", out)
     return pub
 

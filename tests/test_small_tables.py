@@ -10,7 +10,7 @@ from furrow.operators import envelopes as E
 from furrow.operators import lifecycle as L
 from furrow.operators import model as M
 from furrow.operators import readings as R
-from furrow.plans import ingest, topics
+from furrow.plans import decide, ingest, topics
 from furrow.sources import tables as T
 from furrow.streaming import jobs
 
@@ -43,6 +43,21 @@ def test_wrapped_reading(spark, landed):
     assert (value["eventId"], value["correlationId"], value["eventType"]) == (row.event_id, row.correlation_id, C.SOIL_READING)
 
 
+def test_event_texts_are_stored_once(spark, landed, out_dir):
+    spark.createDataFrame([], T.WEATHER_RESPONSES).write.parquet(f"{landed}/weather_responses.parquet")
+    spark.createDataFrame([("z", 0.0, 0.0, False, True)], T.FARM_ZONES).write.parquet(f"{landed}/farm_zones.parquet")
+    decisions = decide.decide_zones(spark, landed, out_dir).collect()
+    decide.run_farm_flow_end_to_end(spark, landed, out_dir)
+    for table, topic, rows in (("readings", C.TOPIC_READINGS, 1), ("decisions", C.TOPIC_DECISIONS, 6), ("outcomes", C.TOPIC_IRRIGATION, 6)):
+        stored = spark.read.parquet(f"{out_dir}/published/{table}")
+        assert "value" not in stored.columns and stored.count() == rows
+        texts = [r.value for r in spark.read.parquet(f"{out_dir}/topics/topic={topic}").collect()]
+        assert len(texts) == rows
+        if table == "decisions":
+            assert sorted(texts) == sorted(d.value for d in decisions)
+            assert {json.loads(d.value)["payload"]["averageSoilMoisturePercent"] for d in decisions} == {30.5}
+
+
 def test_republished_topics_are_keyed_and_replaced(spark, landed, out_dir):
     for _ in range(2):
         rows = topics.run_sink_keyed_topics(spark, landed, out_dir).collect()
