@@ -10,7 +10,7 @@ no zone state, so a repeated START starts another cycle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow import contracts as C
@@ -28,12 +28,8 @@ def _int32(v):
     return J.is_integer_number(v) & F.coalesce(J.as_double(v).between(-2147483648, 2147483647), F.lit(False))
 
 
-def decode_decisions_lenient(records: DataFrame) -> DataFrame:
-    """Decode decision records as a lenient consumer does; undecodable records are dropped.
-
-    The record is parsed once and judged inside one bound expression, and the
-    result is unpacked through a generator that only emits decodable records.
-    """
+def _decoded() -> Column:
+    """What a lenient consumer reads from ``value_text``, parsed once; ``ok`` tells whether it could."""
     def judge(v):
         env = {n: J.field(v, n) for n in _ENV_STRINGS + ["eventVersion", "payload"]}
         pay = env["payload"]
@@ -62,9 +58,17 @@ def decode_decisions_lenient(records: DataFrame) -> DataFrame:
                         F.coalesce(J.as_int(p["rainProbabilityPercent"]), F.lit(0)).alias("rain_probability_percent"),
                         num(p["confidenceScore"]).alias("confidence_score"))
 
+    return J.let(J.whole_document(F.col("value_text")), judge)
+
+
+def decode_decisions_lenient(records: DataFrame) -> DataFrame:
+    """Decode decision records as a lenient consumer does; undecodable records are dropped.
+
+    The record is parsed once and judged inside one bound expression, and the
+    result is unpacked through a generator that only emits decodable records.
+    """
     extra = ["record_time"] if "record_time" in records.columns else []
-    judged = J.let(J.whole_document(F.col("value_text")), judge)
-    kept = F.filter(F.array(judged), lambda x: x["ok"])
+    kept = F.filter(F.array(_decoded()), lambda x: x["ok"])
     return (records.filter(F.col("value_text").isNotNull())
             .select("topic", "partition", "offset", *extra, F.inline(kept)).drop("ok"))
 
@@ -75,6 +79,12 @@ def actionable_decisions(decision_records: DataFrame) -> DataFrame:
             .filter(F.col("decision") == C.START_IRRIGATION).drop("decision"))
 
 
+def requests_by_record(records: DataFrame) -> DataFrame:
+    """Every record's position and time, with the columns of ``actionable_decisions``, null where it holds no request."""
+    request = F.filter(F.array(_decoded()), lambda x: x["ok"] & (x["decision"] == C.START_IRRIGATION))
+    return records.select("topic", "partition", "offset", "record_time", F.inline_outer(request)).drop("ok", "decision")
+
+
 def zone_lookup_join(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner equi-join of requests to zone status; unknown zones drop out.
 

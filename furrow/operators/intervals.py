@@ -22,7 +22,8 @@ def add_earlier(rows: DataFrame, key: str, how, *columns: str) -> DataFrame:
     before = Window.partitionBy(key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy(key, "span").agg(*[how(c).alias(c) for c in columns]).select(
         key, "span", *[how(c).over(before).alias(f"earlier_{c}") for c in columns])
-    return rows.join(totals, [key, "span"])
+    # Rows that are few enough to be broadcast would all come out in the task that holds their key's totals.
+    return rows.join(totals.hint("merge"), [key, "span"])
 
 
 def merge_intervals(rows: DataFrame, key: str, *totals: Column, span: int = SPAN) -> DataFrame:

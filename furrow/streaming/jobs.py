@@ -199,22 +199,24 @@ def approve_decisions_stream(spark: SparkSession, landing_dir: str | DataFrame,
     """Decision records -> Started/Rejected events against the static zone table."""
     configure(spark)
     raw = read_landed(spark, landing_dir, T.TOPIC_LOG, max_files_per_trigger)
-    recs = as_records(raw.filter(F.col("topic") == C.TOPIC_DECISIONS))
+    # Texts stay behind: records are compared and kept with the few columns of their requests.
+    recs = A.requests_by_record(as_records(raw.filter(F.col("topic") == C.TOPIC_DECISIONS)))
 
-    def outcomes(batch):
-        reqs = A.actionable_decisions(batch.select("topic", "partition", "offset", "record_time", "value_text"))
+    def outcomes(reqs):
         evaluated = A.evaluate_zone_rules(A.zone_lookup_join(reqs, zones))
         return A.outcome_events(evaluated, ["topic", "partition", "offset"], "record_time").select(*OUTCOME_COLUMNS)
 
-    def unknown(batch):
-        reqs = A.actionable_decisions(batch.select("topic", "partition", "offset", "record_time", "value_text"))
+    def unknown(reqs):
         return A.unknown_zone_decisions(reqs, zones).select("topic", "partition", "offset", "event_id",
                                                             "correlation_id", "zone_id")
 
     write = _batch_writer({f"{out_dir}/published": outcomes, f"{out_dir}/unknown_zone_decisions": unknown})
 
     def approve(batch: DataFrame, batch_id: int) -> None:
-        write(new_records(batch, Kept(spark, f"{out_dir}/state", batch_id)), batch_id)
+        batch = batch.persist()
+        new = new_records(batch, Kept(spark, f"{out_dir}/state", batch_id))
+        write(new.filter(F.col("event_id").isNotNull()), batch_id)
+        batch.unpersist()
 
     return start(recs, approve, f"{out_dir}/checkpoint", available_now)
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from furrow.operators import approvals as A
 from furrow.operators import envelopes as E
 from furrow.operators import lifecycle as L
 from furrow.sources import tables as T
@@ -106,3 +107,25 @@ def test_new_records_of_one_partition_are_spread_over_tasks(spark, out_dir):
     finally:
         spark.conf.set(setting, before)
     assert sum(tasks) == 40_000 and max(tasks) <= 20_000
+
+
+def test_records_are_compared_without_their_texts(spark, out_dir, monkeypatch):
+    # Decisions made up for the test: a request, one that asks for nothing, a broken text, and none.
+    def decision(what):
+        return json.dumps({"eventId": "e", "correlationId": "c", "payload": {"zoneId": "z", "decision": what}}).encode()
+
+    values = [decision("START_IRRIGATION"), decision("SKIP_IRRIGATION"), b"{", None]
+    log = spark.createDataFrame([("irrigation.decisions.v1", 0, i, T0, b"z", v) for i, v in enumerate(values)], T.TOPIC_LOG)
+    log.write.parquet(f"{out_dir}/landing")
+    found, new_records = [], jobs.new_records
+
+    def watched(batch, kept):
+        found.append((batch.columns, batch.select("offset", "zone_id").collect()))
+        return new_records(batch, kept)
+
+    monkeypatch.setattr(jobs, "new_records", watched)
+    zones = spark.createDataFrame([("z", False, True)], "zone_id string, is_under_maintenance boolean, has_sufficient_volume boolean")
+    jobs.approve_decisions_stream(spark, f"{out_dir}/landing", zones, f"{out_dir}/out").awaitTermination()
+    [(columns, rows)] = found
+    assert "value_text" not in columns and {tuple(r) for r in rows} == {(0, "z"), (1, None), (2, None), (3, None)}
+    assert [r["offset"] for r in spark.read.parquet(f"{out_dir}/out/published").collect()] == [0]
