@@ -26,12 +26,8 @@ TYPED_FIELDS = ("sensorId STRING, zoneId STRING, soilMoisturePercent DOUBLE, soi
 DECODED_COLUMNS = ["sensor_id", "zone_id", "soil_moisture_percent", "soil_temperature_celsius", "measured_at"]
 
 
-def _decode_struct(body: Column, strict: bool = False) -> Column:
-    """Decode one body into a struct: decode reason plus typed values.
-
-    Most bodies are clear from plain columns.  Only where these leave open what the JSON held (a text that may
-    have been a number, a zero that may have had a sign, anything that failed) are the JSON types looked at.
-    """
+def _decode_by_types(body: Column, strict: bool) -> Column:
+    """Decode one body into a struct, looking at the JSON type of each field: decode reason plus typed values."""
     missing = F.lit(None if strict else 0.0).cast("double")
 
     def typed(j):
@@ -48,18 +44,6 @@ def _decode_struct(body: Column, strict: bool = False) -> Column:
             parse_rfc3339(J.as_string(when)).alias("at"))
         return J.let(values, _finish)
 
-    def plain(j):
-        sid, zid, moist, temp, when = (j[f] for f in READING_FIELDS)
-        clear = j.isNotNull() & j["_corrupt_record"].isNull()
-        for text in (sid, zid, when):
-            clear = clear & J.surely_string(text)
-        for number in (moist, temp):
-            clear = clear & F.coalesce(number != 0, F.lit(True))
-        values = F.struct(
-            F.lit(True).alias("ok"), F.coalesce(sid, F.lit("")).alias("sid"), F.coalesce(zid, F.lit("")).alias("zid"),
-            F.coalesce(moist, missing).alias("m"), F.coalesce(temp, missing).alias("t"), parse_rfc3339(when).alias("at"))
-        return F.when(clear, J.let(values, _finish)).otherwise(J.let(J.first_value_fields(body, READING_FIELDS), typed))
-
     empty = F.struct(F.lit(True).alias("ok"), F.lit("").alias("sid"), F.lit("").alias("zid"),
                      missing.alias("m"), missing.alias("t"), F.lit(None).cast("timestamp").alias("at"))
     invalid = F.struct(F.lit(C.INVALID_JSON).alias("reason"), *[F.lit(None).cast(t).alias(c) for c, t in
@@ -67,10 +51,34 @@ def _decode_struct(body: Column, strict: bool = False) -> Column:
     # A bare null decodes as an object without keys; anything that does not
     # start with an object is not a reading.
     return (F.when(J.starts_with_null(body), J.let(empty, _finish))
-            .when(J.starts_with_object(body), J.let(F.from_json(body, TYPED_FIELDS, J.STRICT_JSON_OPTIONS), plain))
+            .when(J.starts_with_object(body), J.let(J.first_value_fields(body, READING_FIELDS), typed))
             .otherwise(invalid))
 
 
+def _decoded(posts: DataFrame, body_col: str, strict: bool = False) -> tuple[DataFrame, dict[str, Column]]:
+    """The posts with their bodies parsed, and the decode ``reason`` and values (``sid, zid, m, t, at``) as expressions.
+
+    Most bodies are clear from plain columns, which Spark compiles.  Only where these leave open what the JSON held (a
+    text that may have been a number, a zero that may have had a sign, anything that failed) are the JSON types looked at.
+    """
+    body, missing = F.col(body_col), F.lit(None if strict else 0.0).cast("double")
+    sid, zid, moist, temp, when = (F.col("_plain")[f] for f in READING_FIELDS)
+    parsed = posts.withColumn("_plain", F.from_json(body, TYPED_FIELDS, J.STRICT_JSON_OPTIONS)).withColumn("_at", parse_rfc3339(when))
+    # A text that reads as a time was no other JSON value.
+    clear = body.startswith("{") & F.col("_plain")["_corrupt_record"].isNull() & (F.col("_at").isNotNull() | J.surely_string(when))
+    for text in (sid, zid):
+        clear = clear & J.surely_string(text)
+    for number in (moist, temp):
+        clear = clear & F.coalesce((number != 0) & (F.abs(number) < float("inf")), F.lit(True))
+    parsed = parsed.withColumn("_clear", F.coalesce(clear, F.lit(False)))
+    parsed = parsed.withColumn("_typed", F.when(~F.col("_clear"), _decode_by_types(body, strict)))
+    plain = {"sid": F.coalesce(sid, F.lit("")), "zid": F.coalesce(zid, F.lit("")), "m": F.coalesce(moist, missing),
+             "t": F.coalesce(temp, missing), "at": F.col("_at")}
+    values = {name: F.when(F.col("_clear"), value).otherwise(F.col("_typed")[name]) for name, value in plain.items()}
+    reason = F.when(~F.col("_clear"), F.col("_typed")["reason"]).when(F.col("_at").isNull(), F.lit(C.INVALID_TIMESTAMP))
+    return parsed, {"reason": reason} | values
+
+
 def _finish(v):
     finite = F.lit(True)
     for number in (v["m"], v["t"]):
@@ -81,24 +89,18 @@ def _finish(v):
                     v["t"].alias("t"), v["at"].alias("at"))
 
 
-def _typed_columns(d: Column):
-    ok = d["reason"].isNull()
-    return [F.when(ok, d["sid"]).alias("sensor_id"), F.when(ok, d["zid"]).alias("zone_id"),
-            F.when(ok, d["m"]).alias("soil_moisture_percent"),
-            F.when(ok, d["t"]).alias("soil_temperature_celsius"),
-            F.when(ok, d["at"]).alias("measured_at")]
-
-
 def decode_readings(posts: DataFrame, body_col: str = "body") -> DataFrame:
     """Type each post body; tag INVALID_JSON and INVALID_TIMESTAMP bodies.
 
     Keeps every input column and adds ``reason`` plus the typed reading
-    columns, which are null where ``reason`` is set.  The body is parsed once
-    into a struct that the output columns unpack.
+    columns, which are null where ``reason`` is set.
     """
-    staged = posts.select("*", _decode_struct(F.col(body_col)).alias("_d"))
-    d = F.col("_d")
-    return staged.select(*posts.columns, d["reason"].alias("reason"), *_typed_columns(d))
+    parsed, d = _decoded(posts, body_col)
+    return parsed.select(*posts.columns, J.unpack(F.struct(d["reason"].alias("reason"), *_typed_columns(d, d["reason"].isNull()))))
+
+
+def _typed_columns(d: dict[str, Column], ok: Column) -> list[Column]:
+    return [F.when(ok, d[value]).alias(name) for name, value in zip(DECODED_COLUMNS, ("sid", "zid", "m", "t", "at"))]
 
 
 def reading_rule_reason(sensor_id, zone_id, moisture, temperature):
@@ -130,56 +132,32 @@ def validate_readings(decoded: DataFrame) -> DataFrame:
     )
 
 
-def validate_posts(posts: DataFrame, body_col: str = "body", strict: bool = False) -> DataFrame:
-    """Decode and validate posts: one row per post with ``accepted`` and ``reason``.
+def _judged(posts: DataFrame, body_col: str, strict: bool, as_sent: bool = False) -> DataFrame:
+    """The columns of the posts, then ``accepted``, ``reason`` and the typed values.
 
-    Decoding and the rules are evaluated in one bound expression, so a later
-    filter on ``accepted`` carries one copy of the parser, not one per column.
+    They come out of a generator, so a later filter on them is not pushed below, where it would decode again.
+    With ``as_sent``, a missing measurement passes its range rule as 0, but stays null.
     """
-    staged = posts.select("*", J.let(_decode_struct(F.col(body_col), strict), _judged).alias("_v"))
-    v = F.col("_v")
-    dec_ok = v["decode_reason"].isNull()
-    return staged.select(
-        *posts.columns, v["reason"].isNull().alias("accepted"), v["reason"].alias("reason"),
-        F.when(dec_ok, v["sid"]).alias("sensor_id"), F.when(dec_ok, v["zid"]).alias("zone_id"),
-        F.when(dec_ok, v["m"]).alias("soil_moisture_percent"),
-        F.when(dec_ok, v["t"]).alias("soil_temperature_celsius"),
-        F.when(dec_ok, v["at"]).alias("measured_at"))
-
+    parsed, d = _decoded(posts, body_col, strict or as_sent)
+    parsed = parsed.select(*posts.columns, *[v.alias(f"_{k}") for k, v in d.items()])
+    d = {k: F.col(f"_{k}") for k in d}
+    moisture, temperature = (F.coalesce(d[c], F.lit(0.0)) if as_sent else d[c] for c in ("m", "t"))
+    parsed = parsed.withColumn("_judged", F.coalesce(d["reason"], reading_rule_reason(d["sid"], d["zid"], moisture, temperature)))
+    return parsed.select(*posts.columns, J.unpack(F.struct(
+        F.col("_judged").isNull().alias("accepted"), F.col("_judged").alias("reason"), *_typed_columns(d, d["reason"].isNull()))))
 
-def _judged(d):
-    return _judged_with(d, d["m"], d["t"])
 
-
-def _judged_as_sent(d):
-    """A missing measurement passes its range rule as 0, but stays null."""
-    return _judged_with(d, F.coalesce(d["m"], F.lit(0.0)), F.coalesce(d["t"], F.lit(0.0)))
-
-
-def _judged_with(d, moisture, temperature):
-    rule = reading_rule_reason(d["sid"], d["zid"], moisture, temperature)
-    reason = F.coalesce(d["reason"], rule)
-    return F.struct(reason.alias("reason"), d["reason"].alias("decode_reason"), d["sid"].alias("sid"),
-                    d["zid"].alias("zid"), d["m"].alias("m"), d["t"].alias("t"), d["at"].alias("at"))
+def validate_posts(posts: DataFrame, body_col: str = "body", strict: bool = False) -> DataFrame:
+    """Decode and validate posts: one row per post with ``accepted`` and ``reason``."""
+    return _judged(posts, body_col, strict)
 
 
 def accepted_posts(posts: DataFrame, body_col: str = "body", strict: bool = False, as_sent: bool = False) -> DataFrame:
     """Accepted readings of raw posts, decoded and judged in a single pass.
 
     With ``as_sent``, the same readings are accepted as by default, but a measurement that a body lacks is null.
-
-    The judged struct is filtered inside a generator (``inline`` of a 0/1
-    element array), so the parser runs once per post and the selection is not
-    pushed below an earlier repartition as a separate, second evaluation.
     """
-    keep = [c for c in posts.columns if c != body_col]
-    judged = J.let(_decode_struct(F.col(body_col), strict or as_sent), _judged_as_sent if as_sent else _judged)
-    one = F.filter(F.array(judged), lambda x: x["reason"].isNull())
-    rows = posts.select(*keep, F.inline(one))
-    return rows.select(*keep, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
-                       F.col("sid").alias("sensor_id"), F.col("zid").alias("zone_id"),
-                       F.col("m").alias("soil_moisture_percent"), F.col("t").alias("soil_temperature_celsius"),
-                       F.col("at").alias("measured_at"))
+    return _judged(posts, body_col, strict, as_sent).filter(F.col("accepted")).drop(body_col)
 
 
 def accepted_readings(validated: DataFrame) -> DataFrame:

@@ -108,3 +108,12 @@ def test_clear_texts_need_no_second_look(spark):
     texts = {"sensor-1": True, "": True, None: True, "2026-06-23T14:30:00Z": True, "17": False, "1e-5": False, "true": False, "{}": False}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.surely_string(F.col("t")).alias("clear")).collect()
     assert {r.t: r.clear for r in rows} == texts
+
+
+def test_clear_posts_are_decoded_by_compiled_expressions(spark):
+    posts = spark.createDataFrame([(1, body())], "post_id long, body string")
+    for decoded in (R.validate_posts(posts), R.accepted_posts(posts), R.decode_readings(posts)):
+        plan = decoded._jdf.queryExecution().executedPlan().toString().splitlines()
+        interpreted = [line for line in plan if "lambda" in line]
+        # Functions of lambda variables are interpreted; only bodies that are not clear may need them.
+        assert len(interpreted) == 1 and "CASE WHEN NOT _clear" in interpreted[0]
